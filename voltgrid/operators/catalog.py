@@ -82,7 +82,7 @@ def station_details(stations: DataFrame, piles: DataFrame) -> DataFrame:
 
 def pile_inventory(piles: DataFrame, stations: DataFrame, live: DataFrame | None = None) -> DataFrame:
     """Admin pile list with station name, stored totals and live device fields."""
-    named = piles.join(stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name")),
+    named = piles.drop("last_heartbeat_at").join(stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name")),
                        "station_id", "inner")
     if live is None:
         live = piles.sparkSession.createDataFrame(
