@@ -273,3 +273,59 @@ def active_order_per_user(orders: DataFrame) -> DataFrame:
 
 def as_of_column(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the listings return.
+STATION_AVAILABILITY_SQL = """
+SELECT s.id AS station_id, s.station_no, s.name, s.district, s.longitude, s.latitude,
+       CAST(COUNT(p.id) AS BIGINT) AS pile_count,
+       CAST(COUNT(p.id) FILTER (WHERE p.status = 'AVAILABLE') AS BIGINT) AS available_pile_count,
+       s.price_fen_per_kwh + s.service_fee_fen_per_kwh AS unit_price_fen
+FROM charge_station s LEFT JOIN charge_pile p ON p.station_id = s.id
+WHERE s.status = 'NORMAL'
+GROUP BY s.id, s.station_no, s.name, s.district, s.longitude, s.latitude, s.price_fen_per_kwh, s.service_fee_fen_per_kwh
+"""
+
+STATION_ONLINE_RATE_SQL = """
+SELECT s.id AS station_id, s.status, CAST(COUNT(p.id) AS BIGINT) AS pile_count,
+       CAST(COUNT(p.id) FILTER (WHERE p.status <> 'OFFLINE') AS BIGINT) AS online_pile_count,
+       CASE WHEN COUNT(p.id) = 0 THEN 0.0
+            ELSE COUNT(p.id) FILTER (WHERE p.status <> 'OFFLINE') * 1.0 / COUNT(p.id) END AS online_rate
+FROM charge_station s LEFT JOIN charge_pile p ON p.station_id = s.id GROUP BY s.id, s.status
+"""
+
+ACCOUNT_ACCESS_SQL = """
+WITH a AS (SELECT DISTINCT user_id FROM charging_order WHERE status IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT'))
+SELECT u.id AS user_id, u.status, a.user_id IS NOT NULL AS has_active_order,
+       u.status = 'NORMAL' OR (u.status = 'FROZEN' AND a.user_id IS NOT NULL) AS can_login,
+       u.status = 'NORMAL' AS can_transact
+FROM app_user u LEFT JOIN a ON a.user_id = u.id
+"""
+
+ORDER_DETAILS_SQL = """
+SELECT o.id AS order_id, o.order_no, o.user_id, u.phone, u.nickname, s.name AS station_name, p.pile_no, p.power_kw,
+       o.status, o.price_fen_per_kwh + o.service_fee_fen_per_kwh AS unit_price_fen, o.amount_fen, o.created_at
+FROM charging_order o JOIN app_user u ON u.id = o.user_id
+LEFT JOIN charge_station s ON s.id = o.station_id LEFT JOIN charge_pile p ON p.id = o.pile_id
+"""
+
+PAGE_ORDERS_SQL = """
+SELECT user_id, id AS order_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS INTEGER) AS position,
+       CAST((ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) - 1) // 20 + 1 AS INTEGER) AS page,
+       CAST(COUNT(*) OVER (PARTITION BY user_id) AS BIGINT) AS total
+FROM charging_order
+"""
+
+TABLE_DEFAULTS_SQL = """
+SELECT id AS user_id, COALESCE(is_member, false) AS is_member, COALESCE(membership_remaining_days, 0) AS membership_remaining_days,
+       membership_expires_at, COALESCE(membership_discount_bps, 10000) AS membership_discount_bps
+FROM app_user
+"""
+
+SEARCH_USERS_SQL = """
+SELECT id AS user_id, phone,
+       CASE WHEN length(phone) = 11 THEN substr(phone, 1, 3) || '****' || substr(phone, 8, 4) ELSE phone END AS masked_phone,
+       nickname, status
+FROM app_user WHERE strpos(phone, '0000') > 0 ORDER BY id
+"""

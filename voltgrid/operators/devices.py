@@ -230,3 +230,23 @@ def chatty_piles(events: DataFrame, k: int = 10) -> DataFrame:
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(totals, "day").select("day", F.col("rank").cast("int"), "pile_id", "messages",
                                           (F.col("messages") / F.col("total")).alias("share"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the log reports.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+d AS (SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start,
+             (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM e)
+SELECT hour_start, CAST(COUNT(*) AS BIGINT) AS messages, CAST(COUNT(*) FILTER (WHERE delay > 30) AS BIGINT) AS late_messages,
+       MAX(delay) AS max_delay_s, CAST(COUNT(*) FILTER (WHERE delay < 0) AS BIGINT) AS negative_delay
+FROM d GROUP BY 1
+"""
+
+CHATTY_PILES_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event WHERE pile_id IS NOT NULL),
+c AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, pile_id, COUNT(*) AS messages FROM e GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY messages DESC, pile_id) AS rank,
+             SUM(messages) OVER (PARTITION BY day) AS total FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, pile_id, CAST(messages AS BIGINT) AS messages, messages * 1.0 / total AS share
+FROM r WHERE rank <= 10
+"""

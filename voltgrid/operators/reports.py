@@ -172,3 +172,97 @@ def order_funnel_daily(events: DataFrame) -> DataFrame:
     day_orders = events.groupBy(F.to_date("ts").alias("day"), "order_id").agg(
         *[F.max(F.when(F.col("action") == a, 1).otherwise(0)).alias(name) for name, a in actions.items()])
     return day_orders.groupBy("day").agg(*[F.sum(name).cast("bigint").alias(name) for name in actions])
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the reports return.
+REVENUE_SUMMARY_SQL = """
+SELECT CAST(COALESCE(SUM(CASE WHEN CAST(paid_at AS DATE) = DATE '2025-04-30' THEN amount_fen END), 0) AS BIGINT) AS today_fen,
+       CAST(COALESCE(SUM(CASE WHEN CAST(paid_at AS DATE) BETWEEN DATE '2025-04-01' AND DATE '2025-04-30'
+                              THEN amount_fen END), 0) AS BIGINT) AS month_fen,
+       CAST(COALESCE(SUM(amount_fen), 0) AS BIGINT) AS total_fen
+FROM charging_order WHERE status = 'COMPLETED' AND paid_at IS NOT NULL
+"""
+
+REVENUE_TREND_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-04-01', DATE '2025-05-01', INTERVAL 1 DAY) t(d)),
+paid AS (SELECT CAST(paid_at AS DATE) AS day, SUM(amount_fen) AS fen, SUM(energy_kwh) AS kwh, COUNT(*) AS n
+         FROM charging_order WHERE status = 'COMPLETED' AND paid_at IS NOT NULL GROUP BY 1)
+SELECT days.day, CAST(COALESCE(fen, 0) AS BIGINT) AS revenue_fen, COALESCE(fen, 0) / 100.0 AS revenue_yuan,
+       COALESCE(kwh, 0.0) AS energy_kwh, CAST(COALESCE(n, 0) AS BIGINT) AS orders
+FROM days LEFT JOIN paid USING (day) ORDER BY days.day
+"""
+
+PILE_STATUS_SUMMARY_SQL = """
+WITH s(position, status) AS (VALUES (1, 'AVAILABLE'), (2, 'RESERVED'), (3, 'CHARGING'), (4, 'FAULT'), (5, 'OFFLINE'),
+                                    (6, 'RESTARTING')),
+t AS (SELECT COUNT(*) AS total FROM charge_pile)
+SELECT s.position, s.status, CAST(COUNT(p.id) AS BIGINT) AS pile_count,
+       CASE WHEN MAX(t.total) = 0 THEN 0.0 ELSE COUNT(p.id) * 1.0 / MAX(t.total) END AS share
+FROM s CROSS JOIN t LEFT JOIN charge_pile p ON p.status = s.status GROUP BY s.position, s.status ORDER BY s.position
+"""
+
+DASHBOARD_SUMMARY_SQL = """
+WITH o AS (SELECT COALESCE(SUM(CASE WHEN status = 'COMPLETED' AND CAST(paid_at AS DATE) = DATE '2025-04-30'
+                                    THEN energy_kwh END), 0.0) AS today_energy_kwh,
+                  CAST(COALESCE(SUM(CASE WHEN status = 'COMPLETED' AND CAST(paid_at AS DATE) = DATE '2025-04-30'
+                                         THEN amount_fen END), 0) AS BIGINT) AS today_revenue_fen,
+                  CAST(COUNT(*) FILTER (WHERE status = 'COMPLETED') AS BIGINT) AS completed_orders
+           FROM charging_order),
+p AS (SELECT CAST(COUNT(*) FILTER (WHERE status IN ('RESERVED', 'CHARGING')) AS BIGINT) AS occupied_piles,
+             CAST(COUNT(*) AS BIGINT) AS total_piles FROM charge_pile)
+SELECT o.*, p.*, CASE WHEN total_piles = 0 THEN 0.0 ELSE occupied_piles * 1.0 / total_piles END AS occupancy_ratio
+FROM o, p
+"""
+
+PILE_USAGE_SQL = """
+SELECT p.id AS pile_id, p.station_id, CAST(COUNT(o.id) AS BIGINT) AS charge_count,
+       CAST(COALESCE(SUM(o.charge_minutes), 0) AS BIGINT) AS charge_minutes, COALESCE(SUM(o.energy_kwh), 0.0) AS energy_kwh
+FROM charge_pile p LEFT JOIN charging_order o ON o.pile_id = p.id AND o.status IN ('COMPLETED', 'PENDING_PAYMENT')
+GROUP BY p.id, p.station_id
+"""
+
+USER_SPEND_SUMMARY_SQL = """
+SELECT u.id AS user_id,
+       CAST(COUNT(o.id) FILTER (WHERE o.status = 'COMPLETED') AS BIGINT) AS orders,
+       CAST(COALESCE(SUM(o.amount_fen) FILTER (WHERE o.status = 'COMPLETED'), 0) AS BIGINT) AS amount_fen,
+       COALESCE(SUM(o.energy_kwh) FILTER (WHERE o.status = 'COMPLETED'), 0.0) AS energy_kwh,
+       CAST(COUNT(o.id) FILTER (WHERE o.status = 'COMPLETED' AND o.coupon_id IS NOT NULL) AS BIGINT) AS coupon_orders,
+       MIN(o.paid_at) FILTER (WHERE o.status = 'COMPLETED') AS first_paid_at,
+       MAX(o.paid_at) FILTER (WHERE o.status = 'COMPLETED') AS last_paid_at,
+       CAST(COUNT(o.id) FILTER (WHERE o.status IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT')) AS BIGINT) AS active_orders
+FROM app_user u LEFT JOIN charging_order o ON o.user_id = u.id GROUP BY u.id
+"""
+
+DISTRICT_REVENUE_DAILY_SQL = """
+SELECT s.district, CAST(o.paid_at AS DATE) AS day, CAST(SUM(o.amount_fen) AS BIGINT) AS revenue_fen,
+       SUM(o.energy_kwh) AS energy_kwh, CAST(COUNT(*) AS BIGINT) AS orders, CAST(COUNT(DISTINCT o.user_id) AS BIGINT) AS users
+FROM charging_order o LEFT JOIN charge_station s ON s.id = o.station_id
+WHERE o.status = 'COMPLETED' AND o.paid_at IS NOT NULL GROUP BY 1, 2
+"""
+
+DISTINCT_USERS_PER_STATION_SQL = """
+SELECT station_id, CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(DISTINCT user_id) AS BIGINT) AS users
+FROM charging_order GROUP BY 1, 2
+"""
+
+ORDER_FUNNEL_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM order_event)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+       CAST(COUNT(DISTINCT order_id) FILTER (WHERE action = 'CREATE') AS BIGINT) AS created,
+       CAST(COUNT(DISTINCT order_id) FILTER (WHERE action = 'START') AS BIGINT) AS started,
+       CAST(COUNT(DISTINCT order_id) FILTER (WHERE action = 'STOP') AS BIGINT) AS stopped,
+       CAST(COUNT(DISTINCT order_id) FILTER (WHERE action = 'SETTLE') AS BIGINT) AS settled,
+       CAST(COUNT(DISTINCT order_id) FILTER (WHERE action = 'CANCEL') AS BIGINT) AS cancelled
+FROM e GROUP BY 1
+"""
+
+TOP_STATIONS_BY_ENERGY_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, station_id, SUM(energy_kwh) AS energy_kwh,
+                  CAST(SUM(amount_fen) AS BIGINT) AS revenue_fen, CAST(COUNT(*) AS BIGINT) AS orders
+           FROM charging_order WHERE status = 'COMPLETED' AND paid_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY energy_kwh DESC, revenue_fen DESC, station_id)
+                     AS INTEGER) AS rank FROM m)
+SELECT r.month, r.rank, r.station_id, s.name AS station_name, r.energy_kwh, r.revenue_fen, r.orders
+FROM r LEFT JOIN charge_station s ON s.id = r.station_id WHERE r.rank <= 10
+"""

@@ -379,3 +379,24 @@ def order_hourly_load(orders: DataFrame, piles: DataFrame) -> DataFrame:
         F.coalesce(F.col("energy_kwh"), F.lit(0.0)).alias("energy_kwh"),
         F.bround(minutes / (F.col("piles") * 60.0), 6).alias("station_load"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+STATION_MAPPING_CHECK_SQL = """
+WITH e AS (SELECT id AS station_id, source_key, source_port_count FROM charge_station WHERE source_key IS NOT NULL)
+SELECT 'empty' AS rule, CAST(NULL AS BIGINT) AS station_id, CAST(NULL AS VARCHAR) AS source_key
+WHERE (SELECT COUNT(*) FROM e) = 0
+UNION ALL SELECT 'port_count', station_id, source_key FROM e WHERE source_port_count IS NULL OR source_port_count <= 0
+UNION ALL SELECT 'duplicate_key', station_id, source_key FROM e
+  WHERE source_key IN (SELECT source_key FROM e GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'duplicate_station', station_id, source_key FROM e
+  WHERE station_id IN (SELECT station_id FROM e GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+RAW_SESSION_REPEATS_SQL = """
+SELECT start_date, address_1, zip_postal_code, charging_time_hh_mm_ss, CAST(COUNT(*) AS BIGINT) AS copies
+FROM raw_session
+GROUP BY start_date, station_name, charging_time_hh_mm_ss, energy_kwh, address_1, address_2, city, state_province,
+         zip_postal_code
+HAVING COUNT(*) >= 2
+"""
