@@ -162,7 +162,7 @@ def restart_outcomes(events: DataFrame, accepted: DataFrame, piles: DataFrame, e
                   .when(acked, F.when(F.col("ack_success") == F.lit(True), "AVAILABLE").otherwise("FAULT"))
                   .when(F.col("offline_at_command").isNull(), "FAULT").otherwise("OFFLINE"))
     return full.select("command_id", "pile_id", "before_status", outcome.alias("outcome"),
-                       new_status.alias("new_status"))
+                       new_status.alias("new_status"), "command_ts", "command_seq")
 
 
 def telemetry_windows(accepted: DataFrame, minutes: int = 5) -> DataFrame:

@@ -278,3 +278,15 @@ def user_upsert(spark: SparkSession, root: str) -> DataFrame:
 def station_demand_rank(spark: SparkSession, root: str) -> DataFrame:
     return accounts.station_demand_rank(_t(spark, root, "charge_station"), favorite_toggles_frame(spark, root),
                                         _orders(spark, root), DEMAND_SINCE)
+
+
+def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Run the dashboard refresh over the current tables once and return the topic payloads."""
+    from voltgrid.plans.predictions import imported_predictions
+    from voltgrid.streaming import dashboard
+
+    workspace = Workspace.fresh(spark, "live_dashboard")
+    query = dashboard.start_dashboard(spark, root, workspace, BUSINESS_AS_OF, imported_predictions(spark, root),
+                                      available_now=True)
+    query.awaitTermination()
+    return dashboard.latest_topics(spark, workspace)
