@@ -38,30 +38,24 @@ def mapping_from_stations(stations: DataFrame) -> DataFrame:
     )
 
 
+ISO_PARSE = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXXXX][XXX]"
+
+
 def parse_start(text: Column) -> Column:
+    """ISO 8601 text with an offset -> UTC instant; null when the form or the values are wrong."""
     normalised = F.regexp_replace(F.regexp_replace(text, " ", "T"), "Z$", "+00:00")
-    with_seconds = F.when(F.length(F.regexp_extract(normalised, r"T(\d{2}:\d{2})([+-])", 1)) > 0,
-                          F.regexp_replace(normalised, r"T(\d{2}:\d{2})([+-])", "T$1:00$2")).otherwise(normalised)
-    parsed = F.coalesce(
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSXXX")),
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ss.SXXX")),
-        F.try_to_timestamp(with_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ssXXXXX")),
-    )
-    return F.when(text.rlike(_START_PATTERN), parsed)
+    return F.when(text.rlike(_START_PATTERN), F.try_to_timestamp(normalised, F.lit(ISO_PARSE)))
+
+
+_DURATION = r"^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$"
 
 
 def parse_duration_seconds(text: Column) -> Column:
     """``H:MM:SS`` (hours may exceed 23; minutes and seconds 0-59) -> seconds, else null."""
-    parts = F.split(strip_space(text), ":")
-    ok = (F.size(parts) == 3) & F.forall(parts, lambda p: p.rlike(_INT_PART))
-    h = strip_space(F.get(parts, 0)).try_cast("bigint")
-    m = strip_space(F.get(parts, 1)).try_cast("bigint")
-    s = strip_space(F.get(parts, 2)).try_cast("bigint")
-    seconds = h * 3600 + m * 60 + s
-    return F.when(ok & m.between(0, 59) & s.between(0, 59) & h.isNotNull(), seconds)
+    part = [F.regexp_extract(text, _DURATION, i).try_cast("bigint") for i in (1, 2, 3)]
+    h, m, s = part
+    ok = text.rlike(_DURATION) & h.isNotNull() & m.between(0, 59) & s.between(0, 59)
+    return F.when(ok, h * 3600 + m * 60 + s)
 
 
 def parse_energy(text: Column) -> Column:
@@ -103,8 +97,9 @@ def classify(raw: DataFrame, mapping: DataFrame, from_date: str = DEFAULT_FROM_D
     def when_parsed(column: Column) -> Column:
         return F.when(parses, column)
 
+    number = F.col("row_number") if "row_number" in raw.columns else F.lit(None).cast("bigint")
     return joined.select(
-        "row_number",
+        number.alias("row_number"),
         status.alias("status"),
         when_parsed(F.col("start_utc")).alias("start_utc"),
         when_parsed(F.col("duration_seconds")).alias("duration_seconds"),

@@ -17,14 +17,15 @@ HOURLY_COLUMNS = ("station_id", "hour_start", "total_pile_count", "session_start
                   "average_available_count", "station_load")
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_raw_sessions(spark, root)
+def _classified(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
+    raw = read_raw_sessions(spark, root) if numbered else read_table(spark, root, "raw_session")
     mapping = ops.mapping_from_stations(read_table(spark, root, "charge_station"))
     return ops.classify(raw, mapping)
 
 
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
-    return ops.accepted_sessions(_classified(spark, root))
+    """Accepted sessions, materialised once: every hourly job reads them several times."""
+    return ops.accepted_sessions(_classified(spark, root, numbered=False)).checkpoint(eager=True)
 
 
 def hourly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +54,7 @@ def station_mapping_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_source_keys(spark: SparkSession, root: str) -> DataFrame:
-    return ops.unmapped_keys(_classified(spark, root))
+    return ops.unmapped_keys(_classified(spark, root, numbered=False))
 
 
 def raw_session_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    classified = _classified(spark, root)
+    classified = _classified(spark, root, numbered=False).checkpoint(eager=True)
     return ops.quality_report(classified, ops.hourly_load(ops.accepted_sessions(classified)))
 
 
@@ -133,14 +134,15 @@ def run_session_import(spark: SparkSession, root: str, workspace: Workspace, bat
     if problems:
         raise ValueError(f"station mapping is invalid: {[r.asDict() for r in problems]}")
     raw = read_raw_sessions(spark, root)
-    classified = ops.classify(raw, ops.mapping_from_stations(stations), from_date).persist()
+    classified = ops.classify(raw, ops.mapping_from_stations(stations), from_date).checkpoint(eager=True)
     attempt = workspace.new_attempt()
     written = []
     try:
         sessions_path = workspace.attempt_path("sessions", attempt)
         written.append(sessions_path)
         session_rows(classified).write.parquet(sessions_path)
-        hourly = ops.hourly_load(ops.accepted_sessions(classified)).select(*HOURLY_COLUMNS)
+        sessions = ops.accepted_sessions(classified).checkpoint(eager=True)
+        hourly = ops.hourly_load(sessions).select(*HOURLY_COLUMNS)
         hourly_path = workspace.attempt_path("hourly", attempt)
         written.append(hourly_path)
         hourly.write.partitionBy().parquet(hourly_path)
@@ -160,8 +162,6 @@ def run_session_import(spark: SparkSession, root: str, workspace: Workspace, bat
         for path in written:
             workspace.remove_own(path)
         raise
-    finally:
-        classified.unpersist()
     workspace.commit(batch_no, attempt, lineage)
     return {"batch_no": batch_no, "attempt": attempt, "already_imported": False, **lineage}
 
