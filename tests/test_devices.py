@@ -83,3 +83,15 @@ def test_reasons(spark, small):
     assert parsed.count() == parsed.select("seq").distinct().count()
     reasons = {r.reason for r in parsed.select("reason").distinct().collect()}
     assert reasons <= {None, "type", "pile", "hello", "measure"}
+
+
+def test_heartbeat_gaps_match_scan(spark, small):
+    accepted = plans.accepted_events(spark, small)
+    live = accepted.where(F.col("type").isin("HELLO", "HEARTBEAT")).select("pile_id", "ts", "seq").toPandas()
+    want = {}
+    for pile, g in live.sort_values(["ts", "seq"]).groupby("pile_id"):
+        gaps = g.ts.diff().dropna().dt.total_seconds()
+        if len(gaps):
+            want[pile] = (len(gaps), round(gaps.max(), 6))
+    got = {r.pile_id: (r.gaps, round(r.max_gap_s, 6)) for r in ops.heartbeat_gaps(accepted).collect()}
+    assert got == want

@@ -93,6 +93,42 @@ def link_events(accepted: DataFrame) -> DataFrame:
         _key() >= F.col("first_hello")).select("pile_id", "ts", "seq", "type")
 
 
+def neighbours(events: DataFrame, live: Column) -> DataFrame:
+    """Each event with the previous event, the next event and the next ``live`` event of its pile.
+
+    A pile's timeline is split by UTC day, so a chatty pile is spread over as
+    many tasks as it has days. Lookups run inside ``(pile, day)``; the first
+    and last rows of a day take their missing neighbour from a per-(pile, day)
+    summary (one row per pile and day), whose own ordered pass is short.
+    """
+    tagged = events.withColumn("_day", F.to_date("ts")).withColumn("_live", live)
+    fwd = Window.partitionBy("pile_id", "_day").orderBy("ts", "seq")
+    back = Window.partitionBy("pile_id", "_day").orderBy(F.col("ts").desc(), F.col("seq").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    inner = tagged.withColumns({
+        "prev_ts": F.lag("ts").over(fwd), "prev_type": F.lag("type").over(fwd),
+        "next_ts": F.lead("ts").over(fwd),
+        "next_live_ts": F.min(F.when(F.col("_live"), F.col("ts"))).over(back),
+    })
+    days = tagged.groupBy("pile_id", "_day").agg(
+        F.min_by(F.struct("ts", "type"), F.struct("ts", "seq")).alias("first"),
+        F.max_by(F.struct("ts", "type"), F.struct("ts", "seq")).alias("last"),
+        F.min(F.when(F.col("_live"), F.col("ts"))).alias("first_live"))
+    by_day = Window.partitionBy("pile_id").orderBy("_day")
+    later_days = Window.partitionBy("pile_id").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edges = days.select(
+        "pile_id", "_day",
+        F.lag("last").over(by_day).alias("_prev_day"), F.lead("first").over(by_day).alias("_next_day"),
+        F.min("first_live").over(later_days).alias("_next_live_day"))
+    joined = inner.join(edges, ["pile_id", "_day"], "left")
+    return joined.select(
+        *events.columns,
+        F.coalesce(F.col("prev_ts"), F.col("_prev_day.ts")).alias("prev_ts"),
+        F.when(F.col("prev_ts").isNotNull(), F.col("prev_type")).otherwise(F.col("_prev_day.type")).alias("prev_type"),
+        F.coalesce(F.col("next_ts"), F.col("_next_day.ts")).alias("next_ts"),
+        F.coalesce(F.col("next_live_ts"), F.col("_next_live_day")).alias("next_live_ts"))
+
+
 def offline_episodes(accepted: DataFrame, timeout_seconds: int = OFFLINE_AFTER_SECONDS) -> DataFrame:
     """Every offline episode: by DISCONNECT while online, or by more than ``timeout`` s of silence.
 
@@ -100,23 +136,14 @@ def offline_episodes(accepted: DataFrame, timeout_seconds: int = OFFLINE_AFTER_S
     liveness event starts a timeout episode when the next such event comes more
     than ``timeout`` s later (or never); a DISCONNECT starts one when the event
     before it was a liveness event at most ``timeout`` s earlier. The pile is
-    back at the next liveness event. The "next liveness" lookup runs as a
-    running minimum over the reversed order, which Spark evaluates in one pass.
+    back at the next liveness event. Neighbours come from ``neighbours``, which
+    keeps a chatty pile from landing in one task.
     """
-    ev = link_events(accepted)
-    fwd = Window.partitionBy("pile_id").orderBy("ts", "seq")
-    back = Window.partitionBy("pile_id").orderBy(F.col("ts").desc(), F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
     live = F.col("type").isin(*LIVENESS)
+    marked = neighbours(link_events(accepted), live)
     gap = F.unix_micros(F.col("next_ts")) - F.unix_micros("ts")
     prev_gap = F.unix_micros("ts") - F.unix_micros(F.col("prev_ts"))
     limit = timeout_seconds * 1_000_000
-    marked = ev.withColumns({
-        "next_ts": F.lead("ts").over(fwd),
-        "prev_ts": F.lag("ts").over(fwd),
-        "prev_type": F.lag("type").over(fwd),
-        "next_live_ts": F.min(F.when(live, F.col("ts"))).over(back),
-    })
     timeouts = marked.where(live & (F.col("next_ts").isNull() | (gap > limit))).select(
         "pile_id", (F.col("ts") + F.make_interval(secs=F.lit(timeout_seconds))).alias("offline_at"),
         F.lit("timeout").alias("cause"), F.col("next_live_ts").alias("online_at"))
@@ -193,10 +220,9 @@ def fault_rate_daily(accepted: DataFrame, piles: DataFrame) -> DataFrame:
 
 def heartbeat_gaps(accepted: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per pile, gaps between consecutive liveness messages: count, max, approximate p50 and p99."""
-    live = accepted.where(F.col("type").isin(*LIVENESS))
-    w = Window.partitionBy("pile_id").orderBy("ts", "seq")
-    gaps = live.withColumn("gap", (F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))) / 1e6).where(
-        F.col("gap").isNotNull())
+    live = accepted.where(F.col("type").isin(*LIVENESS)).select("pile_id", "ts", "seq", "type")
+    gaps = neighbours(live, F.lit(True)).withColumn(
+        "gap", (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6).where(F.col("gap").isNotNull())
     return gaps.groupBy("pile_id").agg(
         F.count(F.lit(1)).alias("gaps"), F.max("gap").alias("max_gap_s"),
         F.percentile_approx("gap", [0.5, 0.99], accuracy).alias("q"),
