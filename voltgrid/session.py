@@ -87,3 +87,28 @@ def output_root(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     return os.path.join(ensure_checkpoint_dir(spark).rstrip("/"), "voltgrid")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per Spark application.
+
+    Per-key folds run Python on executors, which must import ``voltgrid``.
+    When the package is not installed there, a zip of it is added with
+    ``addPyFile`` (Spark serves it to every executor).
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "spark.voltgrid.shippedTo"
+    if spark.conf.get(marker, None) == sc.applicationId:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="voltgrid-pkg-"), "voltgrid.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(marker, sc.applicationId)
