@@ -275,7 +275,7 @@ def as_of_column(value: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the listings return.
+# Results stated in SQL (DuckDB, tables as views under their names) stating what the listings return.
 STATION_AVAILABILITY_SQL = """
 SELECT s.id AS station_id, s.station_no, s.name, s.district, s.longitude, s.latitude,
        CAST(COUNT(p.id) AS BIGINT) AS pile_count,

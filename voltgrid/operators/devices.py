@@ -258,7 +258,7 @@ def chatty_piles(events: DataFrame, k: int = 10) -> DataFrame:
                                           (F.col("messages") / F.col("total")).alias("share"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the log reports.
+# Results stated in SQL (DuckDB, tables as views under their names) for the log reports.
 LATE_ARRIVAL_REPORT_SQL = """
 WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
 d AS (SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start,

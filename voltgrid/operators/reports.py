@@ -174,7 +174,7 @@ def order_funnel_daily(events: DataFrame) -> DataFrame:
     return day_orders.groupBy("day").agg(*[F.sum(name).cast("bigint").alias(name) for name in actions])
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the reports return.
+# Results stated in SQL (DuckDB, tables as views under their names) stating what the reports return.
 REVENUE_SUMMARY_SQL = """
 SELECT CAST(COALESCE(SUM(CASE WHEN CAST(paid_at AS DATE) = DATE '2025-04-30' THEN amount_fen END), 0) AS BIGINT) AS today_fen,
        CAST(COALESCE(SUM(CASE WHEN CAST(paid_at AS DATE) BETWEEN DATE '2025-04-01' AND DATE '2025-04-30'

@@ -376,7 +376,7 @@ def order_hourly_load(orders: DataFrame, piles: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Results stated in SQL (DuckDB, tables as views under their names).
 STATION_MAPPING_CHECK_SQL = """
 WITH e AS (SELECT id AS station_id, source_key, source_port_count FROM charge_station WHERE source_key IS NOT NULL)
 SELECT 'empty' AS rule, CAST(NULL AS BIGINT) AS station_id, CAST(NULL AS VARCHAR) AS source_key

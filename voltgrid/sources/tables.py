@@ -175,3 +175,65 @@ def dedupe_seq(events: DataFrame) -> DataFrame:
     partial (map-side) de-duplication before it shuffles.
     """
     return events.dropDuplicates(["seq"])
+
+
+MAPPING_SCHEMA = ("schemaVersion STRING, calendarTimezone STRING, stations ARRAY<STRUCT<sourceKey: STRING, "
+                  "stationId: BIGINT, sourcePortCount: INT, projectPileCount: INT, label: STRING>>")
+
+
+def read_station_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """Station mapping document -> one row per station entry, after checking it.
+
+    The document is ``{schemaVersion, calendarTimezone, stations[]}``. It must
+    be version 1.0, name a time zone and hold at least one station with
+    positive port and pile counts, unique keys and unique station ids. One
+    checking aggregate runs over the entries; a broken mapping raises.
+    """
+    pin_utc(spark)
+    doc = spark.read.schema(MAPPING_SCHEMA).option("multiLine", True).json(path)
+    entries = doc.select("schemaVersion", "calendarTimezone", F.inline_outer("stations"))
+    check = entries.agg(
+        F.count_if(F.col("schemaVersion").isNull() | (F.col("schemaVersion") != "1.0")).alias("bad_version"),
+        F.count_if(F.coalesce(F.length("calendarTimezone"), F.lit(0)) == 0).alias("no_zone"),
+        F.count("stationId").alias("stations"),
+        F.count_if(~(F.coalesce(F.col("sourcePortCount"), F.lit(0)) > 0)
+                   | ~(F.coalesce(F.col("projectPileCount"), F.lit(0)) > 0)).alias("bad_counts"),
+        (F.count("sourceKey") - F.count_distinct("sourceKey")).alias("dup_keys"),
+        (F.count("stationId") - F.count_distinct("stationId")).alias("dup_ids"),
+    ).collect()[0]
+    problems = [name for name in ("bad_version", "no_zone", "bad_counts", "dup_keys", "dup_ids") if check[name]]
+    if check["stations"] == 0:
+        problems.append("empty")
+    if problems:
+        raise ValueError(f"station mapping is invalid: {problems}")
+    return entries.select(F.col("sourceKey").alias("source_key"), F.col("stationId").alias("station_id"),
+                          F.col("sourcePortCount").alias("port_count"),
+                          F.col("projectPileCount").alias("project_pile_count"), "label",
+                          F.col("calendarTimezone").alias("calendar_zone"))
+
+
+HISTORY_SCHEMA = ("timestamp STRING, station_id BIGINT, total_pile_count INT, source_port_count INT, "
+                  "session_starts INT, energy_kwh DOUBLE, charging_minutes DOUBLE, average_occupied_count DOUBLE, "
+                  "peak_occupied_count INT, average_available_count DOUBLE, station_load DOUBLE")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly history CSV (with header) -> typed series for forecasting.
+
+    Times may separate date and hour with 'T' or a blank and carry an offset
+    or 'Z'. Capacity is ``total_pile_count``, else ``source_port_count``.
+    Missing optional columns read as null.
+    """
+    pin_utc(spark)
+    frame = spark.read.option("header", True).csv(path)
+    cols = []
+    for spec in HISTORY_SCHEMA.split(", "):
+        name, kind = spec.split(" ")
+        cols.append((F.col(name).try_cast(kind) if name in frame.columns else F.lit(None).cast(kind)).alias(name))
+    typed = frame.select(*cols)
+    stamp = F.regexp_replace(F.regexp_replace(F.col("timestamp"), " ", "T"), "Z$", "+00:00")
+    return typed.select(
+        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXXXX][XXX]")).alias("hour_start"),
+        "station_id",
+        F.coalesce(F.col("total_pile_count"), F.col("source_port_count")).alias("total_pile_count"),
+        "session_starts", "energy_kwh", "station_load")
