@@ -26,22 +26,39 @@ CANDIDATE_K = 50
 RECOMMEND_K = 5
 
 
-def _cell_size(points: DataFrame, k: int) -> float:
-    """Cell edge in degrees so that a cell holds about ``k`` points on average."""
+# Most distinct station points one grid cell may hold; denser areas get smaller cells.
+CELL_CAPACITY = 256
+
+
+def _cell_size(points: DataFrame, k: int, capacity: int = CELL_CAPACITY) -> float:
+    """Cell edge in degrees: about ``k`` points per cell on average, and no cell above ``capacity``.
+
+    Starting from the average density, the edge is halved while the fullest
+    cell holds more than ``capacity`` distinct points, so a dense cluster gets
+    small cells and an origin's candidate set stays bounded there. Each step is
+    one aggregate over the distinct points.
+    """
     row = points.agg(F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
                      F.min("lon").alias("c"), F.max("lon").alias("d")).collect()[0]
     n = max(row["n"] or 1, 1)
     area = max(((row["b"] or 0) - (row["a"] or 0)) * ((row["d"] or 0) - (row["c"] or 0)), 1e-6)
-    return min(max(math.sqrt(area * k / n), 0.01), 10.0)
+    cell = min(max(math.sqrt(area * max(k, 1) / n), 0.001), 10.0)
+    while cell > 1e-5:
+        fullest = points.groupBy(F.floor(F.col("lat") / cell), F.floor(F.col("lon") / cell)).count().agg(
+            F.max("count")).collect()[0][0] or 0
+        if fullest <= capacity:
+            break
+        cell /= 2
+    return cell
 
 
-def k_nearest(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def k_nearest(origins: DataFrame, candidates: DataFrame, k: int, capacity: int = CELL_CAPACITY) -> DataFrame:
     """For each origin (``origin_id, lat, lon``) the ``k`` candidates (``station_id, lat, lon``)
     with the smallest rounded distance, ties by station id; columns ``origin_id, rank, station_id, distance_km``."""
     spark = origins.sparkSession
     per_point = top_per_group(candidates, ["lat", "lon"], [F.col("station_id").asc()], k, name="_r").drop("_r")
     points = per_point.select("lat", "lon").distinct()
-    cell = _cell_size(points, k)
+    cell = _cell_size(points, k, capacity)
     cells = per_point.select("station_id", "lat", "lon", F.floor(F.col("lat") / cell).cast("long").alias("ci"),
                              F.floor(F.col("lon") / cell).cast("long").alias("cj"))
     extent = cells.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).collect()[0]
