@@ -95,3 +95,34 @@ def test_heartbeat_gaps_match_scan(spark, small):
             want[pile] = (len(gaps), round(gaps.max(), 6))
     got = {r.pile_id: (r.gaps, round(r.max_gap_s, 6)) for r in ops.heartbeat_gaps(accepted).collect()}
     assert got == want
+
+
+def test_interruptions_match_scan(spark, small):
+    from voltgrid.operators import billing, interruptions
+    from voltgrid.plans.business import replayed_orders
+    from voltgrid.sources.tables import read_table
+
+    bills = billing.bill_replayed(replayed_orders(spark, small), read_table(spark, small, "charge_pile"))
+    accepted = plans.accepted_events(spark, small)
+    events = interruptions.interruptions(accepted, ops.offline_episodes(accepted))
+    got = {r.order_id: (r.interrupted_at, r.new_status) for r in interruptions.interrupt_orders(bills, events).collect()}
+    by_pile = {}
+    for e in events.collect():
+        by_pile.setdefault(e.pile_id, []).append(e.at)
+    want = {}
+    for o in bills.where("created_at is not null").collect():
+        closed = o.end_at or o.cancelled_at
+        hits = sorted(t for t in by_pile.get(o.pile_id, []) if t >= o.created_at and (closed is None or t < closed))
+        if hits:
+            status = "PENDING_PAYMENT" if o.start_at is not None and o.start_at <= hits[0] else "CANCELLED"
+            want[o.order_id] = (hits[0], status)
+    assert got == want
+
+
+def test_pile_transitions_are_changes(spark, small):
+    rows = plans.pile_transitions(spark, small).collect()
+    statuses = {"AVAILABLE", "RESERVED", "CHARGING", "FAULT", "OFFLINE", "RESTARTING"}
+    assert rows
+    for r in rows:
+        assert r.before_status != r.after_status
+        assert {r.before_status, r.after_status} <= statuses
