@@ -64,7 +64,8 @@ def parse_energy(text: Column) -> Column:
     return F.when(trimmed.rlike(_DECIMAL), F.regexp_replace(trimmed, "_", "").try_cast("double"))
 
 
-def classify(raw: DataFrame, mapping: DataFrame, from_date: str = DEFAULT_FROM_DATE) -> DataFrame:
+def classify(raw: DataFrame, mapping: DataFrame, from_date: str = DEFAULT_FROM_DATE,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Give every raw row exactly one status, first rule wins.
 
     1. invalid: start without offset or unparsable, duration or energy unparsable;
@@ -73,6 +74,8 @@ def classify(raw: DataFrame, mapping: DataFrame, from_date: str = DEFAULT_FROM_D
     4. before_from_date: start earlier than ``from_date``;
     5. accepted.
 
+    ``keep`` names extra columns of ``raw`` to carry through.
+
     The mapping is a dimension table joined on the key; adaptive execution
     broadcasts it when its measured size is under the broadcast threshold and
     falls back to a shuffle join beyond it.
@@ -107,6 +110,7 @@ def classify(raw: DataFrame, mapping: DataFrame, from_date: str = DEFAULT_FROM_D
         when_parsed(F.col("source_key")).alias("source_key"),
         "station_id",
         "port_count",
+        *keep,
     )
 
 

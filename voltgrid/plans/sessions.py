@@ -90,19 +90,27 @@ def order_hourly_load(spark: SparkSession, root: str) -> DataFrame:
 # The import job: sessions, hourly metrics and lineage, all or nothing.
 
 
-def source_digest(raw: DataFrame) -> str:
-    """Order-sensitive digest of the feed, computed on executors.
+def row_hash(raw: DataFrame) -> DataFrame:
+    """Add ``row_hash``: a 64-bit hash of a row's position and all its columns."""
+    cols = [F.coalesce(F.col(c), F.lit("\u0000")) for c in ops.RAW_COLUMNS]
+    return raw.withColumn("row_hash", F.xxhash64(F.col("row_number"), *cols))
+
+
+def digest_of(hashed: DataFrame) -> str:
+    """Order-sensitive digest of a feed from its row hashes.
 
-    Each row hashes its position and all columns; the hashes are folded with
-    XOR (associative, so it aggregates partially per partition). Together with
-    the row count it identifies a delivery without pulling the file anywhere.
+    The hashes are folded with XOR (associative, so it aggregates partially per
+    partition). Together with the row count it identifies a delivery without
+    pulling the file anywhere.
     """
-    cols = [F.coalesce(F.col(c), F.lit("\u0000")) for c in ops.RAW_COLUMNS]
-    row = raw.agg(F.count(F.lit(1)).alias("n"),
-                  F.bit_xor(F.xxhash64(F.col("row_number"), *cols)).alias("x")).collect()[0]
+    row = hashed.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("row_hash").alias("x")).collect()[0]
     return f"{row['n']:x}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def source_digest(raw: DataFrame) -> str:
+    return digest_of(row_hash(raw))
+
+
 def session_rows(classified: DataFrame) -> DataFrame:
     """Accepted sessions with a stable key; identical raw rows are numbered 1, 2, ..."""
     acc = classified.where(F.col("status") == ops.STATUS_ACCEPTED)
@@ -134,7 +142,10 @@ def run_session_import(spark: SparkSession, root: str, workspace: Workspace, bat
     if problems:
         raise ValueError(f"station mapping is invalid: {[r.asDict() for r in problems]}")
     raw = read_raw_sessions(spark, root)
-    classified = ops.classify(raw, ops.mapping_from_stations(stations), from_date).checkpoint(eager=True)
+    # The row hashes for the lineage digest ride along in the classification pass,
+    # so the feed is scanned once.
+    classified = ops.classify(row_hash(raw), ops.mapping_from_stations(stations), from_date,
+                              keep=("row_hash",)).checkpoint(eager=True)
     attempt = workspace.new_attempt()
     written = []
     try:
@@ -153,7 +164,7 @@ def run_session_import(spark: SparkSession, root: str, workspace: Workspace, bat
         q = spark.read.parquet(quality_path).collect()[0]
         lineage = {
             "source_name": "raw_session",
-            "source_sha256": source_digest(raw),
+            "source_digest": digest_of(classified),
             "source_row_count": q["source_rows"],
             "accepted_row_count": q["accepted_rows"],
             "hourly_rows": q["hourly_rows"],
