@@ -20,7 +20,8 @@ def _mapping(spark, key="TEST ROAD|00000", station=1, ports=2):
 
 
 def _row(start, duration, energy, address="Test Road", postcode="00000"):
-    return (start, "TEST-A", duration, energy, address, None, "Cary", "NC", postcode)
+    # A made-up feed row for the tests.
+    return (start, "TEST-A", duration, energy, address, None, "Testville", "NC", postcode)
 
 
 def test_two_sessions_give_three_hours(spark):
