@@ -51,8 +51,13 @@ def build_session(
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Event instants and UTC calendar days assume a UTC session clock."""
+    """Prepare a session for the jobs.
+
+    Event instants and UTC calendar days assume a UTC session clock, and jobs
+    cut lineage with ``checkpoint()``, which needs a checkpoint folder.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
