@@ -33,17 +33,30 @@ def favorite_toggles(events: DataFrame, users: DataFrame, stations: DataFrame) -
     return pairs.where(F.col("n") % 2 == 1).select("user_id", "station_id", "favorited_at")
 
 
-def favorite_stations(favorites: DataFrame, stations: DataFrame, pile_counts: DataFrame) -> DataFrame:
-    """Each user's favourites newest first (time, then station id), with availability."""
-    joined = favorites.join(stations.select(F.col("id").alias("station_id"), "status"), "station_id", "inner").join(
-        pile_counts, "station_id", "left")
+def favorite_stations(favorites: DataFrame, stations: DataFrame, pile_counts: DataFrame,
+                      locations: DataFrame | None = None) -> DataFrame:
+    """Each user's favourites newest first (time, then station id), with availability.
+
+    With ``locations`` (``user_id, latitude, longitude``) each row also gets
+    the rounded great-circle distance from the user's position.
+    """
+    joined = favorites.join(stations.select(F.col("id").alias("station_id"), "status", "latitude", "longitude"),
+                            "station_id", "inner").join(pile_counts, "station_id", "left")
     ranked = position_within(joined, ["user_id"], [F.col("favorited_at").desc(), F.col("station_id").desc()],
                              F.to_date("favorited_at"), bucket_descending=True, name="rank")
+    extra = []
+    if locations is not None:
+        from voltgrid.functions.geo import haversine_km, rounded_km
+
+        ranked = ranked.join(locations.select("user_id", F.col("latitude").alias("_ulat"),
+                                              F.col("longitude").alias("_ulon")), "user_id", "left")
+        extra = [rounded_km(haversine_km(F.col("_ulat"), F.col("_ulon"), F.col("latitude"), F.col("longitude"))
+                            ).alias("distance_km")]
     return ranked.select("user_id", "rank", "station_id", "status",
                          F.coalesce(F.col("pile_count"), F.lit(0)).cast("bigint").alias("pile_count"),
                          F.coalesce(F.col("available_pile_count"), F.lit(0)).cast("bigint").alias(
                              "available_pile_count"),
-                         "favorited_at")
+                         "favorited_at", *extra)
 
 
 def status_changes(events: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:

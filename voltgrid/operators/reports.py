@@ -266,3 +266,20 @@ r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY energy_kwh D
 SELECT r.month, r.rank, r.station_id, s.name AS station_name, r.energy_kwh, r.revenue_fen, r.orders
 FROM r LEFT JOIN charge_station s ON s.id = r.station_id WHERE r.rank <= 10
 """
+
+
+def sanitize_trend(feed: DataFrame) -> DataFrame:
+    """Lenient dashboard view of a revenue trend feed given as text.
+
+    ``feed`` has ``day``, ``revenue_fen``, ``energy_kwh`` and ``orders`` as
+    text. Rows whose date or any number does not parse are dropped; yuan is
+    added.
+    """
+    typed = feed.select(
+        F.try_to_date(F.col("day").cast("string"), F.lit("yyyy-MM-dd")).alias("day"),
+        F.col("revenue_fen").cast("string").try_cast("bigint").alias("revenue_fen"),
+        F.col("energy_kwh").cast("string").try_cast("double").alias("energy_kwh"),
+        F.col("orders").cast("string").try_cast("bigint").alias("orders"))
+    ok = F.col("day").isNotNull() & F.col("revenue_fen").isNotNull() & F.col("orders").isNotNull() & \
+        F.col("energy_kwh").isNotNull() & ~F.isnan("energy_kwh")
+    return typed.where(ok).withColumn("revenue_yuan", F.col("revenue_fen") / 100.0)
