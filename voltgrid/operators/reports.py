@@ -276,7 +276,7 @@ def sanitize_trend(feed: DataFrame) -> DataFrame:
     added.
     """
     typed = feed.select(
-        F.try_to_date(F.col("day").cast("string"), F.lit("yyyy-MM-dd")).alias("day"),
+        F.try_to_timestamp(F.col("day").cast("string"), F.lit("yyyy-MM-dd")).cast("date").alias("day"),
         F.col("revenue_fen").cast("string").try_cast("bigint").alias("revenue_fen"),
         F.col("energy_kwh").cast("string").try_cast("double").alias("energy_kwh"),
         F.col("orders").cast("string").try_cast("bigint").alias("orders"))
