@@ -167,3 +167,22 @@ def test_mapping_document_and_history_reader(spark, tmp_path):
     got = read_history(spark, str(hist)).orderBy("hour_start").collect()
     assert [r.total_pile_count for r in got] == [4, 4]
     assert got[1].hour_start - got[0].hour_start == dt.timedelta(hours=1)
+
+
+def test_csv_feed_reader(spark, tmp_path):
+    from voltgrid.sources.tables import read_raw_sessions_csv
+
+    # A made-up feed file with a byte-order mark and no optional columns.
+    path = tmp_path / "feed.csv"
+    path.write_bytes("﻿start_date;charging_time_hh_mm_ss;energy_kwh;address_1;zip_postal_code\n"
+                     "2023-01-01T00:30:00+00:00;01:00:00;4.0;Test Road;00000\n"
+                     "2023-01-01T02:00:00+00:00;00:30:00;2.0;Test Road;00000\n".encode("utf-8"))
+    rows = read_raw_sessions_csv(spark, str(path)).orderBy("row_number").collect()
+    assert [r.row_number for r in rows] == [1, 2]
+    assert rows[0].start_date == "2023-01-01T00:30:00+00:00" and rows[0].station_name is None
+    bad = tmp_path / "bad.csv"
+    bad.write_text("start_date;energy_kwh\nx;1\n")
+    import pytest
+
+    with pytest.raises(ValueError):
+        read_raw_sessions_csv(spark, str(bad))

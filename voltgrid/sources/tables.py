@@ -109,7 +109,7 @@ def read_raw_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     pin_utc(spark)
     frame = spark.read.option("header", True).option("sep", ";").option("encoding", "UTF-8").csv(path)
-    renamed = frame.toDF(*[c.lstrip("﻿").strip() for c in frame.columns])
+    renamed = frame.toDF(*[c.lstrip("\ufeff").strip() for c in frame.columns])
     missing = [c for c in RAW_SESSION_REQUIRED if c not in renamed.columns]
     if missing:
         raise ValueError(f"source feed is missing required columns: {missing}")
@@ -128,7 +128,7 @@ def with_file_row_number(frame: DataFrame, metadata: bool = True) -> DataFrame:
         indexed = frame.select("*", F.col("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_pos"))
     else:
-        indexed = frame.select("*", F.spark_partition_id().cast("string").alias("_file"),
+        indexed = frame.select("*", F.lpad(F.spark_partition_id().cast("string"), 10, "0").alias("_file"),
                                (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("_pos"))
     sizes = indexed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
