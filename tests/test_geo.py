@@ -54,3 +54,34 @@ def test_route_round_trip(spark):
     bad = spark.createDataFrame([("x", '{"status": 1, "polyline": []}'), ("y", '{"status": 0, "polyline": [1.0]}')],
                                 "route_id STRING, response STRING")
     assert {r.reason for r in geo.decode_routes(bad).collect()} == {"status", "length"}
+
+
+def test_nearby_for_user_positions(spark, medium):
+    from voltgrid.operators import catalog
+    from voltgrid.sources.tables import read_table
+
+    availability = catalog.station_availability(read_table(spark, medium, "charge_station"),
+                                                read_table(spark, medium, "charge_pile"))
+    stations = availability.collect()
+    # Made-up user positions: one near the first station, one off the map.
+    origins = spark.createDataFrame([(1, 7, stations[0].latitude + 0.01, stations[0].longitude),
+                                     (2, 8, 95.0, 0.0)], "origin_id BIGINT, user_id BIGINT, latitude DOUBLE, longitude DOUBLE")
+    favs = spark.createDataFrame([(7, stations[0].station_id)], "user_id BIGINT, station_id BIGINT")
+    rows = sorted(geo.nearby_for_origins(origins, availability, 3, favorites=favs).collect(), key=lambda r: r.rank)
+    assert {r.origin_id for r in rows} == {1}
+    assert rows[0].station_id == stations[0].station_id and rows[0].favorite
+    want = sorted((_haversine(stations[0].latitude + 0.01, stations[0].longitude, s.latitude, s.longitude), s.station_id)
+                  for s in stations)[:3]
+    assert [(r.distance_km, r.station_id) for r in rows] == want
+
+
+def test_order_page(spark, medium):
+    from voltgrid.operators import catalog
+    from voltgrid.sources.tables import read_table
+
+    details = catalog.order_details(read_table(spark, medium, "charging_order"), read_table(spark, medium, "charge_station"),
+                                    read_table(spark, medium, "charge_pile"))
+    rows, total = catalog.order_page(details, 1, 1, user_id=1)
+    allrows = details.where("user_id = 1").orderBy("created_at", "order_id").collect()
+    assert total.collect()[0][0] == len(allrows)
+    assert rows.collect()[0].order_id == allrows[-1].order_id

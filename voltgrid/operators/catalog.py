@@ -96,9 +96,19 @@ def pile_inventory(piles: DataFrame, stations: DataFrame, live: DataFrame | None
         "temperature_c_live", "fault_code")
 
 
-def order_details(orders: DataFrame, stations: DataFrame, piles: DataFrame, users: DataFrame) -> DataFrame:
-    """Orders of known users with station name, pile number, rated power and unit price."""
-    return (orders.join(users.select(F.col("id").alias("user_id"), "phone", "nickname"), "user_id", "inner")
+def order_details(orders: DataFrame, stations: DataFrame, piles: DataFrame, users: DataFrame | None = None
+                  ) -> DataFrame:
+    """Orders with station name, pile number, rated power and unit price.
+
+    With ``users`` (the admin form) only orders of known users remain and
+    their phone and nickname are added; without, every order stays.
+    """
+    if users is None:
+        users = orders.sparkSession.createDataFrame([], "id BIGINT, phone STRING, nickname STRING")
+        how = "left"
+    else:
+        how = "inner"
+    return (orders.join(users.select(F.col("id").alias("user_id"), "phone", "nickname"), "user_id", how)
             .join(stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name")),
                   "station_id", "left")
             .join(piles.select(F.col("id").alias("pile_id"), "pile_no", "power_kw"), "pile_id", "left")
@@ -124,6 +134,29 @@ def page_orders(orders: DataFrame, page_size: int = 20) -> DataFrame:
         F.col("total").cast("bigint"))
 
 
+def order_page(details: DataFrame, page: int, size: int, user_id: int | None = None, phone: str | None = None,
+               status: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One page of order details (newest first by created_at, then id) and the matching total.
+
+    ``size`` is 1 to 50. Filters are optional: a user, a literal phone
+    substring and an exact status. The page is a top-(page * size) sort that
+    Spark runs as a bounded per-partition sort before a single merge.
+    """
+    if not 1 <= size <= 50 or page < 1:
+        raise ValueError("page must be >= 1 and size within 1..50")
+    hits = details
+    if user_id is not None:
+        hits = hits.where(F.col("user_id") == user_id)
+    if phone:
+        hits = hits.where(F.col("phone").like(f"%{escape_like(phone)}%"))
+    if status:
+        hits = hits.where(F.col("status") == status)
+    ordered = hits.orderBy(F.col("created_at").desc(), F.col("order_id").desc())
+    rows = ordered.offset((page - 1) * size).limit(size)
+    total = hits.agg(F.count(F.lit(1)).alias("total"))
+    return rows, total
+
+
 def user_offers(coupons: DataFrame, products: DataFrame) -> DataFrame:
     """Coupons per user newest first, and ON_SALE products by duration."""
     coupon_rows = position_within(

@@ -124,6 +124,31 @@ def nearby_stations(availability: DataFrame, k: int = NEARBY_K) -> DataFrame:
         "origin_id", "rank", "station_id", "distance_km", "available_pile_count")
 
 
+def nearby_for_origins(origins: DataFrame, availability: DataFrame, k: int = NEARBY_K, district: str | None = None,
+                       favorites: DataFrame | None = None) -> DataFrame:
+    """The ``k`` (1-50) nearest NORMAL stations for arbitrary origins.
+
+    ``origins`` has ``origin_id, latitude, longitude`` and optionally
+    ``user_id``; origins with invalid coordinates get no rows. With
+    ``district`` only that district's stations are candidates; with
+    ``favorites`` (``user_id, station_id``) each row says whether the origin's
+    user holds the station as a favourite.
+    """
+    if not 1 <= k <= CANDIDATE_K:
+        raise ValueError("k must be within 1..50")
+    stations = availability if district is None else availability.where(F.col("district") == district)
+    valid = origins.where(valid_coordinates(F.col("longitude"), F.col("latitude")))
+    near = k_nearest(valid.select("origin_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")),
+                     normal_points(stations), k)
+    out = near.join(stations.select("station_id", "available_pile_count"), "station_id")
+    if favorites is not None and "user_id" in origins.columns:
+        flags = valid.select("origin_id", "user_id").join(favorites.select("user_id", "station_id"), "user_id").select(
+            "origin_id", "station_id", F.lit(True).alias("_fav"))
+        out = out.join(flags, ["origin_id", "station_id"], "left").withColumn(
+            "favorite", F.coalesce(F.col("_fav"), F.lit(False))).drop("_fav")
+    return out
+
+
 def recommend_stations(availability: DataFrame, latest_1h: DataFrame, k: int = RECOMMEND_K,
                        candidates: int = CANDIDATE_K) -> DataFrame:
     """Among the 50 nearest, stations with a free pile now and in the 1-hour forecast, least loaded first."""
