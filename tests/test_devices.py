@@ -126,3 +126,20 @@ def test_pile_transitions_are_changes(spark, small):
     for r in rows:
         assert r.before_status != r.after_status
         assert {r.before_status, r.after_status} <= statuses
+
+
+def test_json_lines_parse_to_log_rows(spark, small):
+    from voltgrid.sources.tables import read_table
+
+    # Made-up device messages, one malformed.
+    lines = spark.createDataFrame([
+        ('{"seq": 1, "ts": "2025-03-01T08:00:00Z", "type": "HELLO", "pileId": 1, "pileNo": "P001", '
+         '"protocolVersion": "1.0"}',),
+        ('{"seq": 2, "ts": "2025-03-01T08:00:02Z", "type": "TELEMETRY", "pileId": 1, "powerKw": 20.5, '
+         '"voltageV": 380, "currentA": 50, "temperatureC": 30, "sessionEnergyKwh": 0.1}',),
+        ('not json',),
+    ], "value STRING")
+    rows = ops.parse_device_lines(lines).collect()
+    assert rows[0].type == "HELLO" and rows[0].pile_no == "P001" and rows[1].power_kw == 20.5
+    checked = ops.rejection_reason(ops.parse_device_lines(lines), read_table(spark, small, "charge_pile")).collect()
+    assert [r.reason for r in checked][2] == "type"

@@ -276,3 +276,34 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY messages DESC, pile
 SELECT day, CAST(rank AS INTEGER) AS rank, pile_id, CAST(messages AS BIGINT) AS messages, messages * 1.0 / total AS share
 FROM r WHERE rank <= 10
 """
+
+
+# Device messages as JSON Lines (one object per line), mapped onto the gateway-log columns.
+MESSAGE_SCHEMA = (
+    "seq BIGINT, ts STRING, type STRING, pileId BIGINT, pileNo STRING, protocolVersion STRING, powerKw DOUBLE, "
+    "voltageV DOUBLE, currentA DOUBLE, temperatureC DOUBLE, sessionEnergyKwh DOUBLE, status STRING, "
+    "faultCode STRING, faultMessage STRING, commandId STRING, command STRING, success BOOLEAN")
+
+
+def parse_device_lines(lines: DataFrame, received_at: Column | None = None) -> DataFrame:
+    """Raw message lines (a ``value`` text column) -> gateway-log rows.
+
+    Lines that are not JSON objects come back with ``type`` null (they fail
+    the ``type`` rule of ``rejection_reason``). Works the same on a stream from
+    ``readStream.text``.
+    """
+    msg = F.from_json(F.col("value"), MESSAGE_SCHEMA)
+    parsed = lines.select(msg.alias("m"), (received_at if received_at is not None else F.current_timestamp()
+                                           ).alias("received_at"))
+    stamp = F.regexp_replace(F.regexp_replace(F.col("m.ts"), " ", "T"), "Z$", "+00:00")
+    return parsed.select(
+        F.col("m.seq").alias("seq"),
+        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXXXX][XXX]")).alias("ts"),
+        "received_at", F.col("m.type").alias("type"), F.col("m.pileId").alias("pile_id"),
+        F.col("m.pileNo").alias("pile_no"), F.col("m.protocolVersion").alias("protocol_version"),
+        F.col("m.powerKw").alias("power_kw"), F.col("m.voltageV").alias("voltage_v"),
+        F.col("m.currentA").alias("current_a"), F.col("m.temperatureC").alias("temperature_c"),
+        F.col("m.sessionEnergyKwh").alias("session_energy_kwh"), F.col("m.status").alias("status"),
+        F.col("m.faultCode").alias("fault_code"), F.col("m.faultMessage").alias("fault_message"),
+        F.col("m.commandId").alias("command_id"), F.col("m.command").alias("command"),
+        F.col("m.success").alias("success"))
