@@ -399,3 +399,38 @@ GROUP BY start_date, station_name, charging_time_hh_mm_ss, energy_kwh, address_1
          zip_postal_code
 HAVING COUNT(*) >= 2
 """
+
+# Accepted sessions split over UTC hours, with the feed's parsing rules written out in SQL.
+HOURLY_ALLOCATION_SQL = r"""
+WITH m AS (SELECT source_key, id AS station_id FROM charge_station WHERE source_key IS NOT NULL),
+p AS (
+  SELECT
+    CASE WHEN regexp_matches(start_date, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2}(:\d{2})?)$')
+          AND strftime(try_strptime(substr(start_date, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr(start_date, 1, 10)
+         THEN try_strptime(replace(replace(start_date, ' ', 'T'), 'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M%z']) END AS start_ts,
+    CASE WHEN regexp_matches(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$')
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) BETWEEN 0 AND 59
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) BETWEEN 0 AND 59
+         THEN CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 1) AS BIGINT) * 3600
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) * 60
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) END AS dur,
+    CASE WHEN regexp_matches(trim(energy_kwh), '^[+-]?((\d+)?\.?\d+|\d+\.)([eE][+-]?\d+)?$')
+           OR regexp_matches(lower(trim(energy_kwh)), '^[+-]?(nan|inf|infinity)$')
+         THEN TRY_CAST(trim(energy_kwh) AS DOUBLE) END AS energy,
+    upper(regexp_replace(trim(coalesce(address_1, '')), '\s+', ' ', 'g')) || '|' ||
+    upper(regexp_replace(trim(coalesce(zip_postal_code, '')), '\s+', ' ', 'g')) AS source_key
+  FROM raw_session),
+acc AS (
+  SELECT m.station_id, CAST(epoch(p.start_ts) AS BIGINT) AS s0, p.dur, p.energy
+  FROM p JOIN m USING (source_key)
+  WHERE p.start_ts IS NOT NULL AND p.dur IS NOT NULL AND p.energy IS NOT NULL
+    AND p.dur > 0 AND p.energy >= 0 AND NOT isnan(p.energy) AND NOT isinf(p.energy)
+    AND p.start_ts >= TIMESTAMPTZ '2025-03-01 00:00:00+00'),
+h AS (SELECT station_id, s0, dur, energy, unnest(generate_series(s0 // 3600, (s0 + dur - 1) // 3600)) AS h FROM acc),
+o AS (SELECT station_id, h, LEAST(s0 + dur, (h + 1) * 3600) - GREATEST(s0, h * 3600) AS overlap, energy, dur,
+             CASE WHEN h = s0 // 3600 THEN 1 ELSE 0 END AS is_start FROM h)
+SELECT station_id, timezone('UTC', to_timestamp(h * 3600)) AS hour_start, CAST(SUM(overlap) AS BIGINT) AS overlap_seconds,
+       SUM(overlap) / 60.0 AS charging_minutes, SUM(energy * overlap / dur) AS energy_kwh,
+       CAST(SUM(is_start) AS INTEGER) AS session_starts
+FROM o GROUP BY station_id, h
+"""
