@@ -22,7 +22,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (list, tuple)):
@@ -32,14 +32,18 @@ def _norm(value):
     return value
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(frame) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in row) for row in frame.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in frame.collect()), key=_sort_key)
 
 
 def sql_rows(root: str, sql: str) -> list[tuple]:
     con = duck(root)
     try:
-        return sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=repr)
+        return sorted((tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()), key=_sort_key)
     finally:
         con.close()
 
