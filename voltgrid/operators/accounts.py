@@ -128,3 +128,14 @@ def station_demand_rank(stations: DataFrame, favorites: DataFrame, orders: DataF
                                               F.col("station_id").asc())
     return joined.select("district", F.row_number().over(w).cast("int").alias("rank"), "station_id", "orders",
                          "favorites")
+
+
+# Current favourites as the parity of valid toggles, in SQL (DuckDB).
+FAVORITE_TOGGLES_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM account_event),
+v AS (SELECT e.user_id, e.station_id, e.ts FROM e
+      JOIN app_user u ON u.id = e.user_id AND u.status = 'NORMAL'
+      JOIN charge_station s ON s.id = e.station_id
+      WHERE e.action = 'FAVORITE_TOGGLE')
+SELECT user_id, station_id, MAX(ts) AS favorited_at FROM v GROUP BY 1, 2 HAVING COUNT(*) % 2 = 1
+"""

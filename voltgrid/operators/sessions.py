@@ -657,3 +657,21 @@ FROM j
 ))
 SELECT c.*, hs.* FROM c, hs
 """
+
+
+# Hourly station load from stopped orders, in SQL.
+ORDER_HOURLY_LOAD_SQL = r"""
+WITH s AS (SELECT station_id, CAST(epoch(start_at) AS BIGINT) AS s0, CAST(epoch(end_at) AS BIGINT) AS s1, energy_kwh AS e
+           FROM charging_order WHERE start_at IS NOT NULL AND end_at IS NOT NULL AND end_at > start_at),
+h AS (SELECT station_id, s0, s1, e, unnest(generate_series(s0 // 3600, (s1 - 1) // 3600)) AS h FROM s),
+o AS (SELECT station_id, h, LEAST(s1, (h + 1) * 3600) - GREATEST(s0, h * 3600) AS ov, e * (LEAST(s1, (h + 1) * 3600) - GREATEST(s0, h * 3600)) / (s1 - s0) AS en,
+             CASE WHEN h = s0 // 3600 THEN 1 ELSE 0 END AS st FROM h),
+a AS (SELECT station_id, h, SUM(ov) AS ov, SUM(en) AS en, SUM(st) AS st FROM o GROUP BY 1, 2),
+b AS (SELECT station_id, MIN(h) AS h0, MAX(h) AS h1 FROM a GROUP BY 1),
+g AS (SELECT station_id, unnest(generate_series(h0, h1)) AS h FROM b),
+p AS (SELECT station_id, COUNT(*) AS piles FROM charge_pile GROUP BY 1)
+SELECT g.station_id, timezone('UTC', to_timestamp(g.h * 3600)) AS hour_start, CAST(COALESCE(a.st, 0) AS INTEGER) AS session_starts,
+       round_even(COALESCE(a.ov, 0) / 60.0, 4) AS charging_pile_minutes, COALESCE(a.en, 0.0) AS energy_kwh,
+       round_even(COALESCE(a.ov, 0) / 60.0 / (p.piles * 60.0), 6) AS station_load
+FROM g JOIN p USING (station_id) LEFT JOIN a ON a.station_id = g.station_id AND a.h = g.h
+"""
