@@ -139,3 +139,32 @@ v AS (SELECT e.user_id, e.station_id, e.ts FROM e
       WHERE e.action = 'FAVORITE_TOGGLE')
 SELECT user_id, station_id, MAX(ts) AS favorited_at FROM v GROUP BY 1, 2 HAVING COUNT(*) % 2 = 1
 """
+
+
+# Freeze and unfreeze audit rows, in SQL.
+STATUS_CHANGES_SQL = r"""
+WITH c AS (SELECT e.seq, e.ts, e.user_id, e.admin_id, CASE WHEN e.action = 'FREEZE' THEN 'FROZEN' ELSE 'NORMAL' END AS after_status,
+                  u.status AS stored
+           FROM account_event e JOIN app_user u ON u.id = e.user_id WHERE e.action IN ('FREEZE', 'UNFREEZE')),
+b AS (SELECT *, COALESCE(LAG(after_status) OVER (PARTITION BY user_id ORDER BY ts, seq), stored) AS before_status FROM c)
+SELECT seq, user_id, admin_id, before_status, after_status FROM b WHERE before_status <> after_status
+"""
+
+
+# Demand ranking per district, in SQL.
+STATION_DEMAND_RANK_SQL = r"""
+WITH f AS (WITH e AS (SELECT DISTINCT ON (seq) * FROM account_event),
+v AS (SELECT e.user_id, e.station_id, e.ts FROM e
+      JOIN app_user u ON u.id = e.user_id AND u.status = 'NORMAL'
+      JOIN charge_station s ON s.id = e.station_id
+      WHERE e.action = 'FAVORITE_TOGGLE')
+SELECT user_id, station_id, MAX(ts) AS favorited_at FROM v GROUP BY 1, 2 HAVING COUNT(*) % 2 = 1),
+o AS (SELECT station_id, COUNT(*) AS orders FROM charging_order
+      WHERE status = 'COMPLETED' AND paid_at >= TIMESTAMP '2025-04-01 00:00:00' GROUP BY 1),
+fc AS (SELECT station_id, COUNT(*) AS favorites FROM f GROUP BY 1),
+s AS (SELECT s.district, s.id AS station_id, CAST(COALESCE(o.orders, 0) AS BIGINT) AS orders,
+             CAST(COALESCE(fc.favorites, 0) AS BIGINT) AS favorites
+      FROM charge_station s LEFT JOIN o ON o.station_id = s.id LEFT JOIN fc ON fc.station_id = s.id WHERE s.status = 'NORMAL')
+SELECT district, CAST(ROW_NUMBER() OVER (PARTITION BY district ORDER BY orders DESC, favorites DESC, station_id) AS INTEGER) AS rank,
+       station_id, orders, favorites FROM s
+"""

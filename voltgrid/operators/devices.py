@@ -307,3 +307,99 @@ def parse_device_lines(lines: DataFrame, received_at: Column | None = None) -> D
         F.col("m.faultCode").alias("fault_code"), F.col("m.faultMessage").alias("fault_message"),
         F.col("m.commandId").alias("command_id"), F.col("m.command").alias("command"),
         F.col("m.success").alias("success"))
+
+
+# Message checks, first rule wins, one row per seq, in SQL.
+DEVICE_EVENT_PARSE_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j)
+SELECT seq, pile_id, type, ts, reason IS NULL AS accepted, reason FROM r
+"""
+
+
+# Live pile state from accepted messages, in SQL.
+DEVICE_SNAPSHOT_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT r.reason, e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL)
+,
+k AS (SELECT pile_id,
+        MAX(CASE WHEN type = 'HELLO' THEN 1 END) AS hello,
+        MAX(CASE WHEN type IN ('HELLO', 'HEARTBEAT') THEN ts END) AS last_heartbeat_at,
+        arg_max(power_kw, (ts, seq)) FILTER (WHERE type = 'TELEMETRY') AS power_kw,
+        arg_max(temperature_c, (ts, seq)) FILTER (WHERE type = 'TELEMETRY') AS temperature_c,
+        arg_max(fault_code, (ts, seq)) FILTER (WHERE type = 'STATUS' AND status = 'FAULT') AS fault_code,
+        MAX((ts, seq)) FILTER (WHERE type = 'STATUS' AND status = 'FAULT') AS fault_key,
+        MAX((ts, seq)) FILTER (WHERE type = 'ACK' AND success) AS clear_key,
+        arg_max(type, (ts, seq)) FILTER (WHERE type IN ('HELLO', 'HEARTBEAT', 'DISCONNECT')) AS link
+      FROM acc GROUP BY pile_id)
+SELECT pile_id, last_heartbeat_at, power_kw, temperature_c,
+       CASE WHEN fault_key IS NOT NULL AND (clear_key IS NULL OR clear_key < fault_key) THEN fault_code END AS fault_code,
+       COALESCE(link <> 'DISCONNECT', false)
+         AND COALESCE(epoch_us(TIMESTAMPTZ '2025-05-01 00:00:00+00') - epoch_us(last_heartbeat_at) <= 6000000, false) AS online
+FROM k WHERE hello = 1
+"""
+
+
+# Faults per pile type and day, in SQL.
+FAULT_RATE_DAILY_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT r.reason, e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL)
+,
+t AS (SELECT p.type AS ptype, CAST(timezone('UTC', a.ts) AS DATE) AS day, a.pile_id,
+             COUNT(*) FILTER (WHERE a.type = 'STATUS' AND a.status = 'FAULT') AS faults
+      FROM acc a JOIN charge_pile p ON p.id = a.pile_id GROUP BY 1, 2, 3)
+SELECT ptype AS type, day, CAST(COUNT(*) AS BIGINT) AS reporting_piles, CAST(SUM(faults) AS BIGINT) AS faults,
+       CAST(COUNT(*) FILTER (WHERE faults > 0) AS BIGINT) AS faulty_piles,
+       COUNT(*) FILTER (WHERE faults > 0) * 1.0 / COUNT(*) AS fault_rate
+FROM t GROUP BY 1, 2
+"""
+
+
+# Five-minute telemetry windows per pile, in SQL.
+TELEMETRY_WINDOWS_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT r.reason, e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL)
+
+SELECT pile_id, timezone('UTC', to_timestamp((CAST(floor(epoch(ts)) AS BIGINT) // 300) * 300)) AS window_start, CAST(COUNT(*) AS BIGINT) AS readings,
+       AVG(power_kw) AS mean_power_kw, MAX(temperature_c) AS max_temperature_c, MAX(session_energy_kwh) AS max_session_energy_kwh
+FROM acc WHERE type = 'TELEMETRY' GROUP BY pile_id, CAST(floor(epoch(ts)) AS BIGINT) // 300
+"""
