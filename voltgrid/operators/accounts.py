@@ -168,3 +168,19 @@ s AS (SELECT s.district, s.id AS station_id, CAST(COALESCE(o.orders, 0) AS BIGIN
 SELECT district, CAST(ROW_NUMBER() OVER (PARTITION BY district ORDER BY orders DESC, favorites DESC, station_id) AS INTEGER) AS rank,
        station_id, orders, favorites FROM s
 """
+
+
+# Each user's favourites newest first with availability, in SQL.
+FAVORITE_STATIONS_SQL = r"""
+WITH f AS (WITH e AS (SELECT DISTINCT ON (seq) * FROM account_event),
+v AS (SELECT e.user_id, e.station_id, e.ts FROM e
+      JOIN app_user u ON u.id = e.user_id AND u.status = 'NORMAL'
+      JOIN charge_station s ON s.id = e.station_id
+      WHERE e.action = 'FAVORITE_TOGGLE')
+SELECT user_id, station_id, MAX(ts) AS favorited_at FROM v GROUP BY 1, 2 HAVING COUNT(*) % 2 = 1),
+pc AS (SELECT station_id, COUNT(*) AS pile_count, COUNT(*) FILTER (WHERE status = 'AVAILABLE') AS available FROM charge_pile GROUP BY 1)
+SELECT f.user_id, CAST(ROW_NUMBER() OVER (PARTITION BY f.user_id ORDER BY f.favorited_at DESC, f.station_id DESC) AS INTEGER) AS rank,
+       f.station_id, s.status, CAST(COALESCE(pc.pile_count, 0) AS BIGINT) AS pile_count,
+       CAST(COALESCE(pc.available, 0) AS BIGINT) AS available_pile_count, f.favorited_at
+FROM f JOIN charge_station s ON s.id = f.station_id LEFT JOIN pc ON pc.station_id = f.station_id
+"""

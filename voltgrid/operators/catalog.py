@@ -362,3 +362,27 @@ SELECT id AS user_id, phone,
        nickname, status
 FROM app_user WHERE strpos(phone, '0000') > 0 ORDER BY id
 """
+
+
+# Coupons per user and products on sale, in SQL.
+USER_OFFERS_SQL = r"""
+SELECT 'coupon' AS kind, user_id, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY issued_at DESC, id DESC) AS INTEGER) AS position,
+       id AS item_id, status FROM coupon
+UNION ALL
+SELECT 'product', CAST(NULL AS BIGINT), CAST(ROW_NUMBER() OVER (ORDER BY duration_days, id) AS INTEGER), id, status
+FROM membership_product WHERE status = 'ON_SALE'
+"""
+
+
+# Generated piles of valid station specs, in SQL.
+PROVISION_STATIONS_SQL = r"""
+WITH n AS (SELECT station_id, COUNT(*) AS n FROM charge_pile GROUP BY 1),
+s AS (SELECT s.id AS station_id, COALESCE(n.n, 0) AS n FROM charge_station s LEFT JOIN n ON n.station_id = s.id
+      WHERE length(trim(COALESCE(s.name, ''))) > 0 AND length(trim(COALESCE(s.address, ''))) > 0
+        AND s.longitude BETWEEN -180 AND 180 AND s.latitude BETWEEN -90 AND 90
+        AND COALESCE(n.n, 0) BETWEEN 1 AND 100 AND s.price_fen_per_kwh BETWEEN 1 AND 10000),
+k AS (SELECT station_id, unnest(generate_series(1, n)) AS k FROM s)
+SELECT station_id, 'P' || lpad(CAST(k AS VARCHAR), 3, '0') AS pile_no, CASE WHEN k % 2 = 1 THEN 'FAST' ELSE 'SLOW' END AS type,
+       CASE WHEN k % 2 = 1 THEN 60.0 ELSE 7.0 END AS power_kw, 'AVAILABLE' AS status
+FROM k
+"""

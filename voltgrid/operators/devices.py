@@ -403,3 +403,34 @@ SELECT pile_id, timezone('UTC', to_timestamp((CAST(floor(epoch(ts)) AS BIGINT) /
        AVG(power_kw) AS mean_power_kw, MAX(temperature_c) AS max_temperature_c, MAX(session_energy_kwh) AS max_session_energy_kwh
 FROM acc WHERE type = 'TELEMETRY' GROUP BY pile_id, CAST(floor(epoch(ts)) AS BIGINT) // 300
 """
+
+
+# Offline episodes from neighbouring liveness events, in SQL.
+OFFLINE_EPISODES_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL),
+fh AS (SELECT pile_id, MIN((ts, seq)) AS first FROM acc WHERE type = 'HELLO' GROUP BY pile_id),
+ev AS (SELECT a.pile_id, a.ts, a.seq, a.type FROM acc a JOIN fh USING (pile_id)
+       WHERE a.type IN ('HELLO', 'HEARTBEAT', 'DISCONNECT') AND (a.ts, a.seq) >= fh.first),
+w AS (SELECT *, LEAD(ts) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS next_ts,
+             LAG(ts) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS prev_ts,
+             LAG(type) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS prev_type FROM ev),
+x AS (SELECT pile_id, ts + INTERVAL 6 SECOND AS offline_at, 'timeout' AS cause, ts AS at FROM w
+      WHERE type IN ('HELLO', 'HEARTBEAT') AND (next_ts IS NULL OR epoch_us(next_ts) - epoch_us(ts) > 6000000)
+      UNION ALL
+      SELECT pile_id, ts, 'disconnect', ts FROM w
+      WHERE type = 'DISCONNECT' AND prev_type IN ('HELLO', 'HEARTBEAT') AND epoch_us(ts) - epoch_us(prev_ts) <= 6000000)
+SELECT x.pile_id, x.offline_at, x.cause,
+       (SELECT MIN(v.ts) FROM ev v WHERE v.pile_id = x.pile_id AND v.type IN ('HELLO', 'HEARTBEAT') AND v.ts > x.at) AS online_at
+FROM x
+"""

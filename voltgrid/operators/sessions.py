@@ -675,3 +675,126 @@ SELECT g.station_id, timezone('UTC', to_timestamp(g.h * 3600)) AS hour_start, CA
        round_even(COALESCE(a.ov, 0) / 60.0 / (p.piles * 60.0), 6) AS station_load
 FROM g JOIN p USING (station_id) LEFT JOIN a ON a.station_id = g.station_id AND a.h = g.h
 """
+
+
+# Weekly load shape in local time, in SQL.
+PEAK_HOUR_PROFILE_SQL = r"""
+WITH s AS (WITH m AS (SELECT source_key, id AS station_id, source_port_count AS ports FROM charge_station WHERE source_key IS NOT NULL),
+p AS (
+  SELECT
+    CASE WHEN regexp_matches(start_date, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2}(:\d{2})?)$')
+          AND strftime(try_strptime(substr(start_date, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr(start_date, 1, 10)
+         THEN try_strptime(replace(replace(start_date, ' ', 'T'), 'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M%z']) END AS start_ts,
+    CASE WHEN regexp_matches(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$')
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) BETWEEN 0 AND 59
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) BETWEEN 0 AND 59
+         THEN CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 1) AS BIGINT) * 3600
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) * 60
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) END AS dur,
+    CASE WHEN regexp_matches(trim(energy_kwh), '^[+-]?((\d+)?\.?\d+|\d+\.)([eE][+-]?\d+)?$')
+           OR regexp_matches(lower(trim(energy_kwh)), '^[+-]?(nan|inf|infinity)$')
+         THEN TRY_CAST(trim(energy_kwh) AS DOUBLE) END AS energy,
+    upper(regexp_replace(trim(coalesce(address_1, '')), '\s+', ' ', 'g')) || '|' ||
+    upper(regexp_replace(trim(coalesce(zip_postal_code, '')), '\s+', ' ', 'g')) AS source_key
+  FROM raw_session),
+acc AS (
+  SELECT m.station_id, m.ports, CAST(epoch(p.start_ts) AS BIGINT) AS s0, p.dur, p.energy
+  FROM p JOIN m USING (source_key)
+  WHERE p.start_ts IS NOT NULL AND p.dur IS NOT NULL AND p.energy IS NOT NULL
+    AND p.dur > 0 AND p.energy >= 0 AND NOT isnan(p.energy) AND NOT isinf(p.energy)
+    AND p.start_ts >= TIMESTAMPTZ '2025-03-01 00:00:00+00'),
+h AS (SELECT station_id, s0, dur, energy, unnest(generate_series(s0 // 3600, (s0 + dur - 1) // 3600)) AS h FROM acc),
+o AS (SELECT station_id, h, LEAST(s0 + dur, (h + 1) * 3600) - GREATEST(s0, h * 3600) AS overlap, energy, dur,
+             CASE WHEN h = s0 // 3600 THEN 1 ELSE 0 END AS is_start FROM h),
+ev AS (SELECT station_id, s0 AS t, 1 AS d FROM acc UNION ALL SELECT station_id, s0 + dur, -1 FROM acc),
+net AS (SELECT station_id, t, SUM(d) AS d FROM ev GROUP BY station_id, t),
+lv AS (SELECT station_id, t, SUM(d) OVER (PARTITION BY station_id ORDER BY t) AS level,
+              LEAD(t) OVER (PARTITION BY station_id ORDER BY t) AS t_next FROM net),
+span AS (SELECT station_id, unnest(generate_series(t // 3600, (t_next - 1) // 3600)) AS h, level
+         FROM lv WHERE t_next IS NOT NULL),
+bounds AS (SELECT station_id, MIN(s0 // 3600) AS h0, MAX((s0 + dur - 1) // 3600) AS h1 FROM acc GROUP BY station_id),
+grid AS (SELECT station_id, unnest(generate_series(h0, h1)) AS h FROM bounds),
+a AS (SELECT station_id, h, SUM(overlap) AS overlap, SUM(energy * overlap / dur) AS energy,
+             SUM(is_start) AS starts FROM o GROUP BY station_id, h),
+pk AS (SELECT g.station_id, g.h, COALESCE(MAX(s.level), 0) AS peak FROM grid g
+       LEFT JOIN span s ON s.station_id = g.station_id AND s.h = g.h GROUP BY g.station_id, g.h),
+pt AS (SELECT station_id, MAX(ports) AS ports FROM acc GROUP BY station_id),
+j AS (SELECT g.station_id, g.h, pt.ports, COALESCE(a.starts, 0) AS starts, COALESCE(a.energy, 0.0) AS energy,
+             COALESCE(a.overlap, 0) / 60.0 AS minutes, pk.peak
+      FROM grid g JOIN pt USING (station_id) LEFT JOIN a ON a.station_id = g.station_id AND a.h = g.h
+      LEFT JOIN pk ON pk.station_id = g.station_id AND pk.h = g.h)
+SELECT station_id, timezone('UTC', to_timestamp(h * 3600)) AS hour_start, CAST(ports AS INTEGER) AS total_pile_count,
+       CAST(starts AS INTEGER) AS session_starts, round_even(energy, 6) AS energy_kwh,
+       round_even(minutes, 4) AS charging_pile_minutes, round_even(minutes / 60.0, 6) AS average_occupied_count,
+       CAST(peak AS INTEGER) AS peak_occupied_count, round_even(GREATEST(0.0, ports - minutes / 60.0), 6) AS average_available_count,
+       round_even(LEAST(1.0, minutes / 60.0 / ports), 6) AS station_load
+FROM j),
+l AS (SELECT station_id, station_load, timezone('America/New_York', timezone('UTC', hour_start)) AS lt FROM s)
+SELECT station_id, CAST(isodow(lt) - 1 AS INTEGER) AS weekday, CAST(hour(lt) AS INTEGER) AS hour, CAST(COUNT(*) AS BIGINT) AS hours,
+       AVG(station_load) AS mean_load, MAX(station_load) AS max_load
+FROM l GROUP BY 1, 2, 3
+"""
+
+
+# History rule breaches, in SQL.
+VALIDATE_HISTORY_SQL = r"""
+WITH s AS (WITH m AS (SELECT source_key, id AS station_id, source_port_count AS ports FROM charge_station WHERE source_key IS NOT NULL),
+p AS (
+  SELECT
+    CASE WHEN regexp_matches(start_date, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2}(:\d{2})?)$')
+          AND strftime(try_strptime(substr(start_date, 1, 10), '%Y-%m-%d'), '%Y-%m-%d') = substr(start_date, 1, 10)
+         THEN try_strptime(replace(replace(start_date, ' ', 'T'), 'Z', '+00:00'), ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M%z']) END AS start_ts,
+    CASE WHEN regexp_matches(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$')
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) BETWEEN 0 AND 59
+          AND CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) BETWEEN 0 AND 59
+         THEN CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 1) AS BIGINT) * 3600
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 2) AS BIGINT) * 60
+            + CAST(regexp_extract(charging_time_hh_mm_ss, '^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$', 3) AS BIGINT) END AS dur,
+    CASE WHEN regexp_matches(trim(energy_kwh), '^[+-]?((\d+)?\.?\d+|\d+\.)([eE][+-]?\d+)?$')
+           OR regexp_matches(lower(trim(energy_kwh)), '^[+-]?(nan|inf|infinity)$')
+         THEN TRY_CAST(trim(energy_kwh) AS DOUBLE) END AS energy,
+    upper(regexp_replace(trim(coalesce(address_1, '')), '\s+', ' ', 'g')) || '|' ||
+    upper(regexp_replace(trim(coalesce(zip_postal_code, '')), '\s+', ' ', 'g')) AS source_key
+  FROM raw_session),
+acc AS (
+  SELECT m.station_id, m.ports, CAST(epoch(p.start_ts) AS BIGINT) AS s0, p.dur, p.energy
+  FROM p JOIN m USING (source_key)
+  WHERE p.start_ts IS NOT NULL AND p.dur IS NOT NULL AND p.energy IS NOT NULL
+    AND p.dur > 0 AND p.energy >= 0 AND NOT isnan(p.energy) AND NOT isinf(p.energy)
+    AND p.start_ts >= TIMESTAMPTZ '2025-03-01 00:00:00+00'),
+h AS (SELECT station_id, s0, dur, energy, unnest(generate_series(s0 // 3600, (s0 + dur - 1) // 3600)) AS h FROM acc),
+o AS (SELECT station_id, h, LEAST(s0 + dur, (h + 1) * 3600) - GREATEST(s0, h * 3600) AS overlap, energy, dur,
+             CASE WHEN h = s0 // 3600 THEN 1 ELSE 0 END AS is_start FROM h),
+ev AS (SELECT station_id, s0 AS t, 1 AS d FROM acc UNION ALL SELECT station_id, s0 + dur, -1 FROM acc),
+net AS (SELECT station_id, t, SUM(d) AS d FROM ev GROUP BY station_id, t),
+lv AS (SELECT station_id, t, SUM(d) OVER (PARTITION BY station_id ORDER BY t) AS level,
+              LEAD(t) OVER (PARTITION BY station_id ORDER BY t) AS t_next FROM net),
+span AS (SELECT station_id, unnest(generate_series(t // 3600, (t_next - 1) // 3600)) AS h, level
+         FROM lv WHERE t_next IS NOT NULL),
+bounds AS (SELECT station_id, MIN(s0 // 3600) AS h0, MAX((s0 + dur - 1) // 3600) AS h1 FROM acc GROUP BY station_id),
+grid AS (SELECT station_id, unnest(generate_series(h0, h1)) AS h FROM bounds),
+a AS (SELECT station_id, h, SUM(overlap) AS overlap, SUM(energy * overlap / dur) AS energy,
+             SUM(is_start) AS starts FROM o GROUP BY station_id, h),
+pk AS (SELECT g.station_id, g.h, COALESCE(MAX(s.level), 0) AS peak FROM grid g
+       LEFT JOIN span s ON s.station_id = g.station_id AND s.h = g.h GROUP BY g.station_id, g.h),
+pt AS (SELECT station_id, MAX(ports) AS ports FROM acc GROUP BY station_id),
+j AS (SELECT g.station_id, g.h, pt.ports, COALESCE(a.starts, 0) AS starts, COALESCE(a.energy, 0.0) AS energy,
+             COALESCE(a.overlap, 0) / 60.0 AS minutes, pk.peak
+      FROM grid g JOIN pt USING (station_id) LEFT JOIN a ON a.station_id = g.station_id AND a.h = g.h
+      LEFT JOIN pk ON pk.station_id = g.station_id AND pk.h = g.h)
+SELECT station_id, timezone('UTC', to_timestamp(h * 3600)) AS hour_start, CAST(ports AS INTEGER) AS total_pile_count,
+       CAST(starts AS INTEGER) AS session_starts, round_even(energy, 6) AS energy_kwh,
+       round_even(minutes, 4) AS charging_pile_minutes, round_even(minutes / 60.0, 6) AS average_occupied_count,
+       CAST(peak AS INTEGER) AS peak_occupied_count, round_even(GREATEST(0.0, ports - minutes / 60.0), 6) AS average_available_count,
+       round_even(LEAST(1.0, minutes / 60.0 / ports), 6) AS station_load
+FROM j),
+c AS (SELECT station_id, COUNT(DISTINCT total_pile_count) AS n FROM s GROUP BY 1),
+d AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id, hour_start) AS k,
+             LAG(hour_start) OVER (PARTITION BY station_id ORDER BY hour_start) AS prev FROM s)
+SELECT 'load_range' AS rule, station_id, hour_start FROM s WHERE station_load IS NULL OR station_load < 0 OR station_load > 1
+UNION ALL SELECT 'negative', station_id, hour_start FROM s WHERE session_starts < 0 OR energy_kwh < 0
+UNION ALL SELECT 'capacity', s.station_id, hour_start FROM s JOIN c USING (station_id)
+  WHERE total_pile_count IS NULL OR total_pile_count <= 0 OR c.n > 1
+UNION ALL SELECT 'duplicate_hour', station_id, hour_start FROM d WHERE k > 1
+UNION ALL SELECT 'step', station_id, hour_start FROM d WHERE prev IS NOT NULL AND hour_start <> prev + INTERVAL 1 HOUR
+"""
