@@ -386,3 +386,74 @@ SELECT station_id, 'P' || lpad(CAST(k AS VARCHAR), 3, '0') AS pile_no, CASE WHEN
        CASE WHEN k % 2 = 1 THEN 60.0 ELSE 7.0 END AS power_kw, 'AVAILABLE' AS status
 FROM k
 """
+
+
+# Admin pile list with live device fields, in SQL.
+PILE_INVENTORY_SQL = r"""
+SELECT p.id AS pile_id, p.station_id, s.name AS station_name, p.pile_no, p.type, p.power_kw, p.status, p.total_charge_count,
+       p.total_charge_minutes, p.total_energy_kwh, d.online, d.last_heartbeat_at, d.power_kw AS power_kw_live,
+       d.temperature_c AS temperature_c_live, d.fault_code
+FROM charge_pile p JOIN charge_station s ON s.id = p.station_id LEFT JOIN (WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT r.reason, e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL)
+,
+k AS (SELECT pile_id,
+        MAX(CASE WHEN type = 'HELLO' THEN 1 END) AS hello,
+        MAX(CASE WHEN type IN ('HELLO', 'HEARTBEAT') THEN ts END) AS last_heartbeat_at,
+        arg_max(power_kw, (ts, seq)) FILTER (WHERE type = 'TELEMETRY') AS power_kw,
+        arg_max(temperature_c, (ts, seq)) FILTER (WHERE type = 'TELEMETRY') AS temperature_c,
+        arg_max(fault_code, (ts, seq)) FILTER (WHERE type = 'STATUS' AND status = 'FAULT') AS fault_code,
+        MAX((ts, seq)) FILTER (WHERE type = 'STATUS' AND status = 'FAULT') AS fault_key,
+        MAX((ts, seq)) FILTER (WHERE type = 'ACK' AND success) AS clear_key,
+        arg_max(type, (ts, seq)) FILTER (WHERE type IN ('HELLO', 'HEARTBEAT', 'DISCONNECT')) AS link
+      FROM acc GROUP BY pile_id)
+SELECT pile_id, last_heartbeat_at, power_kw, temperature_c,
+       CASE WHEN fault_key IS NOT NULL AND (clear_key IS NULL OR clear_key < fault_key) THEN fault_code END AS fault_code,
+       COALESCE(link <> 'DISCONNECT', false)
+         AND COALESCE(epoch_us(TIMESTAMPTZ '2025-05-01 00:00:00+00') - epoch_us(last_heartbeat_at) <= 6000000, false) AS online
+FROM k WHERE hello = 1) d ON d.pile_id = p.id
+"""
+
+
+# Schema-rule breaches, in SQL.
+TABLE_AUDIT_SQL = r"""
+SELECT 'enum' AS rule, 'app_user' AS table_name, id AS row_id, 'status' AS column_name FROM app_user WHERE status IS NULL OR status NOT IN ('NORMAL', 'FROZEN')
+UNION ALL SELECT 'enum', 'charge_station', id, 'status' FROM charge_station WHERE status IS NULL OR status NOT IN ('NORMAL', 'DISABLED')
+UNION ALL SELECT 'enum', 'charge_pile', id, 'type' FROM charge_pile WHERE type IS NULL OR type NOT IN ('FAST', 'SLOW')
+UNION ALL SELECT 'enum', 'charge_pile', id, 'status' FROM charge_pile WHERE status IS NULL OR status NOT IN ('AVAILABLE', 'RESERVED', 'CHARGING', 'FAULT', 'OFFLINE', 'RESTARTING')
+UNION ALL SELECT 'enum', 'charging_order', id, 'status' FROM charging_order WHERE status IS NULL OR status NOT IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT', 'COMPLETED', 'CANCELLED')
+UNION ALL SELECT 'enum', 'coupon', id, 'status' FROM coupon WHERE status IS NULL OR status NOT IN ('AVAILABLE', 'LOCKED', 'USED')
+UNION ALL SELECT 'enum', 'membership_product', id, 'card_type' FROM membership_product WHERE card_type IS NULL OR card_type NOT IN ('MONTH', 'SEASON')
+UNION ALL SELECT 'enum', 'membership_product', id, 'status' FROM membership_product WHERE status IS NULL OR status NOT IN ('ON_SALE', 'OFF_SALE')
+UNION ALL SELECT 'unique', 'app_user', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM app_user WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'app_user', id, 'phone' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY phone ORDER BY id) AS k FROM app_user WHERE phone IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charge_station', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM charge_station WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charge_station', id, 'station_no' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY station_no ORDER BY id) AS k FROM charge_station WHERE station_no IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charge_pile', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM charge_pile WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charge_pile', id, 'station_id+pile_no' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY station_id, pile_no ORDER BY id) AS k FROM charge_pile WHERE station_id IS NOT NULL AND pile_no IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charging_order', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM charging_order WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'charging_order', id, 'order_no' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY order_no ORDER BY id) AS k FROM charging_order WHERE order_no IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'coupon', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM coupon WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'membership_product', id, 'id' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY id ORDER BY id) AS k FROM membership_product WHERE id IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'unique', 'membership_product', id, 'product_no' FROM (SELECT id, ROW_NUMBER() OVER (PARTITION BY product_no ORDER BY id) AS k FROM membership_product WHERE product_no IS NOT NULL) WHERE k > 1
+UNION ALL SELECT 'reference', 'charge_pile', id, 'station_id' FROM charge_pile WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT id FROM charge_station WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'charge_pile', id, 'current_order_id' FROM charge_pile WHERE current_order_id IS NOT NULL AND current_order_id NOT IN (SELECT id FROM charging_order WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'charging_order', id, 'user_id' FROM charging_order WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_user WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'charging_order', id, 'station_id' FROM charging_order WHERE station_id IS NOT NULL AND station_id NOT IN (SELECT id FROM charge_station WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'charging_order', id, 'pile_id' FROM charging_order WHERE pile_id IS NOT NULL AND pile_id NOT IN (SELECT id FROM charge_pile WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'charging_order', id, 'coupon_id' FROM charging_order WHERE coupon_id IS NOT NULL AND coupon_id NOT IN (SELECT id FROM coupon WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'coupon', id, 'user_id' FROM coupon WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM app_user WHERE id IS NOT NULL)
+UNION ALL SELECT 'reference', 'coupon', id, 'order_id' FROM coupon WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM charging_order WHERE id IS NOT NULL)
+UNION ALL SELECT 'station_mismatch', 'charging_order', o.id, 'station_id' FROM charging_order o JOIN charge_pile p ON p.id = o.pile_id WHERE o.station_id <> p.station_id
+UNION ALL SELECT 'multi_active_user', 'app_user', user_id, 'id' FROM charging_order WHERE status IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT') GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'multi_active_pile', 'charge_pile', pile_id, 'id' FROM charging_order WHERE status IN ('CREATED', 'CHARGING') GROUP BY pile_id HAVING COUNT(*) > 1
+"""
