@@ -184,3 +184,23 @@ SELECT f.user_id, CAST(ROW_NUMBER() OVER (PARTITION BY f.user_id ORDER BY f.favo
        CAST(COALESCE(pc.available, 0) AS BIGINT) AS available_pile_count, f.favorited_at
 FROM f JOIN charge_station s ON s.id = f.station_id LEFT JOIN pc ON pc.station_id = f.station_id
 """
+
+
+# Users after logins and renames, in SQL.
+USER_UPSERT_SQL = r"""
+WITH l AS (SELECT regexp_replace(phone, '^\s+|\s+$', '', 'g') AS p, ts, seq FROM account_event
+           WHERE action = 'LOGIN' AND regexp_matches(regexp_replace(phone, '^\s+|\s+$', '', 'g'), '^1[0-9]{10}$')),
+last AS (SELECT p, MAX(ts) AS ts FROM l GROUP BY p),
+rn AS (SELECT e.user_id, arg_max(regexp_replace(e.nickname, '^\s+|\s+$', '', 'g'), (e.ts, e.seq)) AS nick
+       FROM account_event e JOIN app_user u ON u.id = e.user_id AND u.status = 'NORMAL'
+       WHERE e.action = 'RENAME' AND length(regexp_replace(e.nickname, '^\s+|\s+$', '', 'g')) BETWEEN 2 AND 20
+       GROUP BY e.user_id),
+mx AS (SELECT COALESCE(MAX(id), 0) AS m FROM app_user)
+SELECT u.id AS user_id, u.phone, COALESCE(rn.nick, u.nickname) AS nickname, u.status,
+       CASE WHEN u.status <> 'FROZEN' AND last.ts IS NOT NULL THEN timezone('Asia/Shanghai', last.ts) ELSE u.last_login_at END AS last_login_at,
+       false AS registered
+FROM app_user u LEFT JOIN last ON last.p = u.phone LEFT JOIN rn ON rn.user_id = u.id
+UNION ALL
+SELECT mx.m + 1 + CAST(last.p AS BIGINT) - 10000000000, last.p, '用户' || substr(last.p, 8, 4), 'NORMAL', timezone('Asia/Shanghai', last.ts), true
+FROM last, mx WHERE last.p NOT IN (SELECT phone FROM app_user WHERE phone IS NOT NULL)
+"""

@@ -179,8 +179,8 @@ def restart_outcomes(events: DataFrame, accepted: DataFrame, piles: DataFrame, e
     cmd = first_ack.join(status, "pile_id", "left").join(first_hello, "pile_id", "left")
     down = cmd.join(offline_then, (F.col("e.pile_id") == cmd.pile_id) & (F.col("e.offline_at") <= F.col("command_ts"))
                     & (F.col("e.online_at").isNull() | (F.col("e.online_at") > F.col("command_ts"))), "left_semi"
-                    ).select("command_id", F.lit(True).alias("offline_at_command"))
-    full = cmd.join(down, "command_id", "left")
+                    ).select("command_seq", F.lit(True).alias("offline_at_command"))
+    full = cmd.join(down, "command_seq", "left")
     managed = F.col("first_hello").isNotNull() & (F.col("first_hello") <= F.col("command_ts"))
     refused = F.col("before_status").isin(*BUSY_FOR_RESTART)
     acked = F.col("acks") > 0
@@ -434,3 +434,54 @@ SELECT x.pile_id, x.offline_at, x.cause,
        (SELECT MIN(v.ts) FROM ev v WHERE v.pile_id = x.pile_id AND v.type IN ('HELLO', 'HEARTBEAT') AND v.ts > x.at) AS online_at
 FROM x
 """
+
+
+# Restart command outcomes, in SQL.
+RESTART_OUTCOMES_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM device_event),
+j AS (SELECT e.*, p.id AS known, p.pile_no AS real_no FROM e LEFT JOIN charge_pile p ON p.id = e.pile_id),
+r AS (SELECT seq, pile_id, type, ts,
+        CASE WHEN type NOT IN ('HELLO', 'HEARTBEAT', 'TELEMETRY', 'STATUS', 'ACK', 'DISCONNECT', 'COMMAND') THEN 'type'
+             WHEN known IS NULL THEN 'pile'
+             WHEN type = 'HELLO' AND NOT COALESCE(protocol_version = '1.0' AND pile_no = real_no, false) THEN 'hello'
+             WHEN type = 'TELEMETRY' AND NOT COALESCE(
+               isfinite(power_kw) AND power_kw BETWEEN 0 AND 100000 AND isfinite(voltage_v) AND voltage_v BETWEEN 0 AND 100000
+               AND isfinite(current_a) AND current_a BETWEEN 0 AND 100000 AND isfinite(temperature_c) AND temperature_c BETWEEN 0 AND 100000
+               AND isfinite(session_energy_kwh) AND session_energy_kwh BETWEEN 0 AND 100000, false) THEN 'measure'
+        END AS reason FROM j),
+acc AS (SELECT e.* FROM r JOIN e USING (seq) WHERE r.reason IS NULL),
+fh AS (SELECT pile_id, MIN((ts, seq)) AS first FROM acc WHERE type = 'HELLO' GROUP BY pile_id),
+ev AS (SELECT a.pile_id, a.ts, a.seq, a.type FROM acc a JOIN fh USING (pile_id)
+       WHERE a.type IN ('HELLO', 'HEARTBEAT', 'DISCONNECT') AND (a.ts, a.seq) >= fh.first),
+w AS (SELECT *, LEAD(ts) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS next_ts,
+             LAG(ts) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS prev_ts,
+             LAG(type) OVER (PARTITION BY pile_id ORDER BY ts, seq) AS prev_type FROM ev),
+x AS (SELECT pile_id, ts + INTERVAL 6 SECOND AS offline_at, 'timeout' AS cause, ts AS at FROM w
+      WHERE type IN ('HELLO', 'HEARTBEAT') AND (next_ts IS NULL OR epoch_us(next_ts) - epoch_us(ts) > 6000000)
+      UNION ALL
+      SELECT pile_id, ts, 'disconnect', ts FROM w
+      WHERE type = 'DISCONNECT' AND prev_type IN ('HELLO', 'HEARTBEAT') AND epoch_us(ts) - epoch_us(prev_ts) <= 6000000),
+eps AS (SELECT x.pile_id, x.offline_at,
+               (SELECT MIN(v.ts) FROM ev v WHERE v.pile_id = x.pile_id AND v.type IN ('HELLO', 'HEARTBEAT') AND v.ts > x.at) AS online_at
+        FROM x),
+cmd AS (SELECT command_id, pile_id, ts, seq FROM e WHERE type = 'COMMAND'),
+ack AS (SELECT c.command_id, c.pile_id, arg_min(a.success, (a.ts, a.seq)) AS ok, COUNT(a.seq) AS n
+        FROM cmd c LEFT JOIN acc a ON a.type = 'ACK' AND a.command_id = c.command_id AND a.pile_id = c.pile_id
+             AND a.ts >= c.ts AND a.ts <= c.ts + INTERVAL 5 SECOND
+        GROUP BY c.command_id, c.pile_id, c.ts, c.seq),
+hello AS (SELECT pile_id, MIN(ts) AS first_hello FROM acc WHERE type = 'HELLO' GROUP BY pile_id),
+cj AS (SELECT c.command_id, c.pile_id, p.status AS before_status, k.ok, k.n,
+             h.first_hello IS NOT NULL AND h.first_hello <= c.ts AS managed,
+             EXISTS (SELECT 1 FROM eps WHERE eps.pile_id = c.pile_id AND eps.offline_at <= c.ts
+                     AND (eps.online_at IS NULL OR eps.online_at > c.ts)) AS down
+      FROM cmd c LEFT JOIN charge_pile p ON p.id = c.pile_id
+      LEFT JOIN ack k ON k.command_id = c.command_id AND k.pile_id IS NOT DISTINCT FROM c.pile_id
+      LEFT JOIN hello h ON h.pile_id = c.pile_id)
+SELECT command_id, pile_id, before_status,
+       CASE WHEN before_status IN ('RESERVED', 'CHARGING', 'RESTARTING') THEN 'refused' WHEN NOT managed THEN 'unmanaged'
+            WHEN n > 0 THEN 'acked' ELSE 'timeout' END AS outcome,
+       CASE WHEN before_status IN ('RESERVED', 'CHARGING', 'RESTARTING') OR NOT managed THEN before_status
+            WHEN n > 0 THEN CASE WHEN ok THEN 'AVAILABLE' ELSE 'FAULT' END
+            WHEN down THEN 'OFFLINE' ELSE 'FAULT' END AS new_status
+FROM cj
+"""
