@@ -233,3 +233,21 @@ def encode_route(points: Column) -> Column:
     deltas = F.flatten(F.transform(F.sequence(F.lit(1), F.size(micro) - 1), lambda i: F.array(
         F.get(micro, i)["a"] - F.get(micro, i - 1)["a"], F.get(micro, i)["b"] - F.get(micro, i - 1)["b"])))
     return F.when(F.size(points) == 1, first).otherwise(F.concat(first, deltas))
+
+
+# The 20 nearest NORMAL stations per NORMAL origin, stated as a scan of every pair (DuckDB). The Spark job
+# above never forms all pairs; this statement is only for checking it on small tables.
+NEARBY_STATIONS_SQL = r"""
+WITH a AS (SELECT s.id AS station_id, s.latitude AS lat, s.longitude AS lon,
+                  CAST(COUNT(p.id) FILTER (WHERE p.status = 'AVAILABLE') AS BIGINT) AS available_pile_count
+           FROM charge_station s LEFT JOIN charge_pile p ON p.station_id = s.id
+           WHERE s.status = 'NORMAL' AND s.longitude BETWEEN -180 AND 180 AND s.latitude BETWEEN -90 AND 90
+           GROUP BY s.id, s.latitude, s.longitude),
+d AS (SELECT o.station_id AS origin_id, c.station_id, c.available_pile_count,
+             floor(6371.0088 * (2.0 * atan2(sqrt(h), sqrt(1.0 - h))) * 100.0 + 0.5) / 100.0 AS distance_km
+      FROM a o, a c,
+           LATERAL (SELECT sin(radians(c.lat - o.lat) / 2.0) * sin(radians(c.lat - o.lat) / 2.0)
+                         + cos(radians(o.lat)) * cos(radians(c.lat)) * sin(radians(c.lon - o.lon) / 2.0) * sin(radians(c.lon - o.lon) / 2.0) AS h)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY origin_id ORDER BY distance_km, station_id) AS rank FROM d)
+SELECT origin_id, CAST(rank AS INTEGER) AS rank, station_id, distance_km, available_pile_count FROM r WHERE rank <= 20
+"""
