@@ -43,3 +43,15 @@ def test_power_quantiles(spark, small):
         assert r.readings == len(values)
         assert math.isclose(r.mean_power_kw, sum(values) / len(values), rel_tol=1e-9)
         assert _rank_ok(values, r.p50_power_kw, 0.5) and _rank_ok(values, r.p95_power_kw, 0.95)
+
+
+def test_heartbeat_gap_quantiles(spark, small):
+    accepted = device_plans.accepted_events(spark, small).where(F.col("type").isin("HELLO", "HEARTBEAT"))
+    by_pile = {}
+    for e in accepted.select("pile_id", "ts", "seq").orderBy("pile_id", "ts", "seq").collect():
+        by_pile.setdefault(e.pile_id, []).append(e.ts)
+    for r in device_plans.heartbeat_gap_quantiles(spark, small).collect():
+        times = by_pile[r.pile_id]
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        assert r.gaps == len(gaps) and math.isclose(r.max_gap_s, max(gaps), rel_tol=1e-9)
+        assert _rank_ok(gaps, r.p50_gap_s, 0.5) and _rank_ok(gaps, r.p99_gap_s, 0.99)
