@@ -25,9 +25,11 @@ def _norm(value):
         return None if math.isnan(value) else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(value, "item") and not isinstance(value, (list, tuple)):
+    if hasattr(value, "item") and not isinstance(value, (list, tuple, dict)):
         return _norm(value.item())
-    if isinstance(value, list):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 

@@ -457,3 +457,16 @@ UNION ALL SELECT 'station_mismatch', 'charging_order', o.id, 'station_id' FROM c
 UNION ALL SELECT 'multi_active_user', 'app_user', user_id, 'id' FROM charging_order WHERE status IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT') GROUP BY user_id HAVING COUNT(*) > 1
 UNION ALL SELECT 'multi_active_pile', 'charge_pile', pile_id, 'id' FROM charging_order WHERE status IN ('CREATED', 'CHARGING') GROUP BY pile_id HAVING COUNT(*) > 1
 """
+
+
+# Every station with its pile list sorted by number, in SQL.
+STATION_DETAILS_SQL = r"""
+WITH pl AS (SELECT station_id, list(struct_pack(pile_id := id, pile_no := pile_no, type := type, power_kw := power_kw, status := status)
+                                    ORDER BY pile_no) AS piles,
+                   COUNT(*) AS pile_count, COUNT(*) FILTER (WHERE status = 'AVAILABLE') AS available
+            FROM charge_pile GROUP BY station_id)
+SELECT s.id AS station_id, s.status, CASE WHEN s.status = 'NORMAL' THEN 'all' ELSE 'favorites' END AS visible_to,
+       CAST(COALESCE(pl.pile_count, 0) AS BIGINT) AS pile_count, CAST(COALESCE(pl.available, 0) AS BIGINT) AS available_pile_count,
+       COALESCE(pl.piles, []) AS piles
+FROM charge_station s LEFT JOIN pl ON pl.station_id = s.id
+"""
