@@ -25,8 +25,8 @@ from voltgrid.llm.common import connected_components, map_arrow, shuffle_partiti
 from voltgrid.llm.links import join_labels
 
 BLOCKS, DIRECTIONS = 3, 64
-# Dot products above CAP / sqrt(dimensions) pass; about one in 15,000 does for a random vector.
-CAP = 3.8
+# Dot products above CAP / sqrt(dimensions) pass; about one in 10,000 does for a random vector.
+CAP = 3.7
 # Vectors of a filter that are compared at a time.
 CROWD = 1024
 VECTORS_AT_ONCE = 1024

@@ -36,7 +36,7 @@ def difference(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count, shards = sums.shape
     order = np.argsort(sums, axis=1, kind="stable")
     # Each combination makes a new node; links lead from a node's sums to those of the node above.
-    nodes = [np.take_along_axis(sums, order, 1)[i] for i in range(count)]
+    nodes = list(np.take_along_axis(sums, order, 1))
     above: list[tuple[int, np.ndarray] | None] = [None] * count
     heap = [(int(node[0] - node[-1]), i) for i, node in enumerate(nodes)]
     heapq.heapify(heap)
