@@ -76,24 +76,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     found = (alignments(docs, prefixes.select("word", "item_id", "place").distinct()).join(items, "item_id")
              .groupBy("id", "hash").agg(F.collect_list(F.struct("item_id", "item", "span", "shift")).alias("found")))
     rows = keyed(docs).join(found, ["id", "hash"], "left")
-    text = rows.withColumn("words", words(F.col("doc.text")))
-
-    def hits(candidate: Column) -> Column:
-        """First places of the item's windows that the document has at this alignment."""
-        span, shift = candidate["span"], candidate["shift"]
-        low = F.greatest(F.lit(0), -shift)
-        high = F.least(F.size(candidate["item"]), F.size("words") - shift) - span
-        equal = lambda first: F.slice("words", first + shift + 1, span) == F.slice(candidate["item"], first + 1, span)
-        firsts = F.when(high >= low, F.filter(F.sequence(low, F.greatest(low, high)), equal)).otherwise(
-            F.array().cast("array<int>"))
-        return F.struct(candidate["item_id"].alias("item_id"), F.flatten(F.transform(
-            firsts, lambda first: F.sequence(first + shift, first + shift + span - 1))).alias("places"))
-
-    checked = text.select("id", "hash", "doc", F.size("words").alias("n_words"), F.filter(
-        F.transform(F.coalesce("found", F.expr("array()").cast(rows.schema["found"].dataType)), hits),
-        lambda hit: F.size(hit["places"]) > 0).alias("hit"))
-    return checked.select("id", "hash", "doc", "n_words", F.array_distinct(F.flatten("hit.places")).alias("hits"),
-                          F.array_sort(F.array_distinct("hit.item_id")).alias("items"))
+    candidates = F.coalesce("found", F.array().cast(rows.schema["found"].dataType))
+    # The words are an array's element, so that they are split once per document, whatever is asked of the result.
+    checked = F.transform(F.array(words(F.col("doc.text"))), lambda doc: F.struct(
+        F.size(doc).alias("n_words"), F.filter(F.transform(candidates, lambda item: _hit(doc, item)),
+                                               lambda hit: F.size(hit["places"]) > 0).alias("hit")))[0]
+    return rows.select("id", "hash", "doc", checked.alias("checked")).select(
+        "id", "hash", "doc", "checked.n_words", F.array_distinct(F.flatten("checked.hit.places")).alias("hits"),
+        F.array_sort(F.array_distinct("checked.hit.item_id")).alias("items"))
+
+
+def _hit(doc: Column, candidate: Column) -> Column:
+    """The item and the places of all its windows that the document's words have at this alignment."""
+    item, span, shift = candidate["item"], candidate["span"], candidate["shift"]
+    low = F.greatest(F.lit(0), -shift)
+    high = F.least(F.size(item), F.size(doc) - shift) - span
+    firsts = F.when(high >= low, F.filter(
+        F.sequence(low, F.greatest(low, high)),
+        lambda first: F.slice(doc, first + shift + 1, span) == F.slice(item, first + 1, span))).otherwise(
+        F.array().cast("array<int>"))
+    return F.struct(candidate["item_id"].alias("item_id"), F.flatten(F.transform(
+        firsts, lambda first: F.sequence(first + shift, first + shift + span - 1))).alias("places"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
