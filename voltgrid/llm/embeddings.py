@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from voltgrid.llm.common import connected_components, map_arrow, shuffle_partitions, stored
 from voltgrid.llm.links import join_labels
 
-BLOCKS, DIRECTIONS = 3, 64
-# Dot products above CAP / sqrt(dimensions) pass; about one in 10,000 does for a random vector.
+# Directions of one code: DIRECTIONS to the power BLOCKS. Several independent codes serve every vector alike; with these
+# values, vectors get about 28 filters, and 99% of pairs with a cosine of 0.955 share one.
+CODES, BLOCKS, DIRECTIONS = 8, 2, 256
+# Dot products above CAP / sqrt(dimensions) pass.
 CAP = 3.7
 # Vectors of a filter that are compared at a time.
 CROWD = 1024
@@ -37,9 +39,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _code(dimensions: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _code(dimensions: int, code: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation and each block's directions, the same in every task."""
-    random = np.random.default_rng(dimensions)
+    random = np.random.default_rng([dimensions, code])
     rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
     sizes = [len(part) for part in np.array_split(np.arange(dimensions), BLOCKS)]
     return rotation, [_unit(random.normal(size=(DIRECTIONS, size))) / np.sqrt(BLOCKS) if size else np.zeros((1, 0))
@@ -47,8 +49,12 @@ def _code(dimensions: int) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def list_filters(vectors: np.ndarray) -> list[np.ndarray]:
-    """The filters that each unit vector exceeds, in ascending order."""
-    rotation, directions = _code(vectors.shape[1])
+    """The filters of all codes that each unit vector exceeds, in ascending order."""
+    return [np.concatenate(own) for own in zip(*[_list_filters(vectors, code) for code in range(CODES)])]
+
+
+def _list_filters(vectors: np.ndarray, code: int) -> list[np.ndarray]:
+    rotation, directions = _code(vectors.shape[1], code)
     parts = np.split(vectors @ rotation, np.cumsum([d.shape[1] for d in directions])[:-1], axis=1)
     scores = [part @ d.T for part, d in zip(parts, directions)]
     row, number, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
@@ -60,6 +66,7 @@ def list_filters(vectors: np.ndarray) -> list[np.ndarray]:
         sums = total[:, None] + score[row]
         at, choice = np.nonzero(sums + best_left[row][:, None] >= cap)
         row, number, total = row[at], number[at] * DIRECTIONS + choice, sums[at, choice]
+    number += code * DIRECTIONS**BLOCKS
     return np.split(number, np.searchsorted(row, np.arange(1, len(vectors))))
 
 
@@ -75,7 +82,7 @@ def _filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for size in np.unique(lengths):
                 own = np.flatnonzero(lengths == size)
                 vectors = _unit(values[begins[own][:, None] + np.arange(size)])
-                filters = [number + int(size) * DIRECTIONS**BLOCKS for number in list_filters(vectors)]
+                filters = [number + int(size) * CODES * DIRECTIONS**BLOCKS for number in list_filters(vectors)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(own)), part.column(1).take(pa.array(own)),
                      pa.array([v.tobytes() for v in vectors], pa.binary()), pa.array(filters, pa.list_(pa.int64()))],
@@ -146,7 +153,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     (whether it is that one). A few links near the threshold may be missed, none
     is made up. Vectors that are null, empty, zero or hold null or non-finite
     components link with nothing. Equal vectors are compared once and counted
-    each. Other columns are ignored.
+    each. Vectors of under 40 coordinates can't exceed a cap reliably, so only equal
+    ones of them are sure to be linked. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -129,7 +129,9 @@ def learn_quality(statistics: DataFrame, labels: DataFrame, training_rows: int =
     """Fits the classifier to ``labels`` (``doc_id``, ``quality``), held-out ids and null labels excluded."""
     chosen = (labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("double").alias("label"))
               .where(~held_out() & F.col("label").isin(0.0, 1.0)).orderBy(F.xxhash64("doc_id"), "label").limit(training_rows))
-    return fit_rules(stored(statistics.join(chosen, "doc_id").select("statistics", "label"), "quality-examples"))
+    # At most training_rows small rows: one partition spares a task per partition in every round of the fit.
+    examples = statistics.join(chosen, "doc_id").select("statistics", "label").coalesce(1)
+    return fit_rules(stored(examples, "quality-examples"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
