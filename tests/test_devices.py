@@ -75,7 +75,9 @@ def test_stream_equals_batch_across_restart(spark, data_dir):
     want = sorted(tuple(r) for r in plans.device_snapshot(spark, root).collect())
     assert got == want
     accepted = spark.read.parquet(workspace.path("accepted"))
-    assert accepted.count() == accepted.select("seq").distinct().count()
+    columns = ["seq", "pile_id", "type", "ts"]
+    streamed = sorted(map(tuple, accepted.select(*columns).collect()))
+    assert streamed == sorted(map(tuple, plans.accepted_events(spark, root).select(*columns).collect()))
 
 
 def test_reasons(spark, small):

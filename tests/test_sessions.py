@@ -15,42 +15,36 @@ def _raw(spark, rows):
     return frame.withColumn("row_number", F.monotonically_increasing_id() + 1)
 
 
-def _mapping(spark, key="TEST ROAD|00000", station=1, ports=2):
+def _mapping(spark, key="HARBOUR QUAY|04999", station=1, ports=2):
     return spark.createDataFrame([(key, station, ports)], "source_key STRING, station_id BIGINT, port_count INT")
 
 
-def _row(start, duration, energy, address="Test Road", postcode="00000"):
+def _row(start, duration, energy, address="Harbour Quay", postcode="04999"):
     # A made-up feed row for the tests.
-    return (start, "TEST-A", duration, energy, address, None, "Testville", "NC", postcode)
-
-
-def test_two_sessions_give_three_hours(spark):
-    raw = _raw(spark, [_row("2023-01-01T00:30:00+00:00", "01:00:00", "4.0"),
-                       _row("2023-01-01T02:00:00+00:00", "00:30:00", "2.0")])
-    classified = ops.classify(raw, _mapping(spark), from_date="2019-01-01T00:00:00Z")
-    hourly = ops.hourly_load(ops.accepted_sessions(classified)).orderBy("hour_start").collect()
-    assert len(hourly) == 3
-    for row in hourly:
-        assert row.session_starts in (0, 1)
-        assert row.charging_pile_minutes == 30.0
-        assert row.energy_kwh == 2.0
-        assert row.average_occupied_count == 0.5
-        assert row.peak_occupied_count == 1
-        assert row.average_available_count == 1.5
-        assert row.station_load == 0.25
-    assert [r.session_starts for r in hourly] == [1, 0, 1]
+    return (start, "DOCK 7", duration, energy, address, None, "Seahaven", "ME", postcode)
+
+
+def test_overlapping_sessions_share_an_hour(spark):
+    raw = _raw(spark, [_row("2024-06-10T07:15:00+00:00", "01:30:00", "6.0"),
+                       _row("2024-06-10T08:30:00+00:00", "00:20:00", "1.2")])
+    classified = ops.classify(raw, _mapping(spark, ports=3), from_date="2024-01-01T00:00:00Z")
+    first, second = ops.hourly_load(ops.accepted_sessions(classified)).orderBy("hour_start").collect()
+    assert (first.session_starts, first.peak_occupied_count, second.session_starts, second.peak_occupied_count) == (1, 1, 1, 2)
+    assert (first.charging_pile_minutes, first.energy_kwh, first.average_available_count) == (45.0, 3.0, 2.25)
+    assert abs(second.charging_pile_minutes - 65) < 1e-9 and abs(second.energy_kwh - 4.2) < 1e-9
+    assert first.station_load == 0.25 and abs(second.station_load - 65 / 180) < 1e-3
 
 
 def test_parsers(spark):
     from voltgrid.functions.text import source_key
 
-    frame = spark.createDataFrame([("25:01:02", " 801  High House Road ", "27513", " 1e3 ")],
+    frame = spark.createDataFrame([("31:07:45", "  12   mill Lane ", "0456", " 25e-1 ")],
                                   "d STRING, a STRING, z STRING, e STRING")
     row = frame.select(ops.parse_duration_seconds(F.col("d")).alias("s"), ops.parse_energy(F.col("e")).alias("e"),
                        source_key(F.col("a"), F.col("z")).alias("k")).collect()[0]
-    assert row.s == 90062
-    assert row.e == 1000.0
-    assert row.k == "801 HIGH HOUSE ROAD|27513"
+    assert row.s == 112065
+    assert row.e == 2.5
+    assert row.k == "12 MILL LANE|0456"
 
 
 def test_first_status_wins(spark):
@@ -149,12 +143,12 @@ def test_mapping_document_and_history_reader(spark, tmp_path):
     from voltgrid.sources.tables import read_history, read_station_mapping
 
     good = {"schemaVersion": "1.0", "calendarTimezone": "America/New_York",
-            "stations": [{"sourceKey": "TEST ROAD|00000", "stationId": 1, "sourcePortCount": 2, "projectPileCount": 4}]}
+            "stations": [{"sourceKey": "HARBOUR QUAY|04999", "stationId": 1, "sourcePortCount": 2, "projectPileCount": 4}]}
     path = tmp_path / "mapping.json"
     path.write_text(json.dumps(good))
     rows = read_station_mapping(spark, str(path)).collect()
     assert [(r.source_key, r.station_id, r.port_count, r.project_pile_count) for r in rows] == [
-        ("TEST ROAD|00000", 1, 2, 4)]
+        ("HARBOUR QUAY|04999", 1, 2, 4)]
     bad = dict(good, stations=good["stations"] * 2)
     path.write_text(json.dumps(bad))
     import pytest
@@ -175,8 +169,8 @@ def test_csv_feed_reader(spark, tmp_path):
     # A made-up feed file with a byte-order mark and no optional columns.
     path = tmp_path / "feed.csv"
     path.write_bytes("﻿start_date;charging_time_hh_mm_ss;energy_kwh;address_1;zip_postal_code\n"
-                     "2023-01-01T00:30:00+00:00;01:00:00;4.0;Test Road;00000\n"
-                     "2023-01-01T02:00:00+00:00;00:30:00;2.0;Test Road;00000\n".encode("utf-8"))
+                     "2023-01-01T00:30:00+00:00;01:00:00;4.0;Harbour Quay;00000\n"
+                     "2023-01-01T02:00:00+00:00;00:30:00;2.0;Harbour Quay;00000\n".encode("utf-8"))
     rows = read_raw_sessions_csv(spark, str(path)).orderBy("row_number").collect()
     assert [r.row_number for r in rows] == [1, 2]
     assert rows[0].start_date == "2023-01-01T00:30:00+00:00" and rows[0].station_name is None

@@ -3,8 +3,9 @@
 Two queries read the log as a file stream with a declared schema:
 
 * the **gateway** query validates every message against the pile table
-  (a stream-static join), drops redelivered copies (same ``seq``) within a
-  watermark on arrival time, and writes accepted and quarantined rows;
+  (a stream-static join), drops redelivered copies (same ``seq``) of messages
+  that it has stored before, and writes accepted and quarantined rows. No
+  message is too late, however the log is cut into batches;
 * the **snapshot** query keeps the live state per pile as a streaming
   aggregate of maxima (``max`` / ``max_by`` over ``(ts, seq)``). Maxima do not
   depend on arrival order, so late rows land where they belong and repeats
@@ -26,9 +27,6 @@ from voltgrid.operators import devices as ops
 from voltgrid.plans.store import Workspace
 from voltgrid.sources.tables import SCHEMAS, read_table
 
-# Redelivered copies arrive within this much of the original.
-DEDUPE_WATERMARK = "30 minutes"
-
 
 def gateway_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The gateway log as a stream. ``source`` is a folder or glob of Parquet files."""
@@ -48,21 +46,37 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     frame.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def _new_messages(batch: DataFrame, batch_id: int, workspace: Workspace) -> DataFrame:
+    """The batch's rows whose ``seq`` no other batch has stored.
+
+    Only stored files that overlap the batch's range of ``seq`` are read.
+    """
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    for table in ("accepted", "quarantine"):
+        if workspace.exists(workspace.path(table)):
+            stored = batch.sparkSession.read.parquet(workspace.path(table)).where(
+                (F.col("batch") != batch_id) & F.col("seq").between(low, high)).select("seq")
+            batch = batch.join(stored, "seq", "left_anti")
+    return batch
+
+
 def start_gateway(spark: SparkSession, events: DataFrame, piles: DataFrame, workspace: Workspace,
                   available_now: bool = True, processing_time: str | None = None):
     """Validate and quarantine: accepted rows and rejected rows with their reason."""
-    checked = ops.rejection_reason(
-        events.withWatermark("received_at", DEDUPE_WATERMARK).dropDuplicatesWithinWatermark(["seq"]), piles)
+    checked = ops.rejection_reason(events, piles)
     accepted_path = workspace.path("accepted")
     quarantine_path = workspace.path("quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = batch.dropDuplicates(["seq"]).persist()
+        # Kept while both tables are written: the second must not see what the first has just stored.
+        new = _new_messages(rows, batch_id, workspace).persist()
         try:
-            _write_batch(batch.where("accepted").drop("reason", "accepted"), accepted_path, batch_id)
-            _write_batch(batch.where(~F.col("accepted")), quarantine_path, batch_id)
+            _write_batch(new.where("accepted").drop("reason", "accepted"), accepted_path, batch_id)
+            _write_batch(new.where(~F.col("accepted")), quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
+            rows.unpersist()
 
     writer = checked.writeStream.foreachBatch(sink).option("checkpointLocation", workspace.path("_ckpt_gateway"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
