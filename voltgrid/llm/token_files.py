@@ -42,8 +42,10 @@ def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """A zstandard dictionary from the id arrays of a fixed sample of short documents; empty if they are too few."""
     import zstandard
 
-    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = short.orderBy(F.xxhash64("doc_id", "text")).select("text").limit(SAMPLE_DOCUMENTS).collect()
+    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).withColumn("order", F.xxhash64("doc_id", "text"))
+    # Tasks first send the driver hashes alone, then only the texts of the sample.
+    last = short.select("order").orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
+    rows = short.where(F.col("order") <= last).select("text").limit(SAMPLE_DOCUMENTS).collect()
     encoder = WordEncoder(definition)
     samples = [ids for row in rows if (ids := encoder.encode(row.text))]
     try:
