@@ -31,14 +31,16 @@ def test_grid_search_with_dense_points(spark):
     # Made-up coordinates: a dense cluster, repeated points and a far outlier.
     rows = [(i, 31.9 + random.random() * 0.05, 118.7 + random.random() * 0.05) for i in range(1, 120)]
     rows += [(200 + i, 31.95, 118.75) for i in range(5)] + [(999, 40.0, 116.4)]
+    # Neighbours across the date line and around a pole.
+    rows += [(300, 10.0, 179.95), (301, 10.0, -179.95), (302, 10.0, 179.0), (303, 10.1, 180.0), (304, 10.1, -180.0)]
+    rows += [(400 + i, 89.9, 60.0 * i - 180.0) for i in range(6)] + [(410, -90.0, 0.0)]
     points = spark.createDataFrame(rows, "station_id BIGINT, lat DOUBLE, lon DOUBLE")
-    for capacity in (256, 8):
-        got = {}
-        for r in geo.k_nearest(points.withColumnRenamed("station_id", "origin_id"), points, 7, capacity).collect():
-            got.setdefault(r.origin_id, []).append((r.rank, r.station_id, r.distance_km))
-        for oid, olat, olon in rows:
-            ranked = sorted(((_haversine(olat, olon, lat, lon), sid) for sid, lat, lon in rows))[:7]
-            assert [(i + 1, sid, d) for i, (d, sid) in enumerate(ranked)] == sorted(got[oid])
+    got = {}
+    for r in geo.k_nearest(points.withColumnRenamed("station_id", "origin_id"), points, 7).collect():
+        got.setdefault(r.origin_id, []).append((r.rank, r.station_id, r.distance_km))
+    for oid, olat, olon in rows:
+        ranked = sorted(((_haversine(olat, olon, lat, lon), sid) for sid, lat, lon in rows))[:7]
+        assert [(i + 1, sid, d) for i, (d, sid) in enumerate(ranked)] == sorted(got[oid])
 
 
 def test_route_round_trip(spark):

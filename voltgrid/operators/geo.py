@@ -1,112 +1,60 @@
 """Nearest stations, recommendations and route decoding.
 
-Nearest-neighbour search never pairs every origin with every station.
-Stations are collapsed to distinct coordinates (an origin's k nearest among
-stations at one point are that point's k lowest ids), bucketed into grid
-cells, and each origin looks at the block of cells within ``r`` rings. An
-origin is settled once it has k candidates and the k-th rounded distance is
-strictly inside the block's guaranteed radius, or once the block covers every
-cell; unsettled origins retry with a wider ring (r = 0, 1, 3, 7, ...). The
-work per origin is bounded by the stations near it.
+Nearest-neighbour search never pairs every origin with every station. Points
+lie on the unit sphere, in cubic cells of edges that double from level to level,
+so neither the date line nor a pole is an edge of the map. An origin takes the
+finest level at which its own cell holds k candidates. Those are nearer than two
+edges, so the cells of the next level around the origin hold its k nearest. That
+is 27 cells for each origin, in a dense town and far from everything alike.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltgrid.functions.geo import EARTH_RADIUS_KM, haversine_km, rounded_km, valid_coordinates
+from voltgrid.functions.geo import haversine_km, rounded_km, valid_coordinates
 from voltgrid.operators.ranking import top_per_group
 
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 NEARBY_K = 20
 CANDIDATE_K = 50
 RECOMMEND_K = 5
 
+# The finest cells have an edge of 2^-15 earth radii (194 m). Much finer ones could miss ties of rounded distances.
+FINEST = 15
+# At the last level an edge is two radii long, and the cells around any origin cover the globe.
+LAST_LEVEL = FINEST + 1
+CELL = ["level", "x", "y", "z"]
 
-# Most distinct station points one grid cell may hold; denser areas get smaller cells.
-CELL_CAPACITY = 256
 
+def _in_cells(points: DataFrame, level: Column) -> DataFrame:
+    """Adds the ``level`` and the cell ``x, y, z`` of each ``lat, lon`` at that level."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    fine = points.select("*", level.alias("level"), *[F.floor(v * 2**FINEST).cast("int").alias(f"_{n}") for n, v in place.items()])
+    return fine.select(*points.columns, "level", *[F.expr(f"shiftright(_{n}, level)").alias(n) for n in place])
 
-def _cell_size(points: DataFrame, k: int, capacity: int = CELL_CAPACITY) -> float:
-    """Cell edge in degrees: about ``k`` points per cell on average, and no cell above ``capacity``.
 
-    Starting from the average density, the edge is halved while the fullest
-    cell holds more than ``capacity`` distinct points, so a dense cluster gets
-    small cells and an origin's candidate set stays bounded there. Each step is
-    one aggregate over the distinct points.
-    """
-    row = points.agg(F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
-                     F.min("lon").alias("c"), F.max("lon").alias("d")).collect()[0]
-    n = max(row["n"] or 1, 1)
-    area = max(((row["b"] or 0) - (row["a"] or 0)) * ((row["d"] or 0) - (row["c"] or 0)), 1e-6)
-    cell = min(max(math.sqrt(area * max(k, 1) / n), 0.001), 10.0)
-    while cell > 1e-5:
-        fullest = points.groupBy(F.floor(F.col("lat") / cell), F.floor(F.col("lon") / cell)).count().agg(
-            F.max("count")).collect()[0][0] or 0
-        if fullest <= capacity:
-            break
-        cell /= 2
-    return cell
-
-
-def k_nearest(origins: DataFrame, candidates: DataFrame, k: int, capacity: int = CELL_CAPACITY) -> DataFrame:
+def k_nearest(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each origin (``origin_id, lat, lon``) the ``k`` candidates (``station_id, lat, lon``)
     with the smallest rounded distance, ties by station id; columns ``origin_id, rank, station_id, distance_km``."""
-    spark = origins.sparkSession
-    per_point = top_per_group(candidates, ["lat", "lon"], [F.col("station_id").asc()], k, name="_r").drop("_r")
-    points = per_point.select("lat", "lon").distinct()
-    cell = _cell_size(points, k, capacity)
-    cells = per_point.select("station_id", "lat", "lon", F.floor(F.col("lat") / cell).cast("long").alias("ci"),
-                             F.floor(F.col("lon") / cell).cast("long").alias("cj"))
-    extent = cells.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).collect()[0]
-    if extent[0] is None:
-        return spark.createDataFrame([], "origin_id BIGINT, rank INT, station_id BIGINT, distance_km DOUBLE")
-    ci0, ci1, cj0, cj1 = extent
-    origin_points = origins.select("lat", "lon").distinct().select(
-        "lat", "lon", F.floor(F.col("lat") / cell).cast("long").alias("oci"),
-        F.floor(F.col("lon") / cell).cast("long").alias("ocj"))
-    pending = origin_points
-    settled: list[DataFrame] = []
-    r = 0
-    while True:
-        offsets = F.sequence(F.lit(-r), F.lit(r))
-        probe = pending.select("lat", "lon", "oci", "ocj", F.explode(offsets).alias("di")).select(
-            "*", F.explode(offsets).alias("dj")).select(
-            F.col("lat").alias("olat"), F.col("lon").alias("olon"), "oci", "ocj",
-            (F.col("oci") + F.col("di")).alias("ci"), (F.col("ocj") + F.col("dj")).alias("cj"))
-        pairs = probe.join(cells, ["ci", "cj"]).select(
-            "olat", "olon", "oci", "ocj", "station_id",
-            rounded_km(haversine_km(F.col("olat"), F.col("olon"), F.col("lat"), F.col("lon"))).alias("distance_km"))
-        best = top_per_group(pairs, ["olat", "olon"], [F.col("distance_km").asc(), F.col("station_id").asc()], k)
-        covers = (F.col("oci") - r <= ci0) & (F.col("oci") + r >= ci1) & (F.col("ocj") - r <= cj0) & (
-            F.col("ocj") + r >= cj1)
-        lat_lo, lat_hi = (F.col("oci") - r) * cell, (F.col("oci") + r + 1) * cell
-        lon_lo, lon_hi = (F.col("ocj") - r) * cell, (F.col("ocj") + r + 1) * cell
-        dlat_km = F.least(F.col("olat") - lat_lo, lat_hi - F.col("olat")) * KM_PER_DEGREE
-        dlon = F.radians(F.least(F.col("olon") - lon_lo, lon_hi - F.col("olon")))
-        dlon_km = F.when(dlon >= math.pi / 2, F.lit(1e9)).otherwise(
-            EARTH_RADIUS_KM * F.asin(F.cos(F.radians("olat")) * F.sin(dlon)))
-        radius = F.least(dlat_km, dlon_km)
-        summary = best.groupBy("olat", "olon", "oci", "ocj").agg(
-            F.count(F.lit(1)).alias("found"), F.max("distance_km").alias("kth"))
-        status = summary.withColumn("ok", covers | ((F.col("found") >= k) & (F.col("kth") + 0.01 < radius)))
-        status = status.checkpoint(eager=True)
-        done = status.where("ok").select("olat", "olon")
-        settled.append(best.join(done, ["olat", "olon"], "left_semi").select(
-            F.col("olat").alias("lat"), F.col("olon").alias("lon"), "rank", "station_id", "distance_km"))
-        # Origins with no candidate in their block have no status row yet and stay pending.
-        pending = pending.join(status.where("ok").select(F.col("olat").alias("lat"), F.col("olon").alias("lon")),
-                               ["lat", "lon"], "left_anti").checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
-            break
-        r = 2 * r + 1
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return origins.join(result, ["lat", "lon"]).select("origin_id", "rank", "station_id", "distance_km")
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL)))
+    # An origin's k nearest among stations at one point are the k lowest ids there.
+    stations = top_per_group(candidates, ["lat", "lon"], [F.col("station_id").asc()], k, name="_r").drop("_r")
+    stations = _in_cells(stations, every_level)
+    filled = stations.groupBy(*CELL).count().where(F.col("count") >= k).select(*CELL)
+    places = origins.select("lat", "lon").distinct()
+    finest = _in_cells(places, every_level).join(filled, CELL).groupBy("lat", "lon").agg(F.min("level").alias("own"))
+    around = _in_cells(places.join(finest, ["lat", "lon"], "left"),
+                       F.least(F.coalesce("own", F.lit(LAST_LEVEL)) + 1, F.lit(LAST_LEVEL)))
+    around = around.select(F.col("lat").alias("olat"), F.col("lon").alias("olon"), *CELL)
+    for axis in ("x", "y", "z"):
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    pairs = around.join(stations, CELL).select("olat", "olon", "station_id", rounded_km(
+        haversine_km(F.col("olat"), F.col("olon"), F.col("lat"), F.col("lon"))).alias("distance_km"))
+    best = top_per_group(pairs, ["olat", "olon"], [F.col("distance_km").asc(), F.col("station_id").asc()], k)
+    return origins.join(best.withColumnsRenamed({"olat": "lat", "olon": "lon"}), ["lat", "lon"]).select(
+        "origin_id", "rank", "station_id", "distance_km")
 
 
 def normal_points(availability: DataFrame) -> DataFrame:
