@@ -3,7 +3,12 @@
 import datetime as dt
 import json
 
+import pytest
+
 from voltgrid.operators import predictions as ops
+from voltgrid.plans import geo as geo_plans
+from voltgrid.plans import predictions as plans
+from voltgrid.plans.store import Workspace
 
 
 def _doc(**item_changes):
@@ -53,15 +58,80 @@ def test_levels(spark):
     assert [r[0] for r in frame.select(load_level(F.col("x"))).collect()] == ["LOW", "MEDIUM", "MEDIUM", "HIGH"]
 
 
-def test_import_is_idempotent(spark, small):
-    from voltgrid.plans import predictions as plans
-    from voltgrid.plans.store import Workspace
-
-    ws = Workspace.fresh(spark, "test_prediction_import")
-    first = plans.run_prediction_import(spark, small, ws).collect()
-    n = spark.read.parquet(ws.path("prediction")).count() if ws.exists(ws.path("prediction")) else 0
-    second = plans.run_prediction_import(spark, small, ws).collect()
-    m = spark.read.parquet(ws.path("prediction")).count() if ws.exists(ws.path("prediction")) else 0
-    assert n == m
-    assert all(r.outcome != "imported" for r in second)
-    assert sum(r.rows_imported for r in first) == n
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    """Made-up stations, piles and uploads: two batches that import, one sent twice, one for an unknown station."""
+    folder = str(tmp_path_factory.mktemp("uploads"))
+
+    def item(station, horizon, load, free, level):
+        return json.loads(_doc(stationId=station, horizon=horizon, predictedLoad=load, predictedAvailableCount=free,
+                               peakLevel=level))["predictions"][0]
+
+    first = [item(1, "1h", 0.2, 2, "LOW"), item(2, "1h", 0.75, 1, "HIGH"), item(1, "6h", 0.5, 1, "LOW")]
+    batches = [("a", first), ("a", first), ("b", [item(2, "1h", 0.5, 1, "MEDIUM")]), ("c", [item(99, "1h", 0.5, 1, "MEDIUM")])]
+    tables = {
+        "prediction_doc": [(name, dt.datetime(2027, 2, 9, 20, i), json.dumps(
+            {"schemaVersion": "1.0", "batchId": name, "predictions": items})) for i, (name, items) in enumerate(batches)],
+        "charge_station": [(1, "North", 31.9, 118.7, "NORMAL"), (2, "South", 31.8, 118.7, "NORMAL")],
+        "charge_pile": [(i, 1 if i < 4 else 2, "AVAILABLE") for i in range(1, 6)]}
+    schemas = {"prediction_doc": "batch_id STRING, received_at TIMESTAMP, document STRING",
+               "charge_station": "id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE, status STRING",
+               "charge_pile": "id BIGINT, station_id BIGINT, status STRING"}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _imported(workspace):
+    rows = workspace.read_all_committed("prediction", plans.IMPORTS).collect()
+    return sorted((r.prediction_id, r.batch_id, r.station_id, r.horizon, r.predicted_load) for r in rows)
+
+
+def test_import_is_idempotent_and_survives_a_stop(spark, root, monkeypatch):
+    clean, stopped = Workspace.fresh(spark, "import_clean"), Workspace.fresh(spark, "import_stopped")
+    outcomes = {(r.batch_id, r.received_at.minute): (r.outcome, r.rows_imported)
+                for r in plans.run_prediction_import(spark, root, clean).collect()}
+    assert outcomes == {("a", 0): ("imported", 3), ("a", 1): ("already_imported", 0), ("b", 2): ("imported", 1),
+                        ("c", 3): ("rejected", 0)}
+    want = _imported(clean)
+    assert want == [(1, "a", 1, "1h", 0.2), (2, "a", 2, "1h", 0.75), (3, "a", 1, "6h", 0.5), (4, "b", 2, "1h", 0.5)]
+    assert all(r.outcome != "imported" for r in plans.run_prediction_import(spark, root, clean).collect())
+    assert _imported(clean) == want
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Workspace, "commit", stop)
+        with pytest.raises(RuntimeError):
+            plans.run_prediction_import(spark, root, stopped)
+    plans.run_prediction_import(spark, root, stopped)
+    assert _imported(stopped) == want
+
+
+def test_readers_of_imported_predictions(spark, root):
+    def rows(job, *columns):
+        return sorted(tuple(r[c] for c in columns) for r in job(spark, root).collect())
+
+    assert rows(plans.latest_predictions, "station_id", "horizon", "prediction_id") == [(1, "1h", 1), (1, "6h", 3), (2, "1h", 4)]
+    assert rows(plans.list_predictions, "station_name", "horizon", "rank", "prediction_id") == [
+        ("North", "1h", 1, 1), ("North", "6h", 1, 3), ("South", "1h", 1, 2), ("South", "1h", 2, 4)]
+    assert rows(plans.load_warnings, "horizon", "rank", "prediction_id") == [("1h", 1, 2)]
+    assert rows(plans.rank_free_capacity, "horizon", "rank", "prediction_id") == [
+        ("1h", 1, 1), ("1h", 2, 4), ("1h", 3, 2), ("6h", 1, 3)]
+    assert rows(plans.prediction_level_audit, "prediction_id", "expected_level") == [(3, "MEDIUM")]
+    both = [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2)]
+    assert rows(geo_plans.recommend_stations, "origin_id", "rank", "station_id") == both
+    assert rows(geo_plans.station_feed, "origin_id", "rank", "station_id", "recommended") == [
+        (1, 1, 1, True), (1, 2, 2, True), (2, 1, 2, True), (2, 2, 1, True)]
+
+
+def test_accuracy_counts_an_instant_once(spark):
+    documents = [_doc(horizon="1h", predictedLoad=0.2), _doc(horizon="1h", predictedLoad=0.9, predictionTime="2027-02-09T22:00:00Z")]
+    docs = spark.createDataFrame([("b1", dt.datetime(2027, 2, 9, 20, i), d) for i, d in enumerate(documents)],
+                                 "batch_id STRING, received_at TIMESTAMP, document STRING")
+    hourly = spark.createDataFrame([(8, dt.datetime(2027, 2, 9, 22), 0.5)],
+                                   "station_id BIGINT, hour_start TIMESTAMP, station_load DOUBLE")
+    uploads = ops.parse_uploads(docs)
+    found = ops.accuracy(ops.upload_items(uploads), uploads, hourly).where("station_id = 8").collect()
+    assert [(r.pairs, round(r.mae, 6), r.level_hits) for r in found] == [(1, 0.3, 0)]

@@ -81,13 +81,17 @@ def status_changes(events: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
 
 
 def user_upsert(events: DataFrame, users: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Apply logins and renames: register unknown phones, set last login, accept valid renames."""
+    """Apply logins and renames: register unknown phones, set last login, accept valid renames.
+
+    Returns the whole users table with ``user_id`` for ``id`` and a flag ``registered`` for new users.
+    """
     logins = events.where(F.col("action") == "LOGIN").withColumn("phone_clean", strip_space(F.col("phone"))).where(
         F.col("phone_clean").rlike(PHONE_PATTERN))
     last_login = logins.groupBy("phone_clean").agg(
         F.max_by(F.struct("ts", "seq"), F.struct("ts", "seq")).alias("last"),
         F.min_by(F.struct("ts", "seq"), F.struct("ts", "seq")).alias("first"))
-    existing = users.select(F.col("id").alias("user_id"), "phone", "nickname", "status", "last_login_at")
+    existing = users.withColumnRenamed("id", "user_id")
+    others = [c for c in existing.columns if c not in ("user_id", "phone", "nickname", "status", "last_login_at")]
     known = existing.join(last_login.withColumnRenamed("phone_clean", "phone"), "phone", "left")
     renames = events.where(F.col("action") == "RENAME").withColumn("nick", strip_space(F.col("nickname"))).where(
         F.char_length("nick").between(NICKNAME_MIN, NICKNAME_MAX))
@@ -99,7 +103,7 @@ def user_upsert(events: DataFrame, users: DataFrame, zone: str = BUSINESS_ZONE)
         F.coalesce(F.col("new_nickname"), F.col("nickname")).alias("nickname"), "status",
         F.when((F.col("status") != "FROZEN") & F.col("last").isNotNull(),
                wall_clock(F.col("last.ts"), zone)).otherwise(F.col("last_login_at")).alias("last_login_at"),
-        F.lit(False).alias("registered"))
+        F.lit(False).alias("registered"), *others)
     newcomers = last_login.join(existing.select(F.col("phone").alias("phone_clean")), "phone_clean", "left_anti")
     # New ids sit above every existing id and are a function of the phone
     # (11 digits starting with 1), so they are unique, never reuse an id and
@@ -111,8 +115,10 @@ def user_upsert(events: DataFrame, users: DataFrame, zone: str = BUSINESS_ZONE)
         F.concat(F.lit(NEW_USER_PREFIX), F.substring("phone_clean", 8, 4)).alias("nickname"),
         F.lit("NORMAL").alias("status"),
         wall_clock(F.col("last.ts"), zone).alias("last_login_at"),
-        F.lit(True).alias("registered"))
-    return updated.unionByName(registered)
+        F.lit(True).alias("registered"), F.lit(0).cast("bigint").alias("balance_fen"), F.lit(False).alias("is_member"),
+        F.lit(0).alias("membership_remaining_days"), F.lit(10000).alias("membership_discount_bps"),
+        wall_clock(F.col("first.ts"), zone).alias("created_at"), wall_clock(F.col("last.ts"), zone).alias("updated_at"))
+    return updated.unionByName(registered, allowMissingColumns=True)
 
 
 def station_demand_rank(stations: DataFrame, favorites: DataFrame, orders: DataFrame, since: str) -> DataFrame:

@@ -38,7 +38,7 @@ def interrupt_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
     timeline = spans.select("pile_id", F.col("created_at").alias("at"), F.lit(1).alias("kind"), "order_id",
                             F.lit(None).cast("string").alias("cause")).unionByName(
         events.select("pile_id", "at", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("order_id"), "cause"))
-    later = Window.partitionBy("pile_id").orderBy(F.col("at").desc(), F.col("kind").desc()).rowsBetween(
+    later = Window.partitionBy("pile_id").orderBy(F.col("at").desc(), F.col("kind").asc()).rowsBetween(
         Window.unboundedPreceding, 0)
     nxt = timeline.withColumn("next", F.min(F.when(F.col("kind") == 0, F.struct("at", "cause"))).over(later))
     firsts = nxt.where(F.col("kind") == 1).select("order_id", F.col("next.at").alias("interrupted_at"),

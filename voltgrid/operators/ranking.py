@@ -28,11 +28,13 @@ def position_within(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
     counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()
     earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # Null keys and buckets are groups like others, so the join must match them too.
+    matched = {key: f"_of_{key}" for key in [*keys, "_bucket"]}
+    offsets = counts.select(*[F.col(key).alias(other) for key, other in matched.items()], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (tagged.join(offsets, [*keys, "_bucket"])
+    return (tagged.join(offsets, [F.col(key).eqNullSafe(F.col(other)) for key, other in matched.items()])
             .withColumn(name, (F.row_number().over(inner) + F.col("_offset")).cast("int"))
-            .drop("_bucket", "_offset"))
+            .drop("_bucket", "_offset", *matched.values()))
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,

@@ -41,7 +41,9 @@ def revenue_trend(orders: DataFrame, as_of: Column, days: int = 30) -> DataFrame
     today = F.to_date(as_of)
     spine = orders.sparkSession.range(1).select(
         F.explode(F.sequence(F.date_sub(today, days - 1), today)).alias("day"))
-    daily = completed(orders).groupBy(F.to_date("paid_at").alias("day")).agg(
+    recent = (F.col("paid_at") >= F.date_sub(today, days - 1).cast("timestamp_ntz")) & (
+        F.col("paid_at") < F.date_add(today, 1).cast("timestamp_ntz"))
+    daily = completed(orders).where(recent).groupBy(F.to_date("paid_at").alias("day")).agg(
         F.sum("amount_fen").alias("revenue_fen"), F.sum("energy_kwh").alias("energy_kwh"),
         F.count(F.lit(1)).alias("orders"))
     return spine.join(daily, "day", "left").select(

@@ -104,7 +104,11 @@ def search_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.table_defaults(_t(spark, root, "app_user"))
+    """Users and orders of any export in the current schema, written as tables; returns the users' fields."""
+    workspace = Workspace.fresh(spark, "table_defaults")
+    _orders(spark, root).write.parquet(workspace.path("charging_order"))
+    catalog.table_defaults(_t(spark, root, "app_user")).write.parquet(workspace.path("app_user"))
+    return spark.read.parquet(workspace.path("app_user"))
 
 
 def table_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +177,7 @@ def order_replay(spark: SparkSession, root: str) -> DataFrame:
             "append").parquet(workspace.path("rejected_events"))
     finally:
         replayed.unpersist()
-    return spark.read.parquet(workspace.path("orders")).select(
+    return workspace.read_committed("orders", "orders").select(
         "order_id", "user_id", "pile_id", "status", "start_at", "end_at", "seconds", "energy_kwh", "amount_fen",
         "rejected_events")
 
@@ -181,20 +185,17 @@ def order_replay(spark: SparkSession, root: str) -> DataFrame:
 def merge_orders(spark: SparkSession, workspace: Workspace, bills: DataFrame) -> None:
     """Merge replayed orders into the workspace's orders table by ``order_id``.
 
-    Rows of new orders are added and existing ones replaced; the merged table
-    is written to a new version folder and then named current, so a failure
-    leaves the previous version intact.
+    Rows of new orders are added and existing ones replaced. The merged table is
+    a new version that a commit marker makes current, so a failure at any point
+    leaves the previous version in place. Read it with ``read_committed``.
     """
-    current = workspace.path("orders")
-    if workspace.exists(current):
-        old = spark.read.parquet(current)
+    merged = bills
+    if workspace.committed_attempt("orders") is not None:
+        old = workspace.read_committed("orders", "orders")
         merged = old.join(bills.select("order_id"), "order_id", "left_anti").unionByName(bills)
-        staged = workspace.path(f"orders_v{workspace.new_attempt()}")
-        merged.write.parquet(staged)
-        merged = spark.read.parquet(staged)
-        merged.write.mode("overwrite").parquet(current)
-    else:
-        bills.write.parquet(current)
+    attempt = workspace.new_attempt()
+    merged.write.parquet(workspace.attempt_path("orders", attempt))
+    workspace.commit("orders", attempt)
 
 
 def wallet_ledger_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -271,8 +272,9 @@ def user_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Logins and renames merged into the users table by phone."""
     merged = accounts.user_upsert(_t(spark, root, "account_event"), _t(spark, root, "app_user"))
     workspace = Workspace.fresh(spark, "user_upsert")
-    merged.write.parquet(workspace.path("app_user"))
-    return spark.read.parquet(workspace.path("app_user"))
+    merged.withColumnRenamed("user_id", "id").write.parquet(workspace.path("app_user"))
+    return spark.read.parquet(workspace.path("app_user")).select(
+        F.col("id").alias("user_id"), "phone", "nickname", "status", "last_login_at", "registered")
 
 
 def station_demand_rank(spark: SparkSession, root: str) -> DataFrame:

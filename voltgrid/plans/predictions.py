@@ -11,6 +11,8 @@ from voltgrid.sources.tables import read_table
 
 # Instant before which predictions count as past in the warning and free-capacity lists.
 PREDICTION_AS_OF = "2025-04-15T00:00:00Z"
+# Commit key of the imports in a workspace.
+IMPORTS = "prediction-import"
 
 
 def _parsed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -34,33 +36,35 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
 def run_prediction_import(spark: SparkSession, root: str, workspace: Workspace) -> DataFrame:
     """Import every upload into ``workspace`` idempotently; returns the outcome per upload.
 
-    Predictions are appended first, then the batch rows (the commit). Batch ids
-    already committed in the workspace are ``already_imported`` and new ids
-    continue after the largest stored one, so re-running adds no rows.
+    Predictions and batch rows are written under an attempt of their own, and the
+    commit marker follows last. Readers see committed attempts only, so a run
+    that stops midway leaves nothing behind. Batch ids already committed are
+    ``already_imported`` and new prediction ids continue after the largest
+    stored one, so re-running adds no rows.
     """
     uploads, items = _parsed(spark, root)
     uploads = uploads.persist()
     stations = read_table(spark, root, "charge_station")
     piles = read_table(spark, root, "charge_pile")
     outcomes = ops.import_outcomes(uploads, items, stations, piles)
-    batches_path = workspace.path("prediction_batch")
-    preds_path = workspace.path("prediction")
     first_id = 1
-    if workspace.exists(batches_path):
-        done = spark.read.parquet(batches_path).select("batch_id").distinct()
+    batches = workspace.read_all_committed("prediction_batch", IMPORTS)
+    if batches is not None:
+        done = batches.select("batch_id").distinct()
         outcomes = outcomes.join(done.withColumn("_done", F.lit(True)), "batch_id", "left").withColumn(
             "outcome", F.when(F.col("_done") & (F.col("outcome") == "imported"), "already_imported").otherwise(
                 F.col("outcome"))).withColumn(
             "rows_imported", F.when(F.col("outcome") == "imported", F.col("rows_imported")).otherwise(0)).drop("_done")
-        if workspace.exists(preds_path):
-            first_id = (spark.read.parquet(preds_path).agg(F.max("prediction_id")).collect()[0][0] or 0) + 1
+        stored = workspace.read_all_committed("prediction", IMPORTS)
+        first_id = (stored.agg(F.max("prediction_id")).collect()[0][0] or 0) + 1
     outcomes = outcomes.persist()
     try:
-        fresh = ops.number_predictions(outcomes, items, first_id)
-        fresh.write.mode("append").parquet(preds_path)
+        attempt = workspace.new_attempt()
+        ops.number_predictions(outcomes, items, first_id).write.parquet(workspace.attempt_path("prediction", attempt))
         outcomes.where(F.col("outcome") == "imported").select(
-            "batch_id", F.lit("IMPORTED").alias("status"), "received_at", "rows_imported").write.mode(
-            "append").parquet(batches_path)
+            "batch_id", F.lit("IMPORTED").alias("status"), "received_at", "rows_imported").write.parquet(
+            workspace.attempt_path("prediction_batch", attempt))
+        workspace.commit(IMPORTS, attempt)
         return outcomes.select("batch_id", "received_at", "outcome", "rows_imported")
     finally:
         uploads.unpersist()

@@ -56,12 +56,19 @@ class Workspace:
         return self.spark.read.parquet(path)
 
     def committed_attempt(self, key: str) -> str | None:
+        """The attempt that was committed last under ``key``, if any."""
         commits = self.commits()
         if commits is None:
             return None
-        rows = commits.where(F.col("key") == key).select("attempt").limit(1).collect()
+        rows = commits.where(F.col("key") == key).orderBy(F.col("committed_at").desc()).select("attempt").limit(1).collect()
         return rows[0]["attempt"] if rows else None
 
+    def read_all_committed(self, table: str, key: str) -> DataFrame | None:
+        """The rows that all committed attempts under ``key`` added to ``table``; None before the first."""
+        commits = self.commits()
+        attempts = [] if commits is None else commits.where(F.col("key") == key).select("attempt").collect()
+        return self.spark.read.parquet(*[self.attempt_path(table, row.attempt) for row in attempts]) if attempts else None
+
     def commit(self, key: str, attempt: str, extra: dict | None = None) -> None:
         """Append the marker row last, after every data table is written."""
         payload = {"key": key, "attempt": attempt}

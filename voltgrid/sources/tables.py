@@ -138,7 +138,7 @@ def with_file_row_number(frame: DataFrame, metadata: bool = True) -> DataFrame:
         "_file",
         (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    numbered = indexed.join(F.broadcast(offsets), "_file").select(
+    numbered = indexed.join(offsets, "_file").select(
         *frame.columns,
         (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1).cast("bigint").alias("row_number"),
     )
