@@ -125,10 +125,15 @@ def measured(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("bigint"), statistics_of("text").alias("statistics")), "text-statistics")
 
 
-def learn_quality(statistics: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> RuleModel:
-    """Fits the classifier to ``labels`` (``doc_id``, ``quality``), held-out ids and null labels excluded."""
-    chosen = (labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("double").alias("label"))
-              .where(~held_out() & F.col("label").isin(0.0, 1.0)).orderBy(F.xxhash64("doc_id"), "label").limit(training_rows))
+def training_labels(labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id`` and ``label`` to learn from: at most ``training_rows``, without held-out ids and null labels."""
+    usable = (labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("double").alias("label"))
+              .where(~held_out() & F.col("label").isin(0.0, 1.0)))
+    return stored(usable.orderBy(F.xxhash64("doc_id"), "label").limit(training_rows), "quality-labels")
+
+
+def learn_quality(statistics: DataFrame, chosen: DataFrame) -> RuleModel:
+    """Fits the classifier to the ``training_labels`` and the statistics of their documents."""
     # At most training_rows small rows: one partition spares a task per partition in every round of the fit.
     examples = statistics.join(chosen, "doc_id").select("statistics", "label").coalesce(1)
     return fit_rules(stored(examples, "quality-examples"))
@@ -142,13 +147,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     columns are ignored, and an empty table gives no rows.
     """
     statistics = measured(docs)
-    model = learn_quality(statistics, labels)
+    model = learn_quality(statistics, training_labels(labels))
     return statistics.select("doc_id", held_out().alias("held_out"), model.score("statistics").alias("score")).withColumn(
         "predicted", (F.col("score") >= REJECT_BELOW).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
-    model = learn_quality(measured(docs), labels)
+    chosen = training_labels(labels)
+    examples = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, "doc_id", "left_semi")
+    model = learn_quality(measured(examples), chosen)
     rows = docs.select(F.struct("*").alias("doc"), statistics_of("text").alias("statistics"))
     return rows.where(model.score("statistics") >= REJECT_BELOW).select("doc.*")
