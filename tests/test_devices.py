@@ -6,9 +6,11 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same, rows_of
 from voltgrid.operators import devices as ops
 from voltgrid.plans import devices as plans
 from voltgrid.plans.store import Workspace
+from voltgrid.sources.tables import read_table
 from voltgrid.streaming import devices as stream
 
 
@@ -80,6 +82,38 @@ def test_stream_equals_batch_across_restart(spark, data_dir):
     assert streamed == sorted(map(tuple, plans.accepted_events(spark, root).select(*columns).collect()))
 
 
+def test_telemetry_windows_in_several_batches(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    feed = os.path.join(tempfile.mkdtemp(prefix="voltgrid-telemetry-"), "feed")
+    log = spark.read.parquet(os.path.join(root, "device_event.parquet"))
+    log.union(log.where("seq % 5 = 0")).repartition(5).write.parquet(feed)
+    workspace = Workspace.fresh(spark, "test_telemetry")
+    stream.start_gateway(spark, stream.gateway_stream(spark, feed, 1), read_table(spark, root, "charge_pile"), workspace,
+                         summaries={"telemetry": ops.telemetry_parts}).awaitTermination()
+    parts = spark.read.parquet(workspace.path("telemetry"))
+    assert parts.select("batch").distinct().count() > 1
+    assert_same(rows_of(ops.merge_telemetry(parts)),
+                rows_of(ops.merge_telemetry(ops.telemetry_parts(plans.accepted_events(spark, root)))))
+
+
+def test_status_hours(spark):
+    from voltgrid.operators.interruptions import station_status_hours
+
+    # Made-up piles and status changes.
+    piles = spark.createDataFrame([(1, 7, "AVAILABLE"), (2, 7, "FAULT"), (3, 8, "OFFLINE")], "id BIGINT, station_id BIGINT, status STRING")
+    changes = spark.createDataFrame([
+        (1, "2026-05-04 10:15:00", 5, "CHARGING"), (1, "2026-05-04 11:30:00", 6, "RESERVED"),
+        (1, "2026-05-04 11:30:00", 7, "AVAILABLE"), (2, "2026-05-04 12:59:30", 9, "AVAILABLE")],
+        "pile_id BIGINT, ts STRING, seq BIGINT, after_status STRING").withColumn("ts", F.to_timestamp("ts"))
+    got = {(r.station_id, r.hour_start.hour): r for r in station_status_hours(changes, piles).collect()}
+    assert set(got) == {(s, h) for s in (7, 8) for h in (10, 11, 12)}
+    assert (got[7, 10].available_minutes, got[7, 10].charging_minutes, got[7, 10].fault_minutes) == (15, 45, 60)
+    assert (got[7, 11].available_minutes, got[7, 11].charging_minutes, got[7, 11].reserved_minutes) == (30, 30, 0)
+    assert (got[7, 12].available_minutes, got[7, 12].fault_minutes, got[7, 11].station_load) == (60.5, 59.5, 0.25)
+    assert got[8, 12].offline_minutes == 60 and got[8, 12].total_pile_count == 1
+    assert station_status_hours(changes.limit(0), piles).count() == 0
+
+
 def test_reasons(spark, small):
     parsed = plans.device_event_parse(spark, small)
     assert parsed.count() == parsed.select("seq").distinct().count()

@@ -1,5 +1,6 @@
 """Nearest-station search against a brute-force scan of every pair (test only)."""
 
+import json
 import math
 
 from voltgrid.operators import geo
@@ -43,19 +44,24 @@ def test_grid_search_with_dense_points(spark):
         assert [(i + 1, sid, d) for i, (d, sid) in enumerate(ranked)] == sorted(got[oid])
 
 
-def test_route_round_trip(spark):
-    from pyspark.sql import functions as F
-
-    pts = [(31.9, 118.7), (31.905, 118.71), (31.91, 118.715)]
-    frame = spark.createDataFrame([("r1", pts)], "route_id STRING, points ARRAY<STRUCT<lat: DOUBLE, lng: DOUBLE>>")
-    encoded = frame.select("route_id", F.to_json(F.struct(F.lit(0).alias("status"),
-                                                          geo.encode_route(F.col("points")).alias("polyline"))
-                                                 ).alias("response"))
-    decoded = sorted(geo.decode_routes(encoded).collect(), key=lambda r: r.point_index)
-    assert [(round(r.latitude, 6), round(r.longitude, 6)) for r in decoded] == pts
-    bad = spark.createDataFrame([("x", '{"status": 1, "polyline": []}'), ("y", '{"status": 0, "polyline": [1.0]}')],
-                                "route_id STRING, response STRING")
-    assert {r.reason for r in geo.decode_routes(bad).collect()} == {"status", "length"}
+def test_decode_routes(spark):
+    # Made-up answers of a route service, good and broken.
+    def answer(*lines, status=0):
+        return json.dumps({"status": status, "result": {"routes": [{"distance": 5, "duration": 1, "polyline": line} for line in lines]}})
+
+    rows = [(1, answer([48.1, 11.5, 250, -500, -50, 100])), (2, answer([10.0, 20.0], [10.5, 20.5, 1, 1])), (3, None),
+            (4, answer(status=9)), (5, answer()), (6, answer([1.0, 2.0, 3])), (7, answer([1.0, "2", 3, 4])),
+            (8, answer([89.5, 2.0, 900000, 4, -900000, 4])), (9, answer([1.0, 2.0])[:40]), (10, answer([0.0, 0.0] + [1] * 8192)),
+            (11, answer([1.0, None])), (2, answer([10.0, 20.0]))]
+    got = geo.decode_routes(spark.createDataFrame(rows, "route_id BIGINT, response STRING")).collect()
+    points = sorted((r.route_id, r.alternative, r.point_index, round(r.latitude, 6), round(r.longitude, 6))
+                    for r in got if r.reason is None)
+    assert points == [(1, 0, 0, 48.1, 11.5), (1, 0, 1, 48.10025, 11.4995), (1, 0, 2, 48.1002, 11.4996), (2, 0, 0, 10.0, 20.0),
+                      (2, 0, 0, 10.0, 20.0), (2, 1, 0, 10.5, 20.5), (2, 1, 1, 10.500001, 20.500001)]
+    assert sorted((r.route_id, r.reason) for r in got if r.reason) == [
+        (3, "no_answer"), (4, "status"), (5, "no_route"), (6, "length"), (7, "number"), (8, "coordinates"), (9, "json"),
+        (10, "too_many"), (11, "number")]
+    assert all(r.latitude is None and r.point_index is None for r in got if r.reason)
 
 
 def test_nearby_for_user_positions(spark, medium):

@@ -10,7 +10,7 @@ from voltgrid.sources.tables import read_table
 
 def test_new_users_have_every_column(spark, small):
     users = read_table(spark, small, "app_user")
-    merged = accounts.user_upsert(read_table(spark, small, "account_event"), users)
+    merged = accounts.user_upsert(read_table(spark, small, "account_event"), users, read_table(spark, small, "charging_order"))
     assert {c for c in users.columns if c != "id"} < set(merged.columns)
     new = merged.where("registered").collect()
     assert new

@@ -15,6 +15,7 @@ from voltgrid.functions.numeric import attach_row
 from voltgrid.functions.clock import BUSINESS_ZONE, wall_clock
 from voltgrid.functions.text import strip_space
 from voltgrid.operators.ranking import position_within
+from voltgrid.sources.tables import active_status
 
 PHONE_PATTERN = r"^1[0-9]{10}$"
 # Default nickname of a self-registered user: this prefix plus the phone's last four digits.
@@ -80,29 +81,40 @@ def status_changes(events: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     return audit, updated
 
 
-def user_upsert(events: DataFrame, users: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Apply logins and renames: register unknown phones, set last login, accept valid renames.
+def user_upsert(events: DataFrame, users: DataFrame, orders: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Apply logins, renames and freezes in order: register unknown phones, set last login, accept valid renames.
 
+    A frozen user can't be renamed, and can log in only while an order is open.
     Returns the whole users table with ``user_id`` for ``id`` and a flag ``registered`` for new users.
     """
     logins = events.where(F.col("action") == "LOGIN").withColumn("phone_clean", strip_space(F.col("phone"))).where(
         F.col("phone_clean").rlike(PHONE_PATTERN))
     last_login = logins.groupBy("phone_clean").agg(
-        F.max_by(F.struct("ts", "seq"), F.struct("ts", "seq")).alias("last"),
-        F.min_by(F.struct("ts", "seq"), F.struct("ts", "seq")).alias("first"))
+        F.max(F.struct("ts", "seq")).alias("last"), F.min(F.struct("ts", "seq")).alias("first"))
     existing = users.withColumnRenamed("id", "user_id")
+    open_orders = orders.where(active_status(F.col("status"))).select("user_id").distinct()
+    stored = existing.select("user_id", F.col("status").alias("stored")).join(
+        open_orders.withColumn("has_order", F.lit(True)), "user_id", "left")
+    by_user = events.where(F.col("action").isin("RENAME", "FREEZE", "UNFREEZE")).select(
+        "user_id", "ts", "seq", "action", strip_space(F.col("nickname")).alias("nick")).unionByName(
+        logins.drop("user_id").join(existing.select("user_id", F.col("phone").alias("phone_clean")), "phone_clean").select(
+            "user_id", "ts", "seq", "action", F.lit(None).cast("string").alias("nick")))
+    so_far = Window.partitionBy("user_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.when(F.col("action") == "FREEZE", "FROZEN").when(F.col("action") == "UNFREEZE", "NORMAL")
+    at = F.struct("ts", "seq")
+    then = by_user.withColumn("change", change).withColumn("now", F.last("change", ignorenulls=True).over(so_far)).join(
+        stored, "user_id").withColumn("now", F.coalesce("now", "stored"))
+    renamed = (F.col("action") == "RENAME") & (F.col("now") == "NORMAL") & F.char_length("nick").between(
+        NICKNAME_MIN, NICKNAME_MAX)
+    logged_in = (F.col("action") == "LOGIN") & (~F.col("now").eqNullSafe("FROZEN") | F.col("has_order").isNotNull())
+    outcome = then.groupBy("user_id").agg(
+        F.max_by("nick", F.when(renamed, at)).alias("new_nickname"), F.max(F.when(logged_in, F.col("ts"))).alias("login"),
+        F.max_by("change", F.when(F.col("change").isNotNull(), at)).alias("new_status"))
     others = [c for c in existing.columns if c not in ("user_id", "phone", "nickname", "status", "last_login_at")]
-    known = existing.join(last_login.withColumnRenamed("phone_clean", "phone"), "phone", "left")
-    renames = events.where(F.col("action") == "RENAME").withColumn("nick", strip_space(F.col("nickname"))).where(
-        F.char_length("nick").between(NICKNAME_MIN, NICKNAME_MAX))
-    valid_renames = renames.join(users.where(F.col("status") == "NORMAL").select(F.col("id").alias("user_id")),
-                                 "user_id", "left_semi").groupBy("user_id").agg(
-        F.max_by("nick", F.struct("ts", "seq")).alias("new_nickname"))
-    updated = known.join(valid_renames, "user_id", "left").select(
-        "user_id", "phone",
-        F.coalesce(F.col("new_nickname"), F.col("nickname")).alias("nickname"), "status",
-        F.when((F.col("status") != "FROZEN") & F.col("last").isNotNull(),
-               wall_clock(F.col("last.ts"), zone)).otherwise(F.col("last_login_at")).alias("last_login_at"),
+    updated = existing.join(outcome, "user_id", "left").select(
+        "user_id", "phone", F.coalesce("new_nickname", "nickname").alias("nickname"),
+        F.coalesce("new_status", "status").alias("status"),
+        F.coalesce(wall_clock(F.col("login"), zone), F.col("last_login_at")).alias("last_login_at"),
         F.lit(False).alias("registered"), *others)
     newcomers = last_login.join(existing.select(F.col("phone").alias("phone_clean")), "phone_clean", "left_anti")
     # New ids sit above every existing id and are a function of the phone
@@ -197,15 +209,23 @@ USER_UPSERT_SQL = r"""
 WITH l AS (SELECT regexp_replace(phone, '^\s+|\s+$', '', 'g') AS p, ts, seq FROM account_event
            WHERE action = 'LOGIN' AND regexp_matches(regexp_replace(phone, '^\s+|\s+$', '', 'g'), '^1[0-9]{10}$')),
 last AS (SELECT p, MAX(ts) AS ts FROM l GROUP BY p),
+changes AS (SELECT user_id, ts, seq, CASE action WHEN 'FREEZE' THEN 'FROZEN' ELSE 'NORMAL' END AS status
+           FROM account_event WHERE action IN ('FREEZE', 'UNFREEZE')),
+login AS (SELECT u.id, MAX(l.ts) AS ts FROM l JOIN app_user u ON u.phone = l.p
+          WHERE COALESCE((SELECT arg_max(f.status, (f.ts, f.seq)) FROM changes f WHERE f.user_id = u.id AND (f.ts, f.seq) < (l.ts, l.seq)), u.status)
+                IS DISTINCT FROM 'FROZEN'
+             OR u.id IN (SELECT user_id FROM charging_order WHERE status IN ('CREATED', 'CHARGING', 'PENDING_PAYMENT') AND user_id IS NOT NULL)
+          GROUP BY u.id),
 rn AS (SELECT e.user_id, arg_max(regexp_replace(e.nickname, '^\s+|\s+$', '', 'g'), (e.ts, e.seq)) AS nick
-       FROM account_event e JOIN app_user u ON u.id = e.user_id AND u.status = 'NORMAL'
+       FROM account_event e JOIN app_user u ON u.id = e.user_id
        WHERE e.action = 'RENAME' AND length(regexp_replace(e.nickname, '^\s+|\s+$', '', 'g')) BETWEEN 2 AND 20
+         AND COALESCE((SELECT arg_max(f.status, (f.ts, f.seq)) FROM changes f WHERE f.user_id = e.user_id AND (f.ts, f.seq) < (e.ts, e.seq)), u.status) = 'NORMAL'
        GROUP BY e.user_id),
+newest AS (SELECT user_id, arg_max(status, (ts, seq)) AS status FROM changes GROUP BY user_id),
 mx AS (SELECT COALESCE(MAX(id), 0) AS m FROM app_user)
-SELECT u.id AS user_id, u.phone, COALESCE(rn.nick, u.nickname) AS nickname, u.status,
-       CASE WHEN u.status <> 'FROZEN' AND last.ts IS NOT NULL THEN timezone('Asia/Shanghai', last.ts) ELSE u.last_login_at END AS last_login_at,
-       false AS registered
-FROM app_user u LEFT JOIN last ON last.p = u.phone LEFT JOIN rn ON rn.user_id = u.id
+SELECT u.id AS user_id, u.phone, COALESCE(rn.nick, u.nickname) AS nickname, COALESCE(newest.status, u.status) AS status,
+       COALESCE(timezone('Asia/Shanghai', login.ts), u.last_login_at) AS last_login_at, false AS registered
+FROM app_user u LEFT JOIN login ON login.id = u.id LEFT JOIN rn ON rn.user_id = u.id LEFT JOIN newest ON newest.user_id = u.id
 UNION ALL
 SELECT mx.m + 1 + CAST(last.p AS BIGINT) - 10000000000, last.p, '用户' || substr(last.p, 8, 4), 'NORMAL', timezone('Asia/Shanghai', last.ts), true
 FROM last, mx WHERE last.p NOT IN (SELECT phone FROM app_user WHERE phone IS NOT NULL)

@@ -157,50 +157,66 @@ def offline_episodes(accepted: DataFrame, timeout_seconds: int = OFFLINE_AFTER_S
 def restart_outcomes(events: DataFrame, accepted: DataFrame, piles: DataFrame, episodes: DataFrame) -> DataFrame:
     """Outcome of each restart command: refused, unmanaged, acked (within 5 s) or timeout.
 
-    ACKs match on command id and pile within ``[command ts, ts + 5 s]``: an
-    equi-join on the command id with a range condition, so no ACK meets a
-    command it does not name.
+    The first case that applies decides. Commands to unknown or busy piles are
+    refused. A pile without an earlier HELLO is unmanaged. Nothing reaches a pile
+    that is offline, so its command times out whatever ACKs follow. ACKs match on
+    command id and pile within ``[command ts, ts + 5 s]``.
     """
     commands = events.where(F.col("type") == "COMMAND").select(
         "command_id", "pile_id", F.col("ts").alias("command_ts"), F.col("seq").alias("command_seq"))
-    status = piles.select(F.col("id").alias("pile_id"), F.col("status").alias("before_status"))
+    status = piles.select(F.col("id").alias("pile_id"), F.col("status").alias("before_status"), F.lit(True).alias("known"))
     acks = accepted.where(F.col("type") == "ACK").select(
-        "command_id", F.col("pile_id").alias("ack_pile"), F.col("ts").alias("ack_ts"), F.col("seq").alias("ack_seq"),
-        "success")
+        F.col("command_id").alias("acked_id"), F.col("pile_id").alias("ack_pile"), F.col("ts").alias("ack_ts"),
+        F.col("seq").alias("ack_seq"), "success")
     window_end = F.col("command_ts") + F.make_interval(secs=F.lit(ACK_WINDOW_SECONDS))
-    matched = commands.join(acks, (commands.command_id == acks.command_id) & (F.col("pile_id") == F.col("ack_pile"))
-                            & (F.col("ack_ts") >= F.col("command_ts")) & (F.col("ack_ts") <= window_end), "left"
-                            ).drop(acks.command_id)
-    first_ack = matched.groupBy("command_id", "pile_id", "command_ts", "command_seq").agg(
-        F.min_by("success", F.struct("ack_ts", "ack_seq")).alias("ack_success"),
-        F.count("ack_ts").alias("acks"))
-    first_hello = accepted.where(F.col("type") == "HELLO").groupBy("pile_id").agg(F.min("ts").alias("first_hello"))
-    offline_then = episodes.alias("e")
-    cmd = first_ack.join(status, "pile_id", "left").join(first_hello, "pile_id", "left")
-    down = cmd.join(offline_then, (F.col("e.pile_id") == cmd.pile_id) & (F.col("e.offline_at") <= F.col("command_ts"))
-                    & (F.col("e.online_at").isNull() | (F.col("e.online_at") > F.col("command_ts"))), "left_semi"
-                    ).select("command_seq", F.lit(True).alias("offline_at_command"))
-    full = cmd.join(down, "command_seq", "left")
-    managed = F.col("first_hello").isNotNull() & (F.col("first_hello") <= F.col("command_ts"))
-    refused = F.col("before_status").isin(*BUSY_FOR_RESTART)
-    acked = F.col("acks") > 0
-    outcome = (F.when(refused, "refused").when(~managed, "unmanaged").when(acked, "acked").otherwise("timeout"))
-    new_status = (F.when(refused | ~managed, F.col("before_status"))
-                  .when(acked, F.when(F.col("ack_success") == F.lit(True), "AVAILABLE").otherwise("FAULT"))
-                  .when(F.col("offline_at_command").isNull(), "FAULT").otherwise("OFFLINE"))
+    answers = commands.join(acks, (F.col("command_id") == F.col("acked_id")) & (F.col("pile_id") == F.col("ack_pile"))
+                            & F.col("ack_ts").between(F.col("command_ts"), window_end)).groupBy("command_seq").agg(
+        F.min(F.struct("ack_ts", "ack_seq", "success")).alias("ack"))
+    first_hello = accepted.where(F.col("type") == "HELLO").groupBy("pile_id").agg(F.min(_key()).alias("first_hello"))
+    full = (_with_outage(commands, episodes).join(answers, "command_seq", "left").join(status, "pile_id", "left")
+            .join(first_hello, "pile_id", "left"))
+    refused = F.col("known").isNull() | F.coalesce(F.col("before_status").isin(*BUSY_FOR_RESTART), F.lit(False))
+    managed = F.coalesce(F.col("first_hello") < F.struct(F.col("command_ts").alias("ts"), F.col("command_seq").alias("seq")),
+                         F.lit(False))
+    acked = F.col("ack").isNotNull()
+    outcome = (F.when(refused, "refused").when(~managed, "unmanaged").when(F.col("offline"), "timeout")
+               .when(acked, "acked").otherwise("timeout"))
+    new_status = (F.when(refused | ~managed, F.col("before_status")).when(F.col("offline"), "OFFLINE")
+                  .when(F.coalesce(F.col("ack.success"), F.lit(False)), "AVAILABLE").otherwise("FAULT"))
     return full.select("command_id", "pile_id", "before_status", outcome.alias("outcome"),
-                       new_status.alias("new_status"), "command_ts", "command_seq")
+                       new_status.alias("new_status"), "command_ts", "command_seq", F.when(
+                           outcome == "acked", F.col("ack.ack_ts")).alias("ack_ts"))
 
 
-def telemetry_windows(accepted: DataFrame, minutes: int = 5) -> DataFrame:
-    """Per pile and aligned ``minutes`` window of device time: readings and summaries."""
-    tel = accepted.where(F.col("type") == "TELEMETRY")
-    return tel.groupBy("pile_id", F.window("ts", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("power_kw").alias("mean_power_kw"),
-        F.max("temperature_c").alias("max_temperature_c"),
-        F.max("session_energy_kwh").alias("max_session_energy_kwh"),
-    ).select("pile_id", F.col("w.start").alias("window_start"), "readings", "mean_power_kw", "max_temperature_c",
-             "max_session_energy_kwh")
+def _with_outage(commands: DataFrame, episodes: DataFrame) -> DataFrame:
+    """``commands`` with ``offline``: whether the pile was down at that instant.
+
+    A pile's episodes don't overlap, so the last one that began by then decides.
+    One ordered pass over both replaces comparing each command with each episode.
+    """
+    begun = episodes.select("pile_id", F.col("offline_at").alias("command_ts"), F.lit(0).alias("kind"), F.struct(
+        F.col("offline_at"), F.col("online_at").isNull().alias("open"), F.col("online_at")).alias("episode"))
+    order = Window.partitionBy("pile_id").orderBy("command_ts", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = commands.withColumn("kind", F.lit(1)).unionByName(begun, allowMissingColumns=True).withColumn(
+        "episode", F.max("episode").over(order))
+    down = F.col("episode.open") | (F.col("episode.online_at") > F.col("command_ts"))
+    return timeline.where("kind = 1").withColumn("offline", F.coalesce(down, F.lit(False))).select(
+        *commands.columns, "offline")
+
+
+def telemetry_parts(accepted: DataFrame, minutes: int = 5) -> DataFrame:
+    """Sums and maxima per pile and aligned window of device time; parts of several batches can be merged."""
+    return accepted.where(F.col("type") == "TELEMETRY").groupBy(
+        "pile_id", F.window("ts", f"{minutes} minutes")["start"].alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("power_kw").alias("power_kw"),
+        F.max("temperature_c").alias("temperature_c"), F.max("session_energy_kwh").alias("session_energy_kwh"))
+
+
+def merge_telemetry(parts: DataFrame) -> DataFrame:
+    """Per pile and window: readings, mean power, highest temperature and session energy."""
+    return parts.groupBy("pile_id", "window_start").agg(
+        F.sum("readings").alias("readings"), (F.sum("power_kw") / F.sum("readings")).alias("mean_power_kw"),
+        F.max("temperature_c").alias("max_temperature_c"), F.max("session_energy_kwh").alias("max_session_energy_kwh"))
 
 
 def fault_rate_daily(accepted: DataFrame, piles: DataFrame) -> DataFrame:
@@ -465,23 +481,20 @@ eps AS (SELECT x.pile_id, x.offline_at,
                (SELECT MIN(v.ts) FROM ev v WHERE v.pile_id = x.pile_id AND v.type IN ('HELLO', 'HEARTBEAT') AND v.ts > x.at) AS online_at
         FROM x),
 cmd AS (SELECT command_id, pile_id, ts, seq FROM e WHERE type = 'COMMAND'),
-ack AS (SELECT c.command_id, c.pile_id, arg_min(a.success, (a.ts, a.seq)) AS ok, COUNT(a.seq) AS n
-        FROM cmd c LEFT JOIN acc a ON a.type = 'ACK' AND a.command_id = c.command_id AND a.pile_id = c.pile_id
+ack AS (SELECT c.seq, arg_min(COALESCE(a.success, false), (a.ts, a.seq)) AS ok
+        FROM cmd c JOIN acc a ON a.type = 'ACK' AND a.command_id = c.command_id AND a.pile_id = c.pile_id
              AND a.ts >= c.ts AND a.ts <= c.ts + INTERVAL 5 SECOND
-        GROUP BY c.command_id, c.pile_id, c.ts, c.seq),
-hello AS (SELECT pile_id, MIN(ts) AS first_hello FROM acc WHERE type = 'HELLO' GROUP BY pile_id),
-cj AS (SELECT c.command_id, c.pile_id, p.status AS before_status, k.ok, k.n,
-             h.first_hello IS NOT NULL AND h.first_hello <= c.ts AS managed,
+        GROUP BY c.seq),
+cj AS (SELECT c.command_id, c.pile_id, p.status AS before_status, k.seq IS NOT NULL AS acked, k.ok,
+             p.id IS NULL OR COALESCE(p.status IN ('RESERVED', 'CHARGING', 'RESTARTING'), false) AS refused,
+             COALESCE(fh.first < (c.ts, c.seq), false) AS managed,
              EXISTS (SELECT 1 FROM eps WHERE eps.pile_id = c.pile_id AND eps.offline_at <= c.ts
                      AND (eps.online_at IS NULL OR eps.online_at > c.ts)) AS down
-      FROM cmd c LEFT JOIN charge_pile p ON p.id = c.pile_id
-      LEFT JOIN ack k ON k.command_id = c.command_id AND k.pile_id IS NOT DISTINCT FROM c.pile_id
-      LEFT JOIN hello h ON h.pile_id = c.pile_id)
+      FROM cmd c LEFT JOIN charge_pile p ON p.id = c.pile_id LEFT JOIN ack k ON k.seq = c.seq
+      LEFT JOIN fh ON fh.pile_id = c.pile_id)
 SELECT command_id, pile_id, before_status,
-       CASE WHEN before_status IN ('RESERVED', 'CHARGING', 'RESTARTING') THEN 'refused' WHEN NOT managed THEN 'unmanaged'
-            WHEN n > 0 THEN 'acked' ELSE 'timeout' END AS outcome,
-       CASE WHEN before_status IN ('RESERVED', 'CHARGING', 'RESTARTING') OR NOT managed THEN before_status
-            WHEN n > 0 THEN CASE WHEN ok THEN 'AVAILABLE' ELSE 'FAULT' END
-            WHEN down THEN 'OFFLINE' ELSE 'FAULT' END AS new_status
+       CASE WHEN refused THEN 'refused' WHEN NOT managed THEN 'unmanaged' WHEN acked AND NOT down THEN 'acked' ELSE 'timeout' END AS outcome,
+       CASE WHEN refused OR NOT managed THEN before_status WHEN down THEN 'OFFLINE'
+            WHEN acked AND ok THEN 'AVAILABLE' ELSE 'FAULT' END AS new_status
 FROM cj
 """

@@ -127,60 +127,47 @@ MAX_ROUTE_POINTS = 4096
 COORD_SCALE = 1_000_000
 
 
-def decode_routes(responses: DataFrame) -> DataFrame:
-    """Decode stored route responses into ordered points.
+_RESPONSE = "status INT, result STRUCT<routes: ARRAY<STRUCT<distance: DOUBLE, duration: DOUBLE, polyline: ARRAY<DOUBLE>>>>"
 
-    ``responses`` has ``route_id`` and ``response`` (JSON text with ``status``
-    and ``polyline``: ``[lat0, lng0, dlat1, dlng1, ...]`` where deltas are in
-    1e-6 degrees). A route is rejected for a non-zero status, an odd or too
-    short array, more than 4,096 points or an invalid coordinate; rejected
-    routes come back with ``point_index`` null and a ``reason``.
 
-    Each point's coordinate is a running sum of deltas within its route; the
-    points are exploded per route, and a route is one bounded array.
+def decode_routes(responses: DataFrame) -> DataFrame:
+    """Decode stored route-planning responses into ordered points.
+
+    ``response`` is JSON text with ``status`` and ``result.routes``, whose
+    ``polyline`` is ``[lat0, lng0, dlat1, dlng1, ...]`` with steps in 1e-6
+    degrees. Returns a row per point: ``route_id``, ``alternative`` (0 is the route
+    recommended), ``point_index``, ``latitude``, ``longitude``. What can't be decoded
+    has one row with null coordinates and a ``reason``: no answer, broken JSON,
+    an error status, no route, a value that is no number, an odd or too short
+    list, more than 4,096 points, or a place off the map. Repeated rows are
+    decoded each time they stand.
     """
-    schema = "STRUCT<status: INT, polyline: ARRAY<DOUBLE>>"
-    parsed = responses.select("route_id", F.from_json("response", schema).alias("r"))
-    poly = F.col("r.polyline")
-    n = F.size(poly)
-    reason = (F.when(F.col("r").isNull(), "json").when(F.coalesce(F.col("r.status"), F.lit(-1)) != 0, "status")
-              .when(poly.isNull() | (n < 2) | (n % 2 == 1), "length").when(n / 2 > MAX_ROUTE_POINTS, "too_many"))
-    checked = parsed.withColumn("reason", reason)
-    pts = checked.where(F.col("reason").isNull()).select(
-        "route_id", F.posexplode(F.sequence(F.lit(0), (n / 2).cast("int") - 1)).alias("point_index", "_i"),
-        poly.alias("p"))
-    raw = pts.select("route_id", "point_index",
-                     F.get(F.col("p"), F.col("point_index") * 2).alias("a"),
-                     F.get(F.col("p"), F.col("point_index") * 2 + 1).alias("b"))
-    scaled = raw.select("route_id", "point_index",
-                        F.when(F.col("point_index") == 0, F.round(F.col("a") * COORD_SCALE)).otherwise(F.col("a")
-                                                                                                        ).alias("dlat"),
-                        F.when(F.col("point_index") == 0, F.round(F.col("b") * COORD_SCALE)).otherwise(F.col("b")
-                                                                                                        ).alias("dlng"))
-    w = Window.partitionBy("route_id").orderBy("point_index").rowsBetween(Window.unboundedPreceding, 0)
-    points = scaled.select("route_id", "point_index", (F.sum("dlat").over(w) / COORD_SCALE).alias("latitude"),
-                           (F.sum("dlng").over(w) / COORD_SCALE).alias("longitude"))
-    bad_routes = points.where(~valid_coordinates(F.col("longitude"), F.col("latitude"))).select("route_id").distinct()
-    good = points.join(bad_routes, "route_id", "left_anti").select(
-        "route_id", F.col("point_index").cast("int"), "latitude", "longitude", F.lit(None).cast("string").alias(
-            "reason"))
-    invalid = points.join(bad_routes, "route_id", "left_semi").select("route_id").distinct().select(
-        "route_id", F.lit(None).cast("int").alias("point_index"), F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"), F.lit("coordinates").alias("reason"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "route_id", F.lit(None).cast("int").alias("point_index"), F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"), "reason")
-    return good.unionByName(invalid).unionByName(rejected)
-
-
-def encode_route(points: Column) -> Column:
-    """Encode an ordered ``array<struct<lat, lng>>`` as the provider's delta polyline (inverse of decoding)."""
-    micro = F.transform(points, lambda p: F.struct(F.round(p["lat"] * COORD_SCALE).alias("a"),
-                                                   F.round(p["lng"] * COORD_SCALE).alias("b")))
-    first = F.array(micro[0]["a"] / COORD_SCALE, micro[0]["b"] / COORD_SCALE)
-    deltas = F.flatten(F.transform(F.sequence(F.lit(1), F.size(micro) - 1), lambda i: F.array(
-        F.get(micro, i)["a"] - F.get(micro, i - 1)["a"], F.get(micro, i)["b"] - F.get(micro, i - 1)["b"])))
-    return F.when(F.size(points) == 1, first).otherwise(F.concat(first, deltas))
+    parsed = responses.select("route_id", F.monotonically_increasing_id().alias("row"), "response",
+                              F.from_json("response", _RESPONSE).alias("r"))
+    routes = parsed.select("route_id", "row", F.col("response").isNull().alias("unanswered"), "r.status",
+                           F.posexplode_outer("r.result.routes").alias("alternative", "route"))
+    line, n = F.col("route.polyline"), F.size("route.polyline")
+    reason = (F.when(F.col("unanswered"), "no_answer").when(F.col("status").isNull(), "json")
+              .when(F.col("status") != 0, "status").when(F.col("alternative").isNull(), "no_route")
+              .when(line.isNull() | F.exists(line, lambda x: x.isNull()), "number")
+              .when((n < 2) | (n % 2 == 1), "length").when(n > 2 * MAX_ROUTE_POINTS, "too_many"))
+    # The first point is in degrees, all further ones are steps in millionths.
+    steps = F.transform(F.sequence(F.lit(0), F.greatest(F.floor(n / 2).cast("int") - 1, F.lit(0))), lambda i: F.struct(*[
+        F.when(i == 0, F.round(F.get(line, i * 2 + k) * COORD_SCALE)).otherwise(F.get(line, i * 2 + k)).alias(name)
+        for k, name in enumerate(("lat", "lng"))]))
+    points = routes.withColumn("reason", reason).select(
+        "route_id", "row", "alternative", "reason", F.posexplode_outer(F.when(F.col("reason").isNull(), steps)).alias(
+            "point_index", "step"))
+    route = Window.partitionBy("row", "alternative")
+    so_far = route.orderBy("point_index").rowsBetween(Window.unboundedPreceding, 0)
+    placed = points.withColumns({"latitude": F.sum("step.lat").over(so_far) / COORD_SCALE,
+                                 "longitude": F.sum("step.lng").over(so_far) / COORD_SCALE})
+    off_map = F.max(F.col("reason").isNull() & ~F.coalesce(valid_coordinates(F.col("longitude"), F.col("latitude")),
+                                                           F.lit(False)))
+    checked = placed.withColumn("off_map", off_map.over(route)).where("not off_map or point_index = 0")
+    kept = lambda name: F.when(~F.col("off_map"), F.col(name)).alias(name)
+    return checked.select("route_id", "alternative", kept("point_index"), kept("latitude"), kept("longitude"),
+                          F.when(F.col("off_map"), "coordinates").otherwise(F.col("reason")).alias("reason"))
 
 
 # The 20 nearest NORMAL stations per NORMAL origin, stated as a scan of every pair (DuckDB). The Spark job

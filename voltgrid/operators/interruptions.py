@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltgrid.functions.numeric import attach_row
 from voltgrid.operators.billing import live_bill
 from voltgrid.operators.folds import Fold, fold_by_key
 
@@ -101,7 +102,8 @@ def pile_transitions(orders: DataFrame, accepted: DataFrame, episodes: DataFrame
     Every pile starts AVAILABLE. Orders reserve, start and release their pile;
     faults and outages take it down unless it is already down or restarting;
     a HELLO brings back an unoccupied OFFLINE pile; a restart command puts it
-    in RESTARTING until its outcome is known.
+    in RESTARTING until its ACK comes or five seconds have passed. Commands that
+    were refused or went to an unmanaged pile change nothing.
     """
     def ev(frame: DataFrame, kind: str, at: str, order_col: str | None = None, seq: str | None = None,
            new_status: str | None = None) -> DataFrame:
@@ -120,9 +122,9 @@ def pile_transitions(orders: DataFrame, accepted: DataFrame, episodes: DataFrame
         ev(accepted.where((F.col("type") == "STATUS") & (F.col("status") == "FAULT")), "fault", "ts", seq="seq"),
         ev(episodes, "offline", "offline_at"),
         ev(accepted.where(F.col("type") == "HELLO"), "hello", "ts", seq="seq"),
-        ev(restarts.where(F.col("outcome") != "refused"), "restart", "command_ts", seq="command_seq"),
-        ev(restarts.where(F.col("outcome").isin("acked", "timeout")).withColumn(
-            "_done", F.col("command_ts") + F.expr("INTERVAL 5 SECONDS")), "restart_done", "_done", seq="command_seq",
+        ev(restarts.where(F.col("outcome").isin("acked", "timeout")), "restart", "command_ts", seq="command_seq"),
+        ev(restarts.where(F.col("outcome").isin("acked", "timeout")).withColumn("_done", F.coalesce(
+            "ack_ts", F.col("command_ts") + F.expr("INTERVAL 5 SECONDS"))), "restart_done", "_done", seq="command_seq",
             new_status="new_status"),
     ]
     timeline = parts[0]
@@ -130,3 +132,39 @@ def pile_transitions(orders: DataFrame, accepted: DataFrame, episodes: DataFrame
         timeline = timeline.unionByName(p)
     return fold_by_key(timeline.where(F.col("pile_id").isNotNull()), "pile_id", ["ts", "seq"], _PileFold,
                        TRANSITION_SCHEMA)
+
+
+# Time per status -------------------------------------------------------------
+
+STATUSES = ("AVAILABLE", "RESERVED", "CHARGING", "FAULT", "OFFLINE", "RESTARTING")
+_HOUR = 3_600_000_000
+
+
+def station_status_hours(transitions: DataFrame, piles: DataFrame) -> DataFrame:
+    """Minutes that each station's piles spent in each status, per UTC hour.
+
+    Covers whole hours from the earliest transition of any pile to the latest,
+    quiet ones included. Before its first transition a pile has its stored status.
+    """
+    at = F.unix_micros("ts")
+    span = transitions.agg(F.floor(F.min(at) / _HOUR).alias("first"), F.floor(F.max(at) / _HOUR).alias("last")).where(
+        F.col("first").isNotNull())
+    known = attach_row(piles.select(F.col("id").alias("pile_id"), "station_id", "status"), span)
+    begin, end = F.col("first") * _HOUR, (F.col("last") + 1) * _HOUR
+    # Sequence -1 puts the stored status before any transition at the same instant.
+    changes = known.select("pile_id", begin.alias("since"), F.lit(-1).cast("bigint").alias("seq"), "status").unionByName(
+        transitions.select("pile_id", at.alias("since"), "seq", F.col("after_status").alias("status")))
+    following = Window.partitionBy("pile_id").orderBy("since", "seq")
+    spells = changes.withColumn("until", F.lead("since").over(following)).join(
+        known.select("pile_id", "station_id", end.alias("end")), "pile_id").withColumn("until", F.coalesce("until", "end"))
+    hours = spells.where("until > since").withColumn("hour", F.explode(F.sequence(
+        F.floor(F.col("since") / _HOUR), F.floor((F.col("until") - 1) / _HOUR))))
+    minutes = (F.least("until", (F.col("hour") + 1) * _HOUR) - F.greatest("since", F.col("hour") * _HOUR)) / 60_000_000
+    sums = hours.groupBy("station_id", "hour").agg(*[
+        F.sum(F.when(F.col("status") == status, minutes).otherwise(0.0)).alias(f"{status.lower()}_minutes")
+        for status in STATUSES])
+    totals = piles.groupBy("station_id").agg(F.count(F.lit(1)).cast("int").alias("total_pile_count"))
+    return sums.join(totals, "station_id").select(
+        "station_id", F.timestamp_micros(F.col("hour") * _HOUR).alias("hour_start"), "total_pile_count",
+        *[f"{status.lower()}_minutes" for status in STATUSES],
+        (F.col("charging_minutes") / (F.col("total_pile_count") * 60)).alias("station_load"))

@@ -270,7 +270,8 @@ def status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def user_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Logins and renames merged into the users table by phone."""
-    merged = accounts.user_upsert(_t(spark, root, "account_event"), _t(spark, root, "app_user"))
+    merged = accounts.user_upsert(_t(spark, root, "account_event"), _t(spark, root, "app_user"),
+                                  _t(spark, root, "charging_order"))
     workspace = Workspace.fresh(spark, "user_upsert")
     merged.withColumnRenamed("user_id", "id").write.parquet(workspace.path("app_user"))
     return spark.read.parquet(workspace.path("app_user")).select(

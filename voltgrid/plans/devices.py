@@ -108,8 +108,17 @@ def pile_transitions(spark: SparkSession, root: str) -> DataFrame:
     return interruptions.pile_transitions(_replayed_bills(spark, root), accepted, episodes, restarts)
 
 
+def station_status_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pile minutes per station and status, reserved, faulty and offline time included."""
+    return interruptions.station_status_hours(pile_transitions(spark, root).checkpoint(), read_table(spark, root, "charge_pile"))
+
+
 def telemetry_windows(spark: SparkSession, root: str) -> DataFrame:
-    return ops.telemetry_windows(accepted_events(spark, root))
+    """Stream the log and sum up each batch's new readings; late ones join their window when the parts are merged."""
+    workspace = Workspace.fresh(spark, "telemetry_windows")
+    stream.start_gateway(spark, stream.gateway_stream(spark, stream.stream_source(root)), read_table(spark, root, "charge_pile"),
+                         workspace, summaries={"telemetry": ops.telemetry_parts}).awaitTermination()
+    return ops.merge_telemetry(spark.read.parquet(workspace.path("telemetry")))
 
 
 def fault_rate_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -32,3 +32,8 @@ def station_feed(spark: SparkSession, root: str) -> DataFrame:
     nearby = geo.nearby_stations(availability)
     return geo.station_feed(nearby.drop("available_pile_count"),
                             geo.recommend_stations(availability, _latest_1h(spark, root)))
+
+
+def decode_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The points of every stored answer of the route-planning service."""
+    return geo.decode_routes(read_table(spark, root, "route_response"))

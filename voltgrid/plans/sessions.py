@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltgrid.functions.clock import CALENDAR_ZONE
+from voltgrid.operators import congestion
 from voltgrid.operators import sessions as ops
 from voltgrid.plans.store import Workspace
 from voltgrid.sources.tables import read_raw_sessions, read_table
@@ -33,6 +34,11 @@ def hourly_series(spark: SparkSession, root: str) -> DataFrame:
     return ops.hourly_load(_sessions(spark, root)).select(*HOURLY_COLUMNS)
 
 
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of medium or high load per station, to decide where more piles are needed."""
+    return congestion.congestion_episodes(hourly_series(spark, root))
+
+
 def classify_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row with exactly one status and its parsed fields."""
     return _classified(spark, root).select(*CLASSIFIED_COLUMNS)

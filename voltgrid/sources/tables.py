@@ -73,6 +73,7 @@ SCHEMAS: dict[str, str] = {
         "station_id BIGINT, admin_id BIGINT"
     ),
     "prediction_doc": "batch_id STRING, received_at TIMESTAMP, document STRING",
+    "route_response": "route_id BIGINT, requested_at TIMESTAMP, station_id BIGINT, mode STRING, response STRING",
 }
 
 # Raw-feed columns a session import cannot do without.

@@ -19,6 +19,7 @@ never doubles rows. Progress lives in the checkpoint folders.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,12 @@ def _new_messages(batch: DataFrame, batch_id: int, workspace: Workspace) -> Data
 
 
 def start_gateway(spark: SparkSession, events: DataFrame, piles: DataFrame, workspace: Workspace,
-                  available_now: bool = True, processing_time: str | None = None):
-    """Validate and quarantine: accepted rows and rejected rows with their reason."""
+                  available_now: bool = True, processing_time: str | None = None,
+                  summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+    """Validate and quarantine: accepted rows and rejected rows with their reason.
+
+    ``summaries`` names further tables, each made from a batch's new accepted rows.
+    """
     checked = ops.rejection_reason(events, piles)
     accepted_path = workspace.path("accepted")
     quarantine_path = workspace.path("quarantine")
@@ -72,6 +77,8 @@ def start_gateway(spark: SparkSession, events: DataFrame, piles: DataFrame, work
         # Kept while both tables are written: the second must not see what the first has just stored.
         new = _new_messages(rows, batch_id, workspace).persist()
         try:
+            for table, summarise in (summaries or {}).items():
+                _write_batch(summarise(new.where("accepted")), workspace.path(table), batch_id)
             _write_batch(new.where("accepted").drop("reason", "accepted"), accepted_path, batch_id)
             _write_batch(new.where(~F.col("accepted")), quarantine_path, batch_id)
         finally:
