@@ -160,23 +160,57 @@ def quote_orders(spark: SparkSession, root: str) -> DataFrame:
                                        "discount_rate")
 
 
-def replayed_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Fold of the order event log (orders and rejected events), not written."""
+def replayed_orders(spark: SparkSession, root: str, interrupted: DataFrame | None = None,
+                    after_seq: int | None = None) -> DataFrame:
+    """Fold of the order event log (orders and rejected events), not written.
+
+    ``interrupted`` (``order_id``, ``interrupted_at``) adds interruptions, each after
+    the user's events of the same instant. With ``after_seq``, only orders with
+    events beyond it are replayed, each from its beginning.
+    """
     events = dedupe_seq(_t(spark, root, "order_event"))
+    if after_seq is not None:
+        touched = events.where(F.col("seq") > after_seq).select(F.col("order_id").alias("touched")).distinct()
+        events = events.join(touched, F.col("order_id").eqNullSafe(F.col("touched")), "left_semi")
+    if interrupted is not None:
+        events = events.unionByName(interrupted.select(
+            "order_id", F.col("interrupted_at").alias("ts"), F.lit(billing.INTERRUPT).alias("action"),
+            F.lit(2**63 - 1).alias("seq")), allowMissingColumns=True)
     return billing.replay_orders(events, _quotes(spark, root), _t(spark, root, "app_user"))
 
 
-def order_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the order log; write the orders table and the rejected events; return final orders."""
-    workspace = Workspace.fresh(spark, "order_replay")
-    replayed = replayed_orders(spark, root).persist()
+def run_order_replay(spark: SparkSession, root: str, workspace: Workspace) -> None:
+    """Bring the workspace's ``orders`` and ``rejected_events`` up to date with the order log.
+
+    The commit marker holds the last event applied. A later run replays only orders
+    with newer events and replaces their rows, so that no event counts twice.
+    A run that fails leaves the committed tables as they were.
+    """
+    newest = _t(spark, root, "order_event").agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+    done = workspace.committed_attempt("orders")
+    last = int(workspace.commits().where(F.col("attempt") == done).first()["last_seq"]) if done else None
+    if last is not None and newest <= last:
+        return
+    replayed = replayed_orders(spark, root, after_seq=last).persist()
+    tables = {"orders": billing.bill_replayed(replayed, _t(spark, root, "charge_pile")),
+              "rejected_events": replayed.where(F.col("kind") == "rejected").select("seq", "order_id", "ts", "action", "code")}
+    attempt = workspace.new_attempt()
     try:
-        bills = billing.bill_replayed(replayed, _t(spark, root, "charge_pile"))
-        merge_orders(spark, workspace, bills)
-        replayed.where(F.col("kind") == "rejected").select("seq", "order_id", "ts", "action", "code").write.mode(
-            "append").parquet(workspace.path("rejected_events"))
+        touched = replayed.select(F.col("order_id").alias("touched")).distinct()
+        for name, rows in tables.items():
+            if done:
+                old = workspace.read_committed(name, "orders")
+                rows = old.join(touched, F.col("order_id").eqNullSafe(F.col("touched")), "left_anti").unionByName(rows)
+            rows.write.parquet(workspace.attempt_path(name, attempt))
     finally:
         replayed.unpersist()
+    workspace.commit("orders", attempt, {"last_seq": newest})
+
+
+def order_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the order log; write the orders table and the rejected events; return final orders."""
+    workspace = Workspace.fresh(spark, "order_replay")
+    run_order_replay(spark, root, workspace)
     return workspace.read_committed("orders", "orders").select(
         "order_id", "user_id", "pile_id", "status", "start_at", "end_at", "seconds", "energy_kwh", "amount_fen",
         "rejected_events")

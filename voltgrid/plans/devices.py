@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.operators import catalog, interruptions
+from voltgrid.operators import billing, catalog, interruptions
 from voltgrid.operators import devices as ops
+from voltgrid.plans.business import merge_orders, replayed_orders
 from voltgrid.plans.store import Workspace
 from voltgrid.sources.tables import dedupe_seq, read_table
 from voltgrid.streaming import devices as stream
@@ -64,37 +65,24 @@ def restart_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return restart_frame(spark, root).select("command_id", "pile_id", "before_status", "outcome", "new_status")
 
 
-def _replayed_bills(spark: SparkSession, root: str) -> DataFrame:
-    from voltgrid.operators import billing
-    from voltgrid.plans.business import replayed_orders
-
-    return billing.bill_replayed(replayed_orders(spark, root), read_table(spark, root, "charge_pile"))
+def _replayed_bills(spark: SparkSession, root: str, interrupted: DataFrame | None = None) -> DataFrame:
+    return billing.bill_replayed(replayed_orders(spark, root, interrupted), read_table(spark, root, "charge_pile"))
 
 
 def interrupt_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Stop or cancel orders interrupted by faults and outages; update orders and release coupons."""
-    from voltgrid.plans.business import merge_orders
+    """Stop or cancel orders interrupted by faults and outages; update orders and release coupons.
 
+    The orders table comes from a second replay that knows the interruptions, so
+    that what users do to an order afterwards is rejected.
+    """
     workspace = Workspace.fresh(spark, "interrupt_orders")
-    bills = _replayed_bills(spark, root)
-    bills_path = workspace.path("replayed")
-    bills.write.parquet(bills_path)
-    bills = spark.read.parquet(bills_path)
     accepted = accepted_events(spark, root)
-    hits = interruptions.interrupt_orders(bills, interruptions.interruptions(accepted, ops.offline_episodes(accepted)))
-    hits_path = workspace.path("interruptions")
-    hits.write.parquet(hits_path)
-    hits = spark.read.parquet(hits_path)
-    updated = bills.join(hits.select("order_id", "interrupted_at", "new_status", F.col("amount_fen").alias("_amt"),
-                                     F.col("seconds").alias("_sec")), "order_id", "inner").select(
-        "order_id", "user_id", "pile_id", F.col("new_status").alias("status"), "start_at",
-        F.when(F.col("new_status") == "PENDING_PAYMENT", F.col("interrupted_at")).alias("end_at"),
-        F.col("_sec").alias("seconds"),
-        F.when(F.col("new_status") == "PENDING_PAYMENT", F.col("power_kw") * F.col("_sec") / 3600.0).alias(
-            "energy_kwh"),
-        F.col("_amt").alias("amount_fen"), "rejected_events", "coupon_id")
-    merge_orders(spark, workspace, bills.select(*updated.columns))
-    merge_orders(spark, workspace, updated)
+    interruptions.interrupt_orders(_replayed_bills(spark, root), interruptions.interruptions(
+        accepted, ops.offline_episodes(accepted))).write.parquet(workspace.path("interruptions"))
+    hits = spark.read.parquet(workspace.path("interruptions"))
+    merge_orders(spark, workspace, _replayed_bills(spark, root, hits).select(
+        "order_id", "user_id", "pile_id", "status", "start_at", "end_at", "seconds", "energy_kwh", "amount_fen",
+        "rejected_events", "coupon_id"))
     hits.where((F.col("new_status") == "CANCELLED") & F.col("coupon_id").isNotNull()).select(
         "coupon_id", "order_id", F.lit("AVAILABLE").alias("status"), F.col("interrupted_at").alias("released_at")
     ).write.parquet(workspace.path("coupon_releases"))
