@@ -4,9 +4,11 @@ import base64
 import hashlib
 import random
 import zlib
+from struct import pack
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm import plain
 from voltgrid.llm import embeddings, packing, quality, token_files, warc
@@ -28,6 +30,14 @@ def test_words_encode_as_whole_texts(name):
         assert encoder.encode(text) == encoder.encode_whole(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("text", ["name\tcity\tage\n\n", "12\u00a0km  away", "a\u00a0b\n\nc", "a\tb\tc\n\n\nd", " a\tb", "a\x1cb  c"])
+def test_other_white_space_keeps_its_ids(name, text):
+    definition = tokenizer_json(name)
+    ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert WordEncoder(definition).encode(text) == pack(f"<{len(ids)}I", *ids)
+
+
 def test_packing(docs):
     definition = tokenizer_json("byte_bpe_50k.json")
     encoder = WordEncoder(definition)

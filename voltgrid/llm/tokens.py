@@ -108,4 +108,4 @@ class WordEncoder:
 
 def _single_spaced(text: str) -> bool:
     """Whether single blanks and line ends are the only white space, with a word on either side."""
-    return len(text.split()) == text.count(" ") + text.count("\n") + 1
+    return " ".join(text.split()) == text.replace("\n", " ")
