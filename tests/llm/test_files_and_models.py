@@ -26,7 +26,7 @@ def docs(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_as_whole_texts(name):
     encoder = WordEncoder(tokenizer_json(name))
-    for text in filter(None, TEXTS):
+    for text in [*filter(None, TEXTS), "5 km² of", "CO₂, H₂O", "İstanbul", "in İ. Aİ!", "a½ Ⅳ", "Straße, naïve"]:
         assert encoder.encode(text) == encoder.encode_whole(text)
 
 

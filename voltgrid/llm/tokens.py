@@ -17,7 +17,7 @@ CACHE_WORDS = 600_000
 
 # A place where a word with its leading blank begins and white space does not run on.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
-# Letters, then ASCII marks: two parts that never merge.
+# Letters (or numerals other than digits), then ASCII marks. Letters and marks never merge.
 _LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
 
@@ -82,9 +82,12 @@ class WordEncoder:
         parts = _LETTERS_MARKS.fullmatch(word)
         if not parts:
             return self.encode_whole(blank + word)
+        letters = self._normalizer.normalize_str(parts[1]) if self._normalizer else parts[1]
+        # Superscripts, fractions and the marks that lower-casing adds are parts of their own.
+        if not letters.isalpha():
+            return self.encode_whole(blank + word)
         if parts[2]:
             return known[parts[1]] + self._marks[parts[2]]
-        letters = self._normalizer.normalize_str(word) if self._normalizer else word
         if not letters.isascii():
             letters = (blank + letters).encode().decode("latin-1").translate(self._letters)
         elif blank:
