@@ -38,6 +38,16 @@ def test_other_white_space_keeps_its_ids(name, text):
     assert WordEncoder(definition).encode(text) == pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.mark.parametrize(("name", "end"), [("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)])
+def test_special_tokens_in_texts(name, end):
+    definition = tokenizer_json(name)
+    encoder, fresh = WordEncoder(definition), Tokenizer.from_str(definition)
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "one<|endoftext|>\n\ntwo three", "<|endoftext |>"):
+        ids = fresh.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == pack(f"<{len(ids)}I", *ids)
+        assert (end in ids) == ("<|endoftext|>" in text)
+
+
 def test_packing(docs):
     definition = tokenizer_json("byte_bpe_50k.json")
     encoder = WordEncoder(definition)

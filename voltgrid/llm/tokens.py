@@ -56,7 +56,7 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     Works for byte-level tokenizers that keep a word's leading blank and for
-    those that drop white space. Strings of special tokens count as text.
+    those that drop white space. A special token's string gets that token's id.
     """
 
     def __init__(self, definition: str):
@@ -64,7 +64,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
         self._letters = _byte_letters()
         self._drops_space = not self.encode_whole(" ")
@@ -97,6 +97,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as bytes."""
+        if any(token in text for token in self._added):
+            return self.encode_whole(text)
         first, inner = self._first, self._inner
         if self._drops_space:
             return b"".join([first[word] for word in text.replace("\n", " ").split(" ")])
