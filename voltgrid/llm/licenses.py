@@ -1,9 +1,8 @@
-"""Licence notices in whole texts, by a positional index of rare licence words.
+"""Licence notices in whole texts, by the rarest word of each notice's key phrase.
 
-The index lists where each licence word stands in the templates. Of a key phrase
-only the word that is rarest in the corpus is looked up in a document. Where
-it stands, its place in the template gives the alignment, and the template's
-other words are compared there. A notice counts only if its key phrase stands
+The index holds one word of each template: that of its key phrase which is
+rarest in the corpus, with its place. Where a document has that word, the place
+gives the alignment, and the template's other words are compared there. A notice counts only if its key phrase stands
 in full.
 """
 
