@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltgrid.llm.common import map_arrow
-from voltgrid.llm.tokens import WordEncoder
+from voltgrid.llm.tokens import shared_encoder
 
 OPEN_SEQUENCES = 1024
 # Sequences handed to Spark at a time.
@@ -80,7 +80,7 @@ def _pieces(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[tuple]:
 
 def _pack(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, open_sequences: int,
           end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, packer, end = WordEncoder(definition), BestFit(capacity, open_sequences), pack("<I", end_id)
+    encoder, packer, end = shared_encoder(definition), BestFit(capacity, open_sequences), pack("<I", end_id)
     number = TaskContext.get().partitionId() << 40
     kind = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(pa.struct(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),

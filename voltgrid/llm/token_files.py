@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltgrid.llm.common import map_arrow, shuffle_partitions
-from voltgrid.llm.tokens import WordEncoder
+from voltgrid.llm.tokens import shared_encoder
 
 DICTIONARY_BYTES = 65_536
 # The dictionary learns from this many documents of at most this many bytes; it affects size, never content.
@@ -46,7 +46,7 @@ def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     # Tasks first send the driver hashes alone, then only the texts of the sample.
     last = short.select("order").orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
     rows = short.where(F.col("order") <= last).select("text").limit(SAMPLE_DOCUMENTS).collect()
-    encoder = WordEncoder(definition)
+    encoder = shared_encoder(definition)
     samples = [ids for row in rows if (ids := encoder.encode(row.text))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -58,7 +58,7 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], definition: str, end_id: in
                   dictionary: bytes) -> Iterator[pa.RecordBatch]:
     import zstandard
 
-    encoder, end = WordEncoder(definition), pack("<I", end_id)
+    encoder, end = shared_encoder(definition), pack("<I", end_id)
     compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
     digest, part, number = hashlib.sha256(dictionary).hexdigest(), TaskContext.get().partitionId(), 0
     doc_ids, offsets, counts, frames, size = [], [], [], [], 0

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
-# Cached words per worker process (about 200 bytes each); a full cache is emptied and filled anew.
+# Cached words per worker process, about 200 bytes each. Words that stay in use outlive the others.
 CACHE_WORDS = 600_000
 
 # A place where a word with its leading blank begins and white space does not run on.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Letters (or numerals other than digits), then ASCII marks. Letters and marks never merge.
 _LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+# Letters that normalising leaves alone or turns into lower case.
+_WESTERN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -38,15 +41,16 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _Words(dict):
-    """Ids by word, encoded when first asked for."""
+    """Ids by word, encoded when first asked for. The older half is dropped when the newer one is full."""
 
     def __init__(self, encode):
         super().__init__()
-        self._encode = encode
+        self._encode, self._older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= CACHE_WORDS:
+        ids = self._older.get(word) or self._encode(word)
+        if len(self) >= CACHE_WORDS // 2:
+            self._older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -66,6 +70,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
+        # What the normaliser does to western letters, if it is one of these.
+        self._plain = {"AbÇ": str, "abç": str.lower}.get(self._normalizer.normalize_str("AbÇ")) if self._normalizer else str
         self._letters = _byte_letters()
         self._drops_space = not self.encode_whole(" ")
         self._newline = self.encode_whole("\n")
@@ -82,7 +88,8 @@ class WordEncoder:
         parts = _LETTERS_MARKS.fullmatch(word)
         if not parts:
             return self.encode_whole(blank + word)
-        letters = self._normalizer.normalize_str(parts[1]) if self._normalizer else parts[1]
+        plain = self._plain if _WESTERN.fullmatch(parts[1]) else None
+        letters = plain(parts[1]) if plain else self._normalizer.normalize_str(parts[1]) if self._normalizer else parts[1]
         # Superscripts, fractions and the marks that lower-casing adds are parts of their own.
         if not letters.isalpha():
             return self.encode_whole(blank + word)
@@ -111,6 +118,12 @@ class WordEncoder:
         return self._newline.join(out)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """This process's encoder. Spark reuses its Python workers, so later tasks find the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def _single_spaced(text: str) -> bool:
     """Whether single blanks and line ends are the only white space, with a word on either side."""
     return " ".join(text.split()) == text.replace("\n", " ")
