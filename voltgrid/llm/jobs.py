@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.llm import (decontamination, embeddings, licenses, packing, quality, secrets, sharding, simhash, token_files,
+from voltgrid.llm import (clustering, decontamination, embeddings, licenses, packing, quality, secrets, sharding, simhash, token_files,
                           warc)
 from voltgrid.llm.common import new_folder
 from voltgrid.llm.tokens import tokenizer_json
@@ -69,3 +69,8 @@ def find_licenses(spark: SparkSession, root: str) -> DataFrame:
 def classify_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learned from the labelled ones."""
     return quality.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings of 64 components in eight clusters."""
+    return clustering.cluster_vectors(_table(spark, root, "embeddings"))

@@ -14,7 +14,7 @@ from functools import lru_cache
 from struct import pack
 
 # Cached words per worker process, about 200 bytes each. Words that stay in use outlive the others.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 
 # A place where a word with its leading blank begins and white space does not run on.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
