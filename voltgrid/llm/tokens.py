@@ -20,8 +20,8 @@ CACHE_WORDS = 1_000_000
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Letters (or numerals other than digits), then ASCII marks. Letters and marks never merge.
 _LETTERS_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
-# Letters that normalising leaves alone or turns into lower case.
-_WESTERN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The same with western letters alone, which normalising leaves as they are or turns into lower case.
+_WESTERN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -73,6 +73,7 @@ class WordEncoder:
         # What the normaliser does to western letters, if it is one of these.
         self._plain = {"AbÇ": str, "abç": str.lower}.get(self._normalizer.normalize_str("AbÇ")) if self._normalizer else str
         self._letters = _byte_letters()
+        self._blank = chr(self._letters[32])
         self._drops_space = not self.encode_whole(" ")
         self._newline = self.encode_whole("\n")
         self._marks = _Words(self.encode_whole)
@@ -85,20 +86,25 @@ class WordEncoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _word(self, blank: str, word: str, known: _Words) -> bytes:
+        parts = _WESTERN_MARKS.fullmatch(word) if self._plain else None
+        if parts:
+            letters, marks = parts.groups()
+            return known[letters] + self._marks[marks] if marks else self._merge(blank, self._plain(letters))
         parts = _LETTERS_MARKS.fullmatch(word)
         if not parts:
             return self.encode_whole(blank + word)
-        plain = self._plain if _WESTERN.fullmatch(parts[1]) else None
-        letters = plain(parts[1]) if plain else self._normalizer.normalize_str(parts[1]) if self._normalizer else parts[1]
+        letters = self._normalizer.normalize_str(parts[1]) if self._normalizer else parts[1]
         # Superscripts, fractions and the marks that lower-casing adds are parts of their own.
         if not letters.isalpha():
             return self.encode_whole(blank + word)
-        if parts[2]:
-            return known[parts[1]] + self._marks[parts[2]]
+        return known[parts[1]] + self._marks[parts[2]] if parts[2] else self._merge(blank, letters)
+
+    def _merge(self, blank: str, letters: str) -> bytes:
+        """The ids of a normalised word that is a single part."""
         if not letters.isascii():
             letters = (blank + letters).encode().decode("latin-1").translate(self._letters)
         elif blank:
-            letters = chr(self._letters[32]) + letters
+            letters = self._blank + letters
         ids = [token.id for token in self._model.tokenize(letters)]
         return pack(f"<{len(ids)}I", *ids)
 
@@ -108,6 +114,9 @@ class WordEncoder:
             return self.encode_whole(text)
         first, inner = self._first, self._inner
         if self._drops_space:
+            if self._plain is str.lower and _is_western(text):
+                # Fewer different words to encode and remember.
+                text = text.lower()
             return b"".join([first[word] for word in text.replace("\n", " ").split(" ")])
         if not _single_spaced(text):
             return b"".join([self.encode_whole(part) for part in _WORD_START.split(text)])
@@ -118,6 +127,15 @@ class WordEncoder:
         return self._newline.join(out)
 
 
+def _is_western(text: str) -> bool:
+    """Whether lower-casing the whole text gives what normalising its words does."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> WordEncoder:
     """This process's encoder. Spark reuses its Python workers, so later tasks find the words of earlier ones."""
