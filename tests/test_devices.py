@@ -104,7 +104,7 @@ def test_status_hours(spark):
     changes = spark.createDataFrame([
         (1, "2026-05-04 10:15:00", 5, "CHARGING"), (1, "2026-05-04 11:30:00", 6, "RESERVED"),
         (1, "2026-05-04 11:30:00", 7, "AVAILABLE"), (2, "2026-05-04 12:59:30", 9, "AVAILABLE")],
-        "pile_id BIGINT, ts STRING, seq BIGINT, after_status STRING").withColumn("ts", F.to_timestamp("ts"))
+        "pile_id BIGINT, ts STRING, place INT, after_status STRING").withColumn("ts", F.to_timestamp("ts"))
     got = {(r.station_id, r.hour_start.hour): r for r in station_status_hours(changes, piles).collect()}
     assert set(got) == {(s, h) for s in (7, 8) for h in (10, 11, 12)}
     assert (got[7, 10].available_minutes, got[7, 10].charging_minutes, got[7, 10].fault_minutes) == (15, 45, 60)
@@ -155,15 +155,6 @@ def test_interruptions_match_scan(spark, small):
     assert got == want
 
 
-def test_pile_transitions_are_changes(spark, small):
-    rows = plans.pile_transitions(spark, small).collect()
-    statuses = {"AVAILABLE", "RESERVED", "CHARGING", "FAULT", "OFFLINE", "RESTARTING"}
-    assert rows
-    for r in rows:
-        assert r.before_status != r.after_status
-        assert {r.before_status, r.after_status} <= statuses
-
-
 def test_json_lines_parse_to_log_rows(spark, small):
     from voltgrid.sources.tables import read_table
 

@@ -1,4 +1,4 @@
-"""Device interruptions of orders and the pile status replay.
+"""Device interruptions of orders, and the time that piles spend in each status.
 
 An order is interrupted by the first fault or outage of its pile while the
 order is CREATED or CHARGING. Each order's active span comes from the order
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from voltgrid.functions.numeric import attach_row
 from voltgrid.operators.billing import live_bill
-from voltgrid.operators.folds import Fold, fold_by_key
 
 
 def interruptions(accepted: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -57,83 +56,6 @@ def interrupt_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
         F.when(charging, seconds).alias("seconds"), "coupon_id")
 
 
-# Pile status replay ----------------------------------------------------------
-
-OCCUPIED = ("RESERVED", "CHARGING")
-
-
-class _PileFold(Fold):
-    def start(self, first: dict):
-        return {"status": "AVAILABLE", "order": None}
-
-    def step(self, st, e):
-        before, kind = st["status"], e["event"]
-        after = before
-        if kind == "reserve" and before == "AVAILABLE":
-            after, st["order"] = "RESERVED", e["order_id"]
-        elif kind == "start" and before == "RESERVED" and st["order"] == e["order_id"]:
-            after = "CHARGING"
-        elif kind == "release" and before in OCCUPIED and st["order"] == e["order_id"]:
-            after, st["order"] = "AVAILABLE", None
-        elif kind == "fault" and before not in ("FAULT", "OFFLINE", "RESTARTING"):
-            after, st["order"] = "FAULT", None
-        elif kind == "offline" and before not in ("OFFLINE", "RESTARTING"):
-            after, st["order"] = "OFFLINE", None
-        elif kind == "hello" and before == "OFFLINE" and st["order"] is None:
-            after = "AVAILABLE"
-        elif kind == "restart" and before not in ("RESERVED", "CHARGING", "RESTARTING"):
-            after = "RESTARTING"
-        elif kind == "restart_done" and before == "RESTARTING":
-            after = e["new_status"]
-        st["status"] = after
-        if after == before:
-            return None
-        return {"pile_id": e["pile_id"], "ts": e["ts"], "seq": e["seq"], "event": kind, "order_id": e["order_id"],
-                "before_status": before, "after_status": after}
-
-
-TRANSITION_SCHEMA = ("pile_id BIGINT, ts TIMESTAMP, seq BIGINT, event STRING, order_id BIGINT, before_status STRING, "
-                     "after_status STRING")
-
-
-def pile_transitions(orders: DataFrame, accepted: DataFrame, episodes: DataFrame, restarts: DataFrame) -> DataFrame:
-    """Replay pile status from order and device events; one audit row per change.
-
-    Every pile starts AVAILABLE. Orders reserve, start and release their pile;
-    faults and outages take it down unless it is already down or restarting;
-    a HELLO brings back an unoccupied OFFLINE pile; a restart command puts it
-    in RESTARTING until its ACK comes or five seconds have passed. Commands that
-    were refused or went to an unmanaged pile change nothing.
-    """
-    def ev(frame: DataFrame, kind: str, at: str, order_col: str | None = None, seq: str | None = None,
-           new_status: str | None = None) -> DataFrame:
-        return frame.select(
-            "pile_id", F.col(at).alias("ts"), (F.col(seq) if seq else F.lit(0).cast("bigint")).alias("seq"),
-            F.lit(kind).alias("event"),
-            (F.col(order_col) if order_col else F.lit(None).cast("bigint")).alias("order_id"),
-            (F.col(new_status) if new_status else F.lit(None).cast("string")).alias("new_status"))
-
-    o = orders.where(F.col("created_at").isNotNull())
-    parts = [
-        ev(o, "reserve", "created_at", "order_id"),
-        ev(o.where(F.col("start_at").isNotNull()), "start", "start_at", "order_id"),
-        ev(o.where(F.col("end_at").isNotNull() | F.col("cancelled_at").isNotNull()).withColumn(
-            "_closed", F.coalesce("end_at", "cancelled_at")), "release", "_closed", "order_id"),
-        ev(accepted.where((F.col("type") == "STATUS") & (F.col("status") == "FAULT")), "fault", "ts", seq="seq"),
-        ev(episodes, "offline", "offline_at"),
-        ev(accepted.where(F.col("type") == "HELLO"), "hello", "ts", seq="seq"),
-        ev(restarts.where(F.col("outcome").isin("acked", "timeout")), "restart", "command_ts", seq="command_seq"),
-        ev(restarts.where(F.col("outcome").isin("acked", "timeout")).withColumn("_done", F.coalesce(
-            "ack_ts", F.col("command_ts") + F.expr("INTERVAL 5 SECONDS"))), "restart_done", "_done", seq="command_seq",
-            new_status="new_status"),
-    ]
-    timeline = parts[0]
-    for p in parts[1:]:
-        timeline = timeline.unionByName(p)
-    return fold_by_key(timeline.where(F.col("pile_id").isNotNull()), "pile_id", ["ts", "seq"], _PileFold,
-                       TRANSITION_SCHEMA)
-
-
 # Time per status -------------------------------------------------------------
 
 STATUSES = ("AVAILABLE", "RESERVED", "CHARGING", "FAULT", "OFFLINE", "RESTARTING")
@@ -151,10 +73,10 @@ def station_status_hours(transitions: DataFrame, piles: DataFrame) -> DataFrame:
         F.col("first").isNotNull())
     known = attach_row(piles.select(F.col("id").alias("pile_id"), "station_id", "status"), span)
     begin, end = F.col("first") * _HOUR, (F.col("last") + 1) * _HOUR
-    # Sequence -1 puts the stored status before any transition at the same instant.
-    changes = known.select("pile_id", begin.alias("since"), F.lit(-1).cast("bigint").alias("seq"), "status").unionByName(
-        transitions.select("pile_id", at.alias("since"), "seq", F.col("after_status").alias("status")))
-    following = Window.partitionBy("pile_id").orderBy("since", "seq")
+    # Place -1 puts the stored status before any transition at the same instant.
+    changes = known.select("pile_id", begin.alias("since"), F.lit(-1).alias("place"), "status").unionByName(
+        transitions.select("pile_id", at.alias("since"), "place", F.col("after_status").alias("status")))
+    following = Window.partitionBy("pile_id").orderBy("since", "place")
     spells = changes.withColumn("until", F.lead("since").over(following)).join(
         known.select("pile_id", "station_id", end.alias("end")), "pile_id").withColumn("until", F.coalesce("until", "end"))
     hours = spells.where("until > since").withColumn("hour", F.explode(F.sequence(

@@ -148,7 +148,8 @@ def active_orders(spark: SparkSession, root: str) -> DataFrame:
                                          "amount_fen")
 
 
-def _quotes(spark: SparkSession, root: str) -> DataFrame:
+def order_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """The checks and tariff of every order request, with its user, pile and coupon."""
     requests = dedupe_seq(_t(spark, root, "order_event")).where(F.col("action") == "CREATE")
     return billing.quote_orders(requests, _t(spark, root, "app_user"), _orders(spark, root),
                                 _t(spark, root, "charge_pile"), _t(spark, root, "charge_station"),
@@ -156,7 +157,7 @@ def _quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _quotes(spark, root).select("seq", "order_id", "code", "price_fen_per_kwh", "service_fee_fen_per_kwh",
+    return order_quotes(spark, root).select("seq", "order_id", "code", "price_fen_per_kwh", "service_fee_fen_per_kwh",
                                        "discount_rate")
 
 
@@ -176,7 +177,7 @@ def replayed_orders(spark: SparkSession, root: str, interrupted: DataFrame | Non
         events = events.unionByName(interrupted.select(
             "order_id", F.col("interrupted_at").alias("ts"), F.lit(billing.INTERRUPT).alias("action"),
             F.lit(2**63 - 1).alias("seq")), allowMissingColumns=True)
-    return billing.replay_orders(events, _quotes(spark, root), _t(spark, root, "app_user"))
+    return billing.replay_orders(events, order_quotes(spark, root), _t(spark, root, "app_user"))
 
 
 def run_order_replay(spark: SparkSession, root: str, workspace: Workspace) -> None:

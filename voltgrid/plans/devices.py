@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltgrid.operators import billing, catalog, interruptions
+from voltgrid.operators import billing, catalog, interruptions, pile_status
 from voltgrid.operators import devices as ops
-from voltgrid.plans.business import merge_orders, replayed_orders
+from voltgrid.plans.business import merge_orders, order_quotes, replayed_orders
 from voltgrid.plans.store import Workspace
 from voltgrid.sources.tables import dedupe_seq, read_table
 from voltgrid.streaming import devices as stream
+from voltgrid.streaming import piles as piles_stream
 
 # Instant the live device state is evaluated at.
 DEVICE_AS_OF = "2025-05-01T00:00:00Z"
@@ -90,10 +91,20 @@ def interrupt_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pile_transitions(spark: SparkSession, root: str) -> DataFrame:
-    accepted = accepted_events(spark, root)
-    episodes = ops.offline_episodes(accepted)
-    restarts = ops.restart_outcomes(_events(spark, root), accepted, read_table(spark, root, "charge_pile"), episodes)
-    return interruptions.pile_transitions(_replayed_bills(spark, root), accepted, episodes, restarts)
+    """Every change of a pile's status, from the stored status on."""
+    events = pile_status.message_events(accepted_events(spark, root)).unionByName(
+        pile_status.order_events(dedupe_seq(read_table(spark, root, "order_event"))))
+    return pile_status.transitions(pile_status.replay(events, pile_status.stored_states(read_table(spark, root, "charge_pile"))))
+
+
+def live_pile_status(spark: SparkSession, root: str) -> DataFrame:
+    """Stream both logs to their end and return every pile's status, with the orders that outages and faults hit written beside."""
+    workspace, piles = Workspace.fresh(spark, "live_pile_status"), read_table(spark, root, "charge_pile")
+    piles_stream.start_pile_status(spark, piles_stream.pile_events(spark, root, piles), piles, workspace).awaitTermination()
+    piles_stream.close_stream(spark, piles, workspace)
+    changes = piles_stream.audit_log(spark, workspace)
+    pile_status.interrupted_orders(changes, order_quotes(spark, root), piles).write.parquet(workspace.path("interrupted_orders"))
+    return pile_status.live_status(changes, piles)
 
 
 def station_status_hours(spark: SparkSession, root: str) -> DataFrame:
