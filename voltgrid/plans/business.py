@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltgrid.functions.clock import ntz
-from voltgrid.operators import accounts, billing, catalog, reports
+from voltgrid.operators import accounts, billing, catalog, payments, reports
 from voltgrid.plans.store import Workspace
 from voltgrid.sources.tables import dedupe_seq, orders_current, read_table
 
@@ -253,6 +253,55 @@ def wallet_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.select("seq", "user_id", "request_id", "kind", "outcome", "balance_after")
 
 
+def run_settlement(spark: SparkSession, root: str, workspace: Workspace) -> None:
+    """Bring the workspace's payments up to date with the order and wallet logs.
+
+    The commit marker holds the last event of either log. A later run replays only
+    users with newer events, from their opening balance, and replaces their rows:
+    nobody is charged twice. Users, coupons and piles are written with what the payments change.
+    """
+    orders, wallets = dedupe_seq(_t(spark, root, "order_event")), dedupe_seq(_t(spark, root, "wallet_event"))
+    newest = [log.agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0] for log in (orders, wallets)]
+    done = workspace.committed_attempt("payments")
+    creators = orders.where(F.col("action") == "CREATE").select("order_id", F.col("user_id").alias("owner")).distinct()
+    if done:
+        marker = workspace.commits().where(F.col("attempt") == done).first()
+        last = [int(marker["order_seq"]), int(marker["wallet_seq"])]
+        if newest == last:
+            return
+        touched = orders.where(F.col("seq") > last[0]).join(creators, "order_id").select(F.col("owner").alias("user_id")).union(
+            wallets.where(F.col("seq") > last[1]).select("user_id")).distinct().checkpoint()
+        creators = creators.join(touched.withColumnRenamed("user_id", "owner"), "owner", "left_semi")
+        orders, wallets = orders.join(creators, "order_id", "left_semi"), wallets.join(touched, "user_id", "left_semi")
+    users, piles = _t(spark, root, "app_user"), _t(spark, root, "charge_pile")
+    bills = billing.bill_replayed(billing.replay_orders(orders, order_quotes(spark, root), users), piles)
+    attempt = workspace.new_attempt()
+    bills.where("end_at is not null").write.parquet(workspace.attempt_path("bills", attempt))
+    bills = spark.read.parquet(workspace.attempt_path("bills", attempt))
+    replayed = payments.replay_wallets(bills, orders, wallets, users, _t(spark, root, "membership_product"))
+    replayed.write.parquet(workspace.attempt_path("wallets", attempt))
+    replayed = spark.read.parquet(workspace.attempt_path("wallets", attempt))
+    tables = {"settlements": payments.settlements(bills, orders, replayed), "balances": payments.closing_balances(replayed)}
+    for name, rows in tables.items():
+        if done:
+            old = spark.read.parquet(workspace.attempt_path(name, done))
+            rows = rows.unionByName(old.join(touched, "user_id", "left_anti"))
+        rows.write.parquet(workspace.attempt_path(name, attempt))
+    settled, balances = (spark.read.parquet(workspace.attempt_path(name, attempt)) for name in tables)
+    payments.charge_users(users, balances).write.parquet(workspace.attempt_path("app_user", attempt))
+    payments.use_coupons(_t(spark, root, "coupon"), settled).write.parquet(workspace.attempt_path("coupon", attempt))
+    payments.add_usage(piles, settled).write.parquet(workspace.attempt_path("charge_pile", attempt))
+    workspace.commit("payments", attempt, {"order_seq": newest[0], "wallet_seq": newest[1]})
+
+
+def settle_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Replay orders and wallets together; return every stopped order with its payment."""
+    workspace = Workspace.fresh(spark, "settle_orders")
+    run_settlement(spark, root, workspace)
+    return workspace.read_committed("settlements", "payments").select(
+        "order_id", "user_id", "amount_fen", "status", "attempts", "paid_at", "balance_after")
+
+
 def membership_periods(spark: SparkSession, root: str) -> DataFrame:
     return billing.membership_periods(wallet_ledger_frame(spark, root), _t(spark, root, "app_user"),
                                       _t(spark, root, "membership_product"))
