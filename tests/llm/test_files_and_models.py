@@ -92,6 +92,28 @@ def test_archives(spark):
                                          "response" if original == page else "revisit", None if original == page else original)
 
 
+def test_archives_with_versions_everywhere(spark):
+    # Made-up pages and addresses that hold the line between records, or its beginning, at their ends and at chunk ends.
+    version = "WARC/1.1"
+    html = [version, version + "\r\n", "x" * 12 + version, version * 3, "\r\n\r\n" + version, "WARC/1.1\r\n\r\nWARC/1."]
+    pages = spark.createDataFrame([(i, f"http://example.org/{version}", payload) for i, payload in enumerate(html)],
+                                  "page_id bigint, url string, html string")
+    for size in (5, 8, 20, 1000):
+        rows = {row.page_id: row.payload_digest for row in warc.archive_pages(pages, chunk_bytes=size).collect()}
+        assert rows == {i: base64.b32encode(hashlib.sha1(payload.encode()).digest()).decode() for i, payload in enumerate(html)}
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 8, 16, 32, 64])
+def test_close_vectors_share_a_filter(size):
+    make = np.random.default_rng(size + 100)
+    one, other = make.normal(size=(2, 2000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.955 * one + np.sqrt(1 - 0.955**2) * other / np.linalg.norm(other, axis=1, keepdims=True) if size > 1 else one
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(embeddings.list_filters(one), embeddings.list_filters(other))]
+    assert np.mean(shared) >= 0.99
+
+
 def test_vectors(spark):
     random_state = np.random.default_rng(5)
     centres = random_state.normal(size=(40, 64))

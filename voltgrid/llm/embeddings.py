@@ -14,7 +14,7 @@ blocks of bounded size that are compared block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from voltgrid.llm.common import connected_components, map_arrow, shuffle_partitions, stored
 from voltgrid.llm.links import join_labels
 
-# Directions of one code: DIRECTIONS to the power BLOCKS. Several independent codes serve every vector alike; with these
-# values, vectors get about 28 filters, and 99% of pairs with a cosine of 0.955 share one.
+# Directions of one code: DIRECTIONS to the power BLOCKS, fewer if a block has under five coordinates. Several independent codes serve every vector alike.
 CODES, BLOCKS, DIRECTIONS = 8, 2, 256
-# Dot products above CAP / sqrt(dimensions) pass.
-CAP = 3.7
+# The cap is set so that all but MISSED of random pairs with a cosine of CLOSE share a filter, tried on TRIALS pairs.
+CLOSE, MISSED, TRIALS = 0.955, 0.002, 600
 # Vectors of a filter that are compared at a time.
 CROWD = 1024
 VECTORS_AT_ONCE = 1024
@@ -39,13 +38,43 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+@lru_cache(maxsize=64)
 def _code(dimensions: int, code: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation and each block's directions, the same in every task."""
     random = np.random.default_rng([dimensions, code])
     rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
     sizes = [len(part) for part in np.array_split(np.arange(dimensions), BLOCKS)]
-    return rotation, [_unit(random.normal(size=(DIRECTIONS, size))) / np.sqrt(BLOCKS) if size else np.zeros((1, 0))
-                      for size in sizes]
+    counts = [min(DIRECTIONS, 4**size // 2) for size in sizes]
+    return rotation, [np.array([[1.0], [-1.0]]) / np.sqrt(BLOCKS) if size == 1 else
+                      _unit(random.normal(size=(count, size))) / np.sqrt(BLOCKS) if size else np.zeros((1, 0))
+                      for size, count in zip(sizes, counts)]
+
+
+@lru_cache(maxsize=64)
+def filter_cap(dimensions: int) -> float:
+    """The dot product with a direction above which a vector of so many coordinates is listed there."""
+    random = np.random.default_rng(dimensions)
+    one = _unit(random.normal(size=(TRIALS, dimensions)))
+    other = random.normal(size=(TRIALS, dimensions))
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    if dimensions > 1:
+        other = CLOSE * one + np.sqrt(1 - CLOSE**2) * _unit(other)
+    else:
+        other = one
+    shared = np.full(TRIALS, -1.0)
+    for code in range(CODES):
+        scores = [_scores(vectors, code) for vectors in (one, other)]
+        for pair in range(TRIALS):
+            sums = [np.add.outer(first[pair], second[pair]) for first, second in scores]
+            shared[pair] = max(shared[pair], np.minimum(*sums).max())
+    return float(np.quantile(shared, MISSED))
+
+
+def _scores(vectors: np.ndarray, code: int) -> list[np.ndarray]:
+    """Each block's dot products with its directions."""
+    rotation, directions = _code(vectors.shape[1], code)
+    parts = np.split(vectors @ rotation, np.cumsum([d.shape[1] for d in directions])[:-1], axis=1)
+    return [part @ d.T for part, d in zip(parts, directions)]
 
 
 def list_filters(vectors: np.ndarray) -> list[np.ndarray]:
@@ -54,11 +83,9 @@ def list_filters(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def _list_filters(vectors: np.ndarray, code: int) -> list[np.ndarray]:
-    rotation, directions = _code(vectors.shape[1], code)
-    parts = np.split(vectors @ rotation, np.cumsum([d.shape[1] for d in directions])[:-1], axis=1)
-    scores = [part @ d.T for part, d in zip(parts, directions)]
+    scores = _scores(vectors, code)
     row, number, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-    cap = CAP / np.sqrt(vectors.shape[1])
+    cap = filter_cap(vectors.shape[1])
     best_left = sum(score.max(axis=1) for score in scores)
     for score in scores:
         # Drop what the best continuation can't lift over the cap.
@@ -153,8 +180,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     (whether it is that one). A few links near the threshold may be missed, none
     is made up. Vectors that are null, empty, zero or hold null or non-finite
     components link with nothing. Equal vectors are compared once and counted
-    each. Vectors of under 40 coordinates can't exceed a cap reliably, so only equal
-    ones of them are sure to be linked. Other columns are ignored.
+    each. Vectors of different length never link. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

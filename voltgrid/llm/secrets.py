@@ -8,6 +8,7 @@ they are searched. Rules without mandatory trigrams search every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,9 @@ RULES = BASE_RULES + SERVICE_RULES
 
 REDACTED = "[secret]"
 
+# Results are put aside after so many matches. One growing result would be copied for each match.
+BLOCK = 256
+
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The index: ``trigram``, ``id``, ``hash`` for each document that has it in its lower-case text."""
@@ -70,20 +74,40 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("length"),
                                     (F.length(value(match)) >= rule.least).alias("kept")))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-
     def step(seen: Column, match: Column) -> Column:
         start = seen["end"] + match["gap"]
         end = start + F.coalesce(match["length"], F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
                                 F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("end"), F.when(match["kept"], F.concat(seen["spans"], span))
-                        .otherwise(seen["spans"]).alias("spans"))
+        return F.struct(end.alias("end"), F.when(match["kept"], F.concat(seen["out"], span)).otherwise(seen["out"]).alias("out"))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("end"), none.alias("spans")), step, lambda seen: seen["spans"])
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    spans = F.flatten(_in_blocks(found, none, lambda end, _: F.struct(end.alias("end"), none.alias("out")), step))
     return F.when(F.regexp_like(text, F.lit(rule.pattern)), spans).otherwise(none)
 
 
+def _in_blocks(items: Column, nothing: Column, begin: Callable[[Column, Column], Column],
+               step: Callable[[Column, Column], Column]) -> Column:
+    """Goes through ``items`` with a running ``end`` and returns each block's ``out``.
+
+    ``begin`` gets the end so far and the block, and returns the struct that ``step`` carries on.
+    """
+    def block(seen: Column, number: Column, whole: Column) -> Column:
+        part = F.slice(whole, number * BLOCK + 1, F.lit(BLOCK))
+        # Bound as an array element, like ``items`` below, so that it is worked out once.
+        done = F.transform(F.array(part), lambda own: F.aggregate(own, begin(seen["last"]["end"], own), step, lambda last: F.struct(
+            last["end"].alias("end"), last["out"].alias("out"))))
+        return F.struct(done[0].alias("last"), F.concat(seen["outs"], F.array(seen["last"]["out"])).alias("outs"))
+
+    def through(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / BLOCK).cast("int"))
+        return F.aggregate(numbers, first, lambda seen, number: block(seen, number, whole),
+                           lambda seen: F.concat(seen["outs"], F.array(seen["last"]["out"])))
+
+    first = F.struct(F.struct(F.lit(0).alias("end"), nothing.alias("out")).alias("last"), F.slice(F.array(nothing), 1, 0).alias("outs"))
+    return F.transform(F.array(items), through)[0]
+
+
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Rows ``id``, ``hash``, ``doc`` (the input row) and ``spans``, sorted by start and then rule.
 
@@ -122,13 +146,19 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced by ``[secret]``; ``n_chars`` follows if there is one."""
     text = F.col("doc.text")
 
+    def begin(end: Column, spans: Column) -> Column:
+        # The block's own stretch of text, as finding a place takes time in proportion to it.
+        length = F.greatest(F.array_max(spans["end"]) - end, F.lit(0))
+        return F.struct(end.alias("end"), F.lit("").alias("out"), end.alias("from"), F.substring(text, end + 1, length).alias("part"))
+
     def step(seen: Column, span: Column) -> Column:
-        before = F.substring(text, seen["end"] + 1, F.greatest(span["start"] - seen["end"], F.lit(0)))
-        marked = F.when(span["start"] >= seen["end"], F.concat(seen["text"], before, F.lit(REDACTED)))
-        return F.struct(F.greatest(seen["end"], span["end"]).alias("end"), marked.otherwise(seen["text"]).alias("text"))
+        before = F.substring(seen["part"], seen["end"] - seen["from"] + 1, F.greatest(span["start"] - seen["end"], F.lit(0)))
+        marked = F.when(span["start"] >= seen["end"], F.concat(seen["out"], before, F.lit(REDACTED)))
+        return F.struct(F.greatest(seen["end"], span["end"]).alias("end"), marked.otherwise(seen["out"]).alias("out"),
+                        seen["from"].alias("from"), seen["part"].alias("part"))
 
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("text")), step,
-                        lambda seen: F.concat(seen["text"], F.substring(text, seen["end"] + 1, F.length(text))))
+    clean = F.concat(F.array_join(_in_blocks(F.col("spans"), F.lit(""), begin, step), ""),
+                     F.substring(text, F.array_max("spans.end") + 1, F.length(text)))
     changed = scan_secrets(docs).select("doc", F.when(F.size("spans") > 0, clean).otherwise(text).alias("clean"))
     columns = {"text": F.col("clean")} | ({"n_chars": F.when(F.col("doc.n_chars").isNotNull(), F.length("clean")).cast(
         docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})

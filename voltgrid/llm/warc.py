@@ -7,7 +7,8 @@ way back: the reader passes over the chunks and updates a digest with each.
 
 Spark's text source writes and reads the archives, on any storage it knows, and
 commits only finished tasks. The version line that opens every record serves as
-the separator. A payload that holds this line is cut inside it.
+the separator. A payload that holds the version is cut inside it, wherever it stands, as
+a line end may follow in the file.
 """
 
 from __future__ import annotations
@@ -61,19 +62,20 @@ def chunk_table(pages: DataFrame, revisit_bytes: int = 0, chunk_bytes: int = CHU
     typed = read.join(first, "sha1", "left").withColumn("digest", _base32(F.col("sha1")))
     typed = typed.withColumn("refers_to", F.when(F.col("first_id") != F.coalesce("page_id", F.lit(NO_ID)),
                                                  F.col("first_id")))
-    typed = typed.withColumn("data", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
-    # Chunks begin every chunk_bytes, and inside each separator that the payload holds.
-    size, data = F.octet_length("data"), F.col("data")
+    typed = typed.withColumn("own", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(""))
+    typed = typed.withColumn("data", F.col("own").cast("binary"))
+    # Chunks begin every chunk_bytes, and inside each version that the payload holds.
+    size, data = F.octet_length("data"), F.col("own")
     regular = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(chunk_bytes))
-    cuts = F.aggregate(F.split(data, r"(?<=W)(?=ARC/1[.]1\r\n)"), F.array(F.lit(0)),
+    cuts = F.aggregate(F.split(data, r"(?<=W)(?=ARC/1[.]1)"), F.array(F.lit(0)),
                        lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + F.octet_length(part))))
     cuts = F.filter(cuts, lambda end: end < size)
-    starts = F.when(F.contains(data, F.lit(VERSION)), F.array_sort(F.array_union(regular, cuts))).otherwise(regular)
+    starts = F.when(F.contains(data, F.lit(VERSION.strip())), F.array_sort(F.array_union(regular, cuts))).otherwise(regular)
     rows = typed.withColumn("starts", starts).select("*", F.posexplode("starts").alias("place", "start"))
     end = F.coalesce(F.get("starts", F.col("place") + 1), size)
     return rows.select(
         _record_id(F.col("page_id"), F.col("digest")).alias("record_id"), (F.col("place") + 1).alias("chunk"),
-        F.size("starts").alias("chunks"), F.substring(data.cast("binary"), F.col("start") + 1, end - F.col("start")).alias("data"),
+        F.size("starts").alias("chunks"), F.substring("data", F.col("start") + 1, end - F.col("start")).alias("data"),
         "page_id", "url", "digest", "refers_to", F.octet_length("payload").alias("payload_bytes"))
 
 
@@ -89,7 +91,7 @@ def write_archives(chunks: DataFrame, folder: str) -> None:
         _header("WARC-Type", F.when(revisit, "revisit").when(first, "response").otherwise("continuation")),
         _header("WARC-Record-ID", own_id),
         _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        _header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
+        _header("WARC-Target-URI", F.replace(F.regexp_replace("url", r"[\x00-\x20]", "%20"), F.lit(VERSION.strip()), F.lit("%57ARC/1.1"))),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _header("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to"), F.col("digest")))),
@@ -141,6 +143,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blank_line(data: memoryview, step: int = 2048) -> int:
     """Where the header's end begins; only the first bytes are looked at."""
     while (found := bytes(data[:step]).find(b"\r\n\r\n")) < 0:
+        if step >= len(data):
+            raise ValueError(f"damaged record without a blank line: {bytes(data[:100])}")
         step *= 2
     return found
 
