@@ -49,6 +49,16 @@ def test_duplicate_items(spark):
     assert _rules(spark, [doc]) == [{"duplicate"}]
 
 
+def test_blank_names_and_large_counts(spark):
+    """Tabs and line ends alone are no name, and a count that no station can have is left blank."""
+    blank = json.loads(_doc())
+    blank["batchId"] = "\t\n"
+    assert _rules(spark, [_doc(modelName="\t"), json.dumps(blank)]) == [{"model"}, {"batch_id"}]
+    docs = spark.createDataFrame([("b", dt.datetime(2027, 2, 9), _doc(predictedAvailableCount=3_000_000_000))],
+                                 "batch_id STRING, received_at TIMESTAMP, document STRING")
+    assert [r.predicted_available_count for r in ops.sanitize_feed(ops.upload_items(ops.parse_uploads(docs))).collect()] == [None]
+
+
 def test_levels(spark):
     from pyspark.sql import functions as F
 
@@ -135,3 +145,24 @@ def test_accuracy_counts_an_instant_once(spark):
     uploads = ops.parse_uploads(docs)
     found = ops.accuracy(ops.upload_items(uploads), uploads, hourly).where("station_id = 8").collect()
     assert [(r.pairs, round(r.mae, 6), r.level_hits) for r in found] == [(1, 0.3, 0)]
+
+
+def test_watched_forecasts_match_plain_means(spark, medium):
+    from voltgrid.plans.sessions import hourly_series
+
+    loads = {(r.station_id, r.hour_start): r.station_load for r in hourly_series(spark, medium).collect()}
+    workspace, hour, groups = Workspace.fresh(spark, "test_watch"), dt.timedelta(hours=1), {}
+    plans.run_prediction_import(spark, medium, workspace, "prediction_upload")
+    for p in workspace.read_all_committed("prediction", plans.IMPORTS).collect():
+        h = int(p.horizon[:-1])
+        now, before = ([loads.get((p.station_id, p.prediction_time - hour * (i + week))) for i in range(h)] for week in (0, 168))
+        if None not in now + before:
+            actual, baseline = sum(now) / h, sum(before) / h
+            groups.setdefault((p.batch_id, p.horizon, p.model_name), []).append((abs(p.predicted_load - actual), abs(baseline - actual)))
+    found = {(r.batch_id, r.horizon, r.model_name): r for r in plans.forecast_watch(spark, medium).collect()}
+    assert found.keys() == groups.keys() and found
+    for key, pairs in groups.items():
+        mae, baseline = (sum(column) / len(pairs) for column in zip(*pairs))
+        row = found[key]
+        assert row.pairs == len(pairs) and row.retrain == (row.mae >= 0.99 * row.baseline_mae)
+        assert abs(row.mae - mae) < 1e-9 and abs(row.baseline_mae - baseline) < 1e-9

@@ -47,6 +47,12 @@ def test_parsers(spark):
     assert row.k == "12 MILL LANE|0456"
 
 
+def test_absurd_duration_is_invalid(spark):
+    # Made-up rows: hours that fit 64 bits, but not as seconds.
+    rows = [_row("2025-04-01T10:00:00-04:00", f"{hours}:00:00", "5") for hours in ("9999999999999999", "30")]
+    assert [r.status for r in ops.classify(_raw(spark, rows), _mapping(spark)).orderBy("duration_seconds").collect()] == ["invalid", "accepted"]
+
+
 def test_first_status_wins(spark):
     # Made-up feed rows covering each rule.
     rows = [

@@ -26,24 +26,5 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp")
-
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds between two timestamps of the same kind (floor)."""
-    return F.floor(
-        (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1_000_000)
-    ).cast("bigint")
-
-
 def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-
-
-def hour_floor(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
-def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)

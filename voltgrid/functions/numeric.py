@@ -10,11 +10,6 @@ HIGH_LOAD = 0.7
 MEDIUM_LOAD = 0.4
 
 
-def round_half_up(value: Column, scale: int = 0) -> Column:
-    """Half away from zero (money)."""
-    return F.round(value, scale)
-
-
 def round_half_even(value: Column, scale: int = 0) -> Column:
     """Banker's rounding (forecast outputs)."""
     return F.bround(value, scale)

@@ -304,10 +304,6 @@ def active_order_per_user(orders: DataFrame) -> DataFrame:
     return latest.select("o.*")
 
 
-def as_of_column(value: str) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 # Results stated in SQL (DuckDB, tables as views under their names) stating what the listings return.
 STATION_AVAILABILITY_SQL = """
 SELECT s.id AS station_id, s.station_no, s.name, s.district, s.longitude, s.latitude,

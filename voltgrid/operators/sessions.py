@@ -51,11 +51,11 @@ _DURATION = r"^\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*$"
 
 
 def parse_duration_seconds(text: Column) -> Column:
-    """``H:MM:SS`` (hours may exceed 23; minutes and seconds 0-59) -> seconds, else null."""
+    """``H:MM:SS`` (hours may exceed 23; minutes and seconds 0-59) -> seconds; null if malformed or over 64 bits."""
     part = [F.regexp_extract(text, _DURATION, i).try_cast("bigint") for i in (1, 2, 3)]
     h, m, s = part
     ok = text.rlike(_DURATION) & h.isNotNull() & m.between(0, 59) & s.between(0, 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return F.when(ok, F.try_add(F.try_multiply(h, F.lit(3600)), m * 60 + s))
 
 
 def parse_energy(text: Column) -> Column:

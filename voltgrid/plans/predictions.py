@@ -15,8 +15,8 @@ PREDICTION_AS_OF = "2025-04-15T00:00:00Z"
 IMPORTS = "prediction-import"
 
 
-def _parsed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    uploads = ops.parse_uploads(read_table(spark, root, "prediction_doc"))
+def _parsed(spark: SparkSession, root: str, table: str = "prediction_doc") -> tuple[DataFrame, DataFrame]:
+    uploads = ops.parse_uploads(read_table(spark, root, table))
     return uploads, ops.upload_items(uploads)
 
 
@@ -33,8 +33,8 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
     return ops.validation_report(uploads, items)
 
 
-def run_prediction_import(spark: SparkSession, root: str, workspace: Workspace) -> DataFrame:
-    """Import every upload into ``workspace`` idempotently; returns the outcome per upload.
+def run_prediction_import(spark: SparkSession, root: str, workspace: Workspace, table: str = "prediction_doc") -> DataFrame:
+    """Import every upload of ``table`` into ``workspace`` idempotently; returns the outcome per upload.
 
     Predictions and batch rows are written under an attempt of their own, and the
     commit marker follows last. Readers see committed attempts only, so a run
@@ -42,7 +42,7 @@ def run_prediction_import(spark: SparkSession, root: str, workspace: Workspace)
     ``already_imported`` and new prediction ids continue after the largest
     stored one, so re-running adds no rows.
     """
-    uploads, items = _parsed(spark, root)
+    uploads, items = _parsed(spark, root, table)
     uploads = uploads.persist()
     stations = read_table(spark, root, "charge_station")
     piles = read_table(spark, root, "charge_pile")
@@ -107,3 +107,14 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
     uploads, items = _parsed(spark, root)
     return ops.accuracy(items, uploads, hourly_series(spark, root))
+
+
+def forecast_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Import the uploaded forecasts and compare each batch with the load that followed, to see which models need retraining."""
+    from voltgrid.plans.sessions import hourly_series
+
+    workspace = Workspace.fresh(spark, "forecast_watch")
+    run_prediction_import(spark, root, workspace, "prediction_upload")
+    ops.watch_forecasts(workspace.read_all_committed("prediction", IMPORTS), hourly_series(spark, root)).write.parquet(
+        workspace.path("forecast_watch"))
+    return spark.read.parquet(workspace.path("forecast_watch"))

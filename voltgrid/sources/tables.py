@@ -73,6 +73,7 @@ SCHEMAS: dict[str, str] = {
         "station_id BIGINT, admin_id BIGINT"
     ),
     "prediction_doc": "batch_id STRING, received_at TIMESTAMP, document STRING",
+    "prediction_upload": "batch_id STRING, received_at TIMESTAMP, document STRING",
     "route_response": "route_id BIGINT, requested_at TIMESTAMP, station_id BIGINT, mode STRING, response STRING",
 }
 
@@ -146,19 +147,6 @@ def with_file_row_number(frame: DataFrame, metadata: bool = True) -> DataFrame:
     return numbered
 
 
-def users_current(users: DataFrame) -> DataFrame:
-    """Users in the current schema: membership fields an older export lacks take defaults.
-
-    An ``is_member`` null marks an older export; each of the four fields that is
-    null takes its default (false, 0 days, no expiry, 10000 bps).
-    """
-    return users.withColumns({
-        "is_member": F.coalesce(F.col("is_member"), F.lit(False)),
-        "membership_remaining_days": F.coalesce(F.col("membership_remaining_days"), F.lit(0)),
-        "membership_discount_bps": F.coalesce(F.col("membership_discount_bps"), F.lit(10000)),
-    })
-
-
 def orders_current(orders: DataFrame) -> DataFrame:
     """Orders in the current schema: a null ``discount_rate`` means 100 (no discount)."""
     return orders.withColumn("discount_rate", F.coalesce(F.col("discount_rate"), F.lit(100)))
