@@ -39,13 +39,23 @@ def revenue_summary(orders: DataFrame, as_of: Column) -> DataFrame:
 def revenue_trend(orders: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
     """Revenue, energy and completed orders per paid day for the last ``days`` days, zeros included."""
     today = F.to_date(as_of)
-    spine = orders.sparkSession.range(1).select(
-        F.explode(F.sequence(F.date_sub(today, days - 1), today)).alias("day"))
     recent = (F.col("paid_at") >= F.date_sub(today, days - 1).cast("timestamp_ntz")) & (
         F.col("paid_at") < F.date_add(today, 1).cast("timestamp_ntz"))
-    daily = completed(orders).where(recent).groupBy(F.to_date("paid_at").alias("day")).agg(
+    return trend_of_days(daily_totals(orders.where(recent)), as_of, days)
+
+
+def daily_totals(orders: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, energy and number of completed orders per paid day (null where it is missing) and ``keys``."""
+    return orders.where(F.col("status") == "COMPLETED").groupBy(*keys, F.to_date("paid_at").alias("day")).agg(
         F.sum("amount_fen").alias("revenue_fen"), F.sum("energy_kwh").alias("energy_kwh"),
         F.count(F.lit(1)).alias("orders"))
+
+
+def trend_of_days(daily: DataFrame, as_of: Column, days: int) -> DataFrame:
+    """The last ``days`` days of ``daily_totals``, zeros included."""
+    today = F.to_date(as_of)
+    spine = daily.sparkSession.range(1).select(
+        F.explode(F.sequence(F.date_sub(today, days - 1), today)).alias("day"))
     return spine.join(daily, "day", "left").select(
         "day",
         F.coalesce(F.col("revenue_fen"), F.lit(0)).cast("bigint").alias("revenue_fen"),
@@ -79,6 +89,19 @@ def dashboard_summary(orders: DataFrame, piles: DataFrame, as_of: Column) -> Dat
               ).alias("today_revenue_fen"),
         F.count_if(F.col("status") == "COMPLETED").alias("completed_orders"),
     )
+    return _with_occupancy(order_part, piles)
+
+
+def summary_of_days(daily: DataFrame, piles: DataFrame, as_of: Column) -> DataFrame:
+    """``dashboard_summary`` from ``daily_totals``."""
+    today = F.col("day") == F.to_date(as_of)
+    return _with_occupancy(daily.agg(
+        F.sum(F.when(today, F.col("energy_kwh"))).alias("today_energy_kwh"),
+        F.sum(F.when(today, F.col("revenue_fen"))).alias("today_revenue_fen"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("completed_orders")), piles)
+
+
+def _with_occupancy(order_part: DataFrame, piles: DataFrame) -> DataFrame:
     pile_part = piles.agg(
         F.count_if(F.col("status").isin("RESERVED", "CHARGING")).alias("occupied_piles"),
         F.count(F.lit(1)).alias("total_piles"),

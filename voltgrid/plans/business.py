@@ -373,7 +373,5 @@ def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
     from voltgrid.streaming import dashboard
 
     workspace = Workspace.fresh(spark, "live_dashboard")
-    query = dashboard.start_dashboard(spark, root, workspace, BUSINESS_AS_OF, imported_predictions(spark, root),
-                                      available_now=True)
-    query.awaitTermination()
+    dashboard.Dashboard(spark, root, workspace, BUSINESS_AS_OF, lambda: imported_predictions(spark, root)).refresh(0)
     return dashboard.latest_topics(spark, workspace)
