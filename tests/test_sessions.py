@@ -87,6 +87,53 @@ def test_level_carries_through_idle_hours(spark):
     assert [p for _, p in peaks] == [2, 1, 1, 1]
 
 
+def _broadcast_parts(frame):
+    """The text of every broadcast step in the plan that ``frame`` was run with, with all steps below it."""
+    frame.collect()
+    lines = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            yield "\n".join(lines[i:end])
+
+
+def _broadcasts_series(frame):
+    return sum("sequence(" in part and "min(h" in part or "sequence(h#" in part for part in _broadcast_parts(frame))
+
+
+def _year_apart(spark):
+    # Two made-up sessions, a year apart: two rows that grow into thousands.
+    hour, year = 3600, 365 * 24
+    return spark.createDataFrame([(1, 2, 0, hour, 1.0), (1, 2, year * hour, (year + 1) * hour, 1.0)], (
+        "station_id BIGINT, port_count INT, start_s BIGINT, end_s BIGINT, energy_kwh DOUBLE")).checkpoint()
+
+
+def test_filled_series_is_not_broadcast(spark):
+    year = 365 * 24
+    hourly = ops.hourly_load(_year_apart(spark))
+    assert not _broadcasts_series(hourly)
+    rows = hourly.orderBy("hour_start").collect()
+    assert len(rows) == year + 1
+    assert [r.peak_occupied_count for r in rows] == [1] + [0] * (year - 1) + [1]
+    assert [r.session_starts for r in rows] == [1] + [0] * (year - 1) + [1]
+
+
+def test_history_rules_share_one_pass(spark):
+    start = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [(1, 0, 0.5, 1, 1.0, 4), (1, 0, 0.5, 1, 1.0, 4), (1, 1, 1.5, 1, 1.0, 4), (1, 3, 0.5, -1, 1.0, 4),
+            (2, 0, 0.5, 1, 1.0, 4), (2, 1, None, 1, 1.0, 5), (3, 0, 0.1, 0, 0.0, 2), (3, 1, 0.1, 0, 0.0, 2)]
+    history = spark.createDataFrame([(s, start + dt.timedelta(hours=h), *rest) for s, h, *rest in rows], (
+        "station_id BIGINT, hour_start TIMESTAMP, station_load DOUBLE, session_starts INT, energy_kwh DOUBLE, total_pile_count INT"))
+    found = ops.history_violations(history)
+    first = int(start.timestamp())
+    assert sorted((r.rule, r.station_id, (r.at - first) // 3600) for r in found.select(
+        "rule", "station_id", F.unix_seconds("hour_start").alias("at")).collect()) == [
+        ("capacity", 2, 0), ("capacity", 2, 1), ("duplicate_hour", 1, 0), ("load_range", 1, 1), ("load_range", 2, 1),
+        ("negative", 1, 3), ("step", 1, 0), ("step", 1, 3)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+
+
 def test_allocation_conserves_time_and_energy(spark, small):
     from voltgrid.plans import sessions as plans
 
