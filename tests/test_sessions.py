@@ -119,6 +119,14 @@ def test_filled_series_is_not_broadcast(spark):
     assert [r.session_starts for r in rows] == [1] + [0] * (year - 1) + [1]
 
 
+def test_quality_report_does_not_broadcast_the_series(spark):
+    classified = spark.createDataFrame([("accepted",)] * 2, "status STRING")
+    report = ops.quality_report(classified, ops.hourly_load(_year_apart(spark)))
+    # Only the series' one-row summary may be broadcast.
+    assert _broadcasts_series(report) <= 1
+    assert report.first().hourly_rows == 365 * 24 + 1
+
+
 def test_history_rules_share_one_pass(spark):
     start = dt.datetime(2025, 3, 1, tzinfo=UTC)
     rows = [(1, 0, 0.5, 1, 1.0, 4), (1, 0, 0.5, 1, 1.0, 4), (1, 1, 1.5, 1, 1.0, 4), (1, 3, 0.5, -1, 1.0, 4),
