@@ -127,6 +127,12 @@ def test_quality_report_does_not_broadcast_the_series(spark):
     assert report.first().hourly_rows == 365 * 24 + 1
 
 
+def test_weekly_profile_does_not_broadcast_the_series(spark):
+    profile = ops.weekly_profile(ops.hourly_load(_year_apart(spark)), "UTC")
+    assert not _broadcasts_series(profile)
+    assert sum(r.hours for r in profile.collect()) == 365 * 24 + 1
+
+
 def test_history_rules_share_one_pass(spark):
     start = dt.datetime(2025, 3, 1, tzinfo=UTC)
     rows = [(1, 0, 0.5, 1, 1.0, 4), (1, 0, 0.5, 1, 1.0, 4), (1, 1, 1.5, 1, 1.0, 4), (1, 3, 0.5, -1, 1.0, 4),
