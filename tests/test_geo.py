@@ -3,6 +3,8 @@
 import json
 import math
 
+from pyspark.sql import functions as F
+
 from voltgrid.operators import geo
 from voltgrid.plans import geo as plans
 
@@ -44,6 +46,15 @@ def test_grid_search_with_dense_points(spark):
         assert [(i + 1, sid, d) for i, (d, sid) in enumerate(ranked)] == sorted(got[oid])
 
 
+def test_pairs_spread_over_tasks(spark):
+    # Made-up stations in one town: few rows, but many pairs.
+    points = spark.createDataFrame([(i, 31.9 + i % 20 / 400, 118.7 + i // 20 / 400) for i in range(400)],
+                                   "station_id BIGINT, lat DOUBLE, lon DOUBLE")
+    pairs = geo.near_pairs(points, points, 5).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(pairs) > 1
+    assert max(r["count"] for r in pairs) < 0.7 * sum(r["count"] for r in pairs)
+
+
 def test_decode_routes(spark):
     # Made-up answers of a route service, good and broken.
     def answer(*lines, status=0):

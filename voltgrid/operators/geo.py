@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltgrid.functions.geo import haversine_km, rounded_km, valid_coordinates
-from voltgrid.operators.ranking import top_per_group
+from voltgrid.operators.ranking import spread, top_per_group
 
 NEARBY_K = 20
 CANDIDATE_K = 50
@@ -35,9 +35,8 @@ def _in_cells(points: DataFrame, level: Column) -> DataFrame:
     return fine.select(*points.columns, "level", *[F.expr(f"shiftright(_{n}, level)").alias(n) for n in place])
 
 
-def k_nearest(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """For each origin (``origin_id, lat, lon``) the ``k`` candidates (``station_id, lat, lon``)
-    with the smallest rounded distance, ties by station id; columns ``origin_id, rank, station_id, distance_km``."""
+def near_pairs(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Places of ``origins`` (``olat, olon``) with the candidates around them, the ``k`` nearest among these."""
     every_level = F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL)))
     # An origin's k nearest among stations at one point are the k lowest ids there.
     stations = top_per_group(candidates, ["lat", "lon"], [F.col("station_id").asc()], k, name="_r").drop("_r")
@@ -50,9 +49,16 @@ def k_nearest(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     around = around.select(F.col("lat").alias("olat"), F.col("lon").alias("olon"), *CELL)
     for axis in ("x", "y", "z"):
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    pairs = around.join(stations, CELL).select("olat", "olon", "station_id", rounded_km(
+    # Few places and stations make many pairs.
+    return spread(around, *CELL).join(stations, CELL).select("olat", "olon", "station_id", rounded_km(
         haversine_km(F.col("olat"), F.col("olon"), F.col("lat"), F.col("lon"))).alias("distance_km"))
-    best = top_per_group(pairs, ["olat", "olon"], [F.col("distance_km").asc(), F.col("station_id").asc()], k)
+
+
+def k_nearest(origins: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """For each origin (``origin_id, lat, lon``) the ``k`` candidates (``station_id, lat, lon``)
+    with the smallest rounded distance, ties by station id; columns ``origin_id, rank, station_id, distance_km``."""
+    best = top_per_group(near_pairs(origins, candidates, k), ["olat", "olon"],
+                         [F.col("distance_km").asc(), F.col("station_id").asc()], k)
     return origins.join(best.withColumnsRenamed({"olat": "lat", "olon": "lon"}), ["lat", "lon"]).select(
         "origin_id", "rank", "station_id", "distance_km")
 

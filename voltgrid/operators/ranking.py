@@ -37,6 +37,14 @@ def position_within(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
             .drop("_bucket", "_offset", *matched.values()))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deals rows by ``keys`` over all shuffle partitions, for small inputs that the next step makes large.
+
+    Spark puts small partitions into one task unless their number is given.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                   name: str = "rank") -> DataFrame:
     """The first ``k`` rows per group, ranked 1..k.
