@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from voltgrid.operators import interruptions
 from voltgrid.operators import pile_status as ops
 from voltgrid.plans import devices as plans
 from voltgrid.plans.store import Workspace
@@ -84,3 +85,18 @@ def test_open_outage_is_logged_once(spark):
     assert batch(1, [(2, 5, "HEARTBEAT"), (2, 9, "HEARTBEAT")]) == [(1, "OFFLINE", 1)]
     assert batch(2, [(2, 12, "HEARTBEAT")]) == []
     assert batch(3, [(1, 6, "HEARTBEAT")]) == [(1, "OFFLINE", -1)]
+
+
+def test_hours_are_summed_by_station_in_many_tasks(spark):
+    # Made-up piles whose single change makes long spells: a few rows that grow into thousands of hours.
+    piles = spark.createDataFrame([(i, i % 40, "AVAILABLE") for i in range(80)], "id BIGINT, station_id BIGINT, status STRING")
+    changes = spark.createDataFrame([(i, 0, "CHARGING", i * 3600) for i in range(80)],
+                                    "pile_id BIGINT, place INT, after_status STRING, s BIGINT")
+    hours = interruptions.station_status_hours(changes.withColumn("ts", F.timestamp_seconds("s")), piles)
+    rows = hours.collect()
+    assert len(rows) == 40 * 80
+    assert sum(r.charging_minutes for r in rows) == 60 * sum(range(1, 81))
+    plan = hours._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    grown = next(i for i, line in enumerate(plan) if "Generate explode(sequence(" in line)
+    below = next(line for line in plan[grown:] if "Exchange" in line)
+    assert "hashpartitioning(station_id" in below and "REPARTITION_BY_NUM" in below

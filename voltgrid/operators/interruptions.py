@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltgrid.functions.numeric import attach_row
 from voltgrid.operators.billing import live_bill
+from voltgrid.operators.ranking import spread
 
 
 def interruptions(accepted: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def station_status_hours(transitions: DataFrame, piles: DataFrame) -> DataFrame:
     following = Window.partitionBy("pile_id").orderBy("since", "place")
     spells = changes.withColumn("until", F.lead("since").over(following)).join(
         known.select("pile_id", "station_id", end.alias("end")), "pile_id").withColumn("until", F.coalesce("until", "end"))
-    hours = spells.where("until > since").withColumn("hour", F.explode(F.sequence(
+    # A spell can last for thousands of hours. Dealt by station, each task sums up the hours of few stations.
+    hours = spread(spells.where("until > since"), "station_id").withColumn("hour", F.explode(F.sequence(
         F.floor(F.col("since") / _HOUR), F.floor((F.col("until") - 1) / _HOUR))))
     minutes = (F.least("until", (F.col("hour") + 1) * _HOUR) - F.greatest("since", F.col("hour") * _HOUR)) / 60_000_000
     sums = hours.groupBy("station_id", "hour").agg(*[
