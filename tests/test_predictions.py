@@ -166,3 +166,16 @@ def test_watched_forecasts_match_plain_means(spark, medium):
         row = found[key]
         assert row.pairs == len(pairs) and row.retrain == (row.mae >= 0.99 * row.baseline_mae)
         assert abs(row.mae - mae) < 1e-9 and abs(row.baseline_mae - baseline) < 1e-9
+
+
+def test_documents_are_dealt_out(spark, tmp_path):
+    from voltgrid.plans import predictions as plans
+
+    # Made-up documents in a single file, which one task would read and parse.
+    spark.range(40).selectExpr("concat('b', id) AS batch_id", "timestamp_seconds(id) AS received_at", "'[{}]' AS document").coalesce(
+        1).write.parquet(str(tmp_path / "prediction_doc.parquet"))
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    usual = spark.conf.get(name)
+    found = plans._documents(spark, str(tmp_path), "prediction_doc")
+    assert found.selectExpr("spark_partition_id() AS task").distinct().count() > 1
+    assert found.count() == 40 and spark.conf.get(name) == usual

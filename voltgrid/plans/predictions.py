@@ -13,11 +13,28 @@ from voltgrid.sources.tables import read_table
 PREDICTION_AS_OF = "2025-04-15T00:00:00Z"
 # Commit key of the imports in a workspace.
 IMPORTS = "prediction-import"
+DOCUMENTS_AT_ONCE = 4
+
+
+def _documents(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Uploaded documents, dealt out over all tasks.
+
+    A document names every station, so that a few of them can fill a file. The Parquet reader
+    holds thousands of rows at once by default, and one task would get and parse them all.
+    """
+    name, tasks = "spark.sql.parquet.columnarReaderBatchSize", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(DOCUMENTS_AT_ONCE))
+    try:
+        return read_table(spark, root, table).repartition(tasks, "batch_id", "received_at").checkpoint()
+    finally:
+        spark.conf.set(name, usual)
 
 
 def _parsed(spark: SparkSession, root: str, table: str = "prediction_doc") -> tuple[DataFrame, DataFrame]:
-    uploads = ops.parse_uploads(read_table(spark, root, table))
-    return uploads, ops.upload_items(uploads)
+    """Uploads with their broken document rules, and their items. Both are read several times, but parsed once."""
+    uploads = ops.parse_uploads(_documents(spark, root, table))
+    return uploads.drop("doc", "items").checkpoint(), ops.upload_items(uploads).checkpoint()
 
 
 def imported_predictions(spark: SparkSession, root: str) -> DataFrame:
