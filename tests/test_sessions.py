@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from voltgrid.operators import sessions as ops
+from voltgrid.plans import sessions as session_plans
 from voltgrid.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -247,3 +248,8 @@ def test_csv_feed_reader(spark, tmp_path):
 
     with pytest.raises(ValueError):
         read_raw_sessions_csv(spark, str(bad))
+
+
+def test_stored_sessions_use_all_shuffle_partitions(spark, small):
+    # Its one small file is read by a single task.
+    assert session_plans._sessions(spark, small).rdd.getNumPartitions() == 4
