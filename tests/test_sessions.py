@@ -253,3 +253,9 @@ def test_csv_feed_reader(spark, tmp_path):
 def test_stored_sessions_use_all_shuffle_partitions(spark, small):
     # Its one small file is read by a single task.
     assert session_plans._sessions(spark, small).rdd.getNumPartitions() == 4
+
+
+def test_quality_report_deals_its_sessions_out(spark, small, monkeypatch):
+    parts, load = [], ops.hourly_load
+    monkeypatch.setattr(ops, "hourly_load", lambda sessions: parts.append(sessions.rdd.getNumPartitions()) or load(sessions))
+    assert session_plans.session_quality_report(spark, small).count() == 1 and parts == [4]
