@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltgrid.operators import predictions as ops
 from voltgrid.plans import geo as geo_plans
@@ -49,6 +50,30 @@ def test_duplicate_items(spark):
     assert _rules(spark, [doc]) == [{"duplicate"}]
 
 
+def test_items_are_dealt_out_and_parsed_once(spark):
+    # Made-up document with many items, which are few bytes once compressed.
+    item = json.loads(_doc())["predictions"][0]
+    document = json.dumps({"schemaVersion": "1.0", "batchId": "b", "predictions": [item | {"stationId": i} for i in range(1, 401)]})
+    docs = spark.createDataFrame([("b", dt.datetime(2027, 2, 9), document)], "batch_id STRING, received_at TIMESTAMP, document STRING")
+    items = ops.upload_items(ops.parse_uploads(docs.checkpoint()))
+    parts = [r["count"] for r in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 400 and len(parts) == 4 and max(parts) < 200
+    assert items._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_latest_loads_need_no_sort(spark):
+    # Made-up predictions, the newest of them without a count.
+    preds = spark.createDataFrame(
+        [(1, 7, "1h", 0.5, 2, "a"), (3, 7, "1h", 0.25, None, "b"), (2, 7, "1h", 0.75, 4, "a"), (4, 8, "1h", 0.5, 1, "b")],
+        "prediction_id BIGINT, station_id BIGINT, horizon STRING, predicted_load DOUBLE, predicted_available_count INT, batch_id STRING"
+    ).withColumns({"prediction_time": F.current_timestamp(), "peak_level": F.lit("LOW")})
+    latest = ops.latest_predictions(preds)
+    assert sorted((r.station_id, r.prediction_id, r.predicted_load, r.predicted_available_count, r.batch_id) for r in latest.collect()) == [
+        (7, 3, 0.25, None, "b"), (8, 4, 0.5, 1, "b")]
+    loads = latest.select("station_id", "predicted_load", "predicted_available_count")
+    assert "Sort" not in loads._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blank_names_and_large_counts(spark):
     """Tabs and line ends alone are no name, and a count that no station can have is left blank."""
     blank = json.loads(_doc())
@@ -60,8 +85,6 @@ def test_blank_names_and_large_counts(spark):
 
 
 def test_levels(spark):
-    from pyspark.sql import functions as F
-
     from voltgrid.functions.numeric import load_level
 
     frame = spark.createDataFrame([(0.399,), (0.4,), (0.699,), (0.7,)], "x DOUBLE")
